@@ -1,0 +1,23 @@
+"""Join helpers that choose a broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when the frame holds at most max_rows rows; scans no further than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The dimension with a broadcast hint when its size is within the bound, else unchanged.
+
+    Beyond the bound Spark plans a shuffle join, and adaptive execution splits skewed
+    partitions of the larger side.
+    """
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
