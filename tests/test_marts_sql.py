@@ -1,0 +1,24 @@
+"""Every staging model and mart equals its plain-SQL statement, run in DuckDB."""
+
+import pytest
+
+import frames
+from tidemart.operators import sql as sqlspec
+from tidemart.plans import marts
+
+MODELS = [
+    "stg_customers", "stg_orders", "stg_transactions", "stg_merchants", "stg_sales", "stg_products",
+    "stg_stores", "stg_meter_readings", "stg_households", "stg_rate_plans",
+    "customer_orders", "fact_daily_revenue", "dim_merchant_segments", "fact_fraud_analysis",
+    "fact_daily_sales", "dim_product", "fact_hourly_consumption", "dim_household_usage",
+]
+
+
+@pytest.mark.parametrize("name", MODELS)
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_model_equals_sql(spark, request, name, which):
+    data_dir = request.getfixturevalue(which)
+    df = getattr(marts, name)(spark, data_dir)
+    expected = frames.duck(data_dir, sqlspec.load(name))
+    extra, missing = frames.diff(df, expected)
+    assert not extra and not missing, (list(extra)[:3], list(missing)[:3])

@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COUNT_DECIMAL = "decimal(20,0)"
+# Numerators are divided at this precision: with a divisor of at most 24 digits the
+# quotient keeps at least 14 decimal places, so rounding it to 2-4 places is exact.
+RATIO_NUMERATOR = "decimal(30,10)"
 
 
 def col(c: str | Column) -> Column:
@@ -45,8 +48,13 @@ def as_count_decimal(c: str | Column) -> Column:
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """Fractional division; NULL when the divisor is zero or NULL."""
-    return F.try_divide(col(numerator), col(denominator))
+    """Fractional division of decimals or integers; NULL when the divisor is zero or NULL.
+
+    The numerator is widened to a fixed decimal first.  Left to the default rules, a
+    product of two wide decimals would leave only six places in the quotient, and
+    rounding that again to four places could round twice.
+    """
+    return F.try_divide(col(numerator).cast(RATIO_NUMERATOR), col(denominator))
 
 
 def round_half_up(x: str | Column, places: int) -> Column:

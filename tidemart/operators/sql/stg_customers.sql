@@ -1,0 +1,3 @@
+SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
+       email, signup_date, country, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+FROM raw_customers WHERE customer_id IS NOT NULL

@@ -1,0 +1,7 @@
+SELECT household_id, address, city, state, rate_plan, sq_footage, occupants,
+       CAST(round(CAST(sq_footage / nullif(occupants, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS sq_ft_per_person,
+       CASE WHEN sq_footage >= 1500 THEN 'Large' WHEN sq_footage >= 1000 THEN 'Medium' ELSE 'Small' END
+           AS home_size_category,
+       CASE WHEN occupants >= 4 THEN 'Large Family' WHEN occupants >= 2 THEN 'Family' ELSE 'Single' END AS household_type,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+FROM raw_households WHERE household_id IS NOT NULL

@@ -1,0 +1,7 @@
+SELECT rate_plan, CAST(off_peak_rate AS DOUBLE) AS off_peak_rate, CAST(peak_rate AS DOUBLE) AS peak_rate,
+       description, CAST(peak_rate - off_peak_rate AS DOUBLE) AS peak_premium,
+       CAST(round(CAST((peak_rate - off_peak_rate) * 100 / nullif(off_peak_rate, 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+           AS premium_pct,
+       CASE WHEN peak_rate = off_peak_rate THEN 'Flat Rate' ELSE 'Time-of-Use' END AS plan_type,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+FROM raw_rate_plans WHERE rate_plan IS NOT NULL

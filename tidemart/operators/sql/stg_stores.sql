@@ -1,0 +1,9 @@
+SELECT store_id, store_name, city, state, opened_date,
+       CAST((year(DATE '2025-01-01') - year(opened_date)) * 12 + (month(DATE '2025-01-01') - month(opened_date)) AS BIGINT)
+           AS months_open,
+       store_size_sqft, CAST(monthly_rent AS DOUBLE) AS monthly_rent,
+       CAST(round(CAST(monthly_rent / nullif(store_size_sqft, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS rent_per_sqft,
+       CASE WHEN store_size_sqft >= 1400 THEN 'Large' WHEN store_size_sqft >= 1100 THEN 'Medium' ELSE 'Small' END
+           AS store_size_category,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+FROM raw_stores WHERE store_id IS NOT NULL
