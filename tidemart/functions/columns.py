@@ -165,7 +165,7 @@ def display_label(name: str | Column) -> Column:
 def leading_number(text: str | Column) -> Column:
     """The number at the start of a text (optional sign, digits, optional fraction), else 0."""
     found = F.regexp_extract(col(text), r"^([+-]?\d+(\.\d+)?)", 1)
-    return F.coalesce(F.try_cast(F.nullif(found, F.lit("")), "double"), F.lit(0.0))
+    return F.coalesce(F.nullif(found, F.lit("")).cast("double"), F.lit(0.0))
 
 
 def utc_day(ts: str | Column) -> Column:
