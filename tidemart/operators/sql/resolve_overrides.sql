@@ -8,7 +8,7 @@ edits AS (
   WHERE action = 'save_model' AND user_id IS NOT NULL AND lesson_id IS NOT NULL AND model_name IS NOT NULL),
 matched AS (
   SELECT r.request_id, r.user_id, r.lesson_id, r.model_name,
-         arg_max(e.body, (e.ts, e.request_id)) AS resolved_sql,
+         arg_max_null(e.body, (e.ts, e.request_id)) AS resolved_sql,
          arg_max(e.request_id, (e.ts, e.request_id)) AS edit_request_id
   FROM runs r LEFT JOIN edits e
     ON e.user_id = r.user_id AND e.lesson_id = r.lesson_id AND e.model_name = r.model_name AND e.ts <= r.ts

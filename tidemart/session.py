@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -64,3 +64,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialises a frame in the shared checkpoint folder and drops its plan history.
+
+    Iterative jobs call this once per round, so plans stay short and a lost executor
+    is recovered from the stored rows instead of by replaying every earlier round.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
