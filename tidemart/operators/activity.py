@@ -39,29 +39,40 @@ def _distinct_names(events: DataFrame, keys: Sequence[str], list_col: str = "mod
     return names.groupBy(*keys).agg(F.sort_array(F.collect_list("_name")).alias(out))
 
 
-def progress_rollup(requests: DataFrame) -> DataFrame:
-    """Score, queries, executed models and completed steps per learner and lesson."""
+def progress_totals(requests: DataFrame) -> DataFrame:
+    """Mergeable totals per learner and lesson: action counts, passed flag, last time, model set.
+
+    Run events are exploded into one row per listed model, and an event is counted on
+    its first row only, so counts and the distinct model set come from one aggregation
+    that Spark can combine map-side and that a streaming query can keep in its state.
+    """
     keys = ["user_id", "lesson_id"]
-    events = _counted_events(requests)
     action = F.col("action")
-    totals = events.groupBy(*keys).agg(
-        F.count_if(action == "initialize").alias("n_init"),
-        F.count_if(action == "run_models").alias("n_runs"),
-        F.count_if(action == "run_query").alias("n_queries"),
+    events = _counted_events(requests).select(
+        *keys, "action", "_passed", "ts",
+        F.posexplode_outer(F.when(action == "run_models", F.col("models"))).alias("_pos", "_model"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    return events.groupBy(*keys).agg(
+        F.count_if(first & (action == "initialize")).alias("n_init"),
+        F.count_if(first & (action == "run_models")).alias("n_runs"),
+        F.count_if(first & (action == "run_query")).alias("n_queries"),
         F.max("_passed").alias("any_passed"),
         F.max("ts").alias("last_updated"),
+        F.collect_set("_model").alias("models_executed"),
     )
-    models = _distinct_names(events.filter(action == "run_models"), keys, out="models_executed")
-    joined = totals.join(models, keys, "left")
+
+
+def progress_columns(totals: DataFrame) -> DataFrame:
+    """Score, queries, executed models and completed steps from the per-lesson totals."""
     points = (F.col("n_init") * ACTION_POINTS["initialize"] + F.col("n_runs") * ACTION_POINTS["run_models"]
               + F.col("n_queries") * ACTION_POINTS["run_query"])
     progress = F.when(F.col("any_passed"), F.lit(MAX_PROGRESS)).otherwise(F.least(F.lit(MAX_PROGRESS), points))
-    executed = F.coalesce(F.col("models_executed"), F.array().cast("array<string>"))
+    executed = F.sort_array(F.coalesce(F.col("models_executed"), F.array().cast("array<string>")))
     steps = F.array_sort(F.array_compact(F.array(
         F.when(F.col("n_init") > 0, F.lit("sandbox_initialized")),
         F.when(F.col("any_passed"), F.lit("lesson_completed")),
     )))
-    return joined.select(
+    return totals.select(
         "user_id", "lesson_id",
         progress.cast("bigint").alias("lesson_progress"),
         F.col("n_queries").cast("bigint").alias("queries_run"),
@@ -73,6 +84,11 @@ def progress_rollup(requests: DataFrame) -> DataFrame:
     )
 
 
+def progress_rollup(requests: DataFrame) -> DataFrame:
+    """Score, queries, executed models and completed steps per learner and lesson."""
+    return progress_columns(progress_totals(requests))
+
+
 def progress_summary(requests: DataFrame, progress: DataFrame, lessons: Sequence[str] = LESSONS) -> DataFrame:
     """Per learner: lessons in total, completed (100) and in progress (above 0, below 100).
 

@@ -71,14 +71,10 @@ def _merchant_copies(merchants: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
 
 
-def fact_daily_revenue(transactions: DataFrame, merchants: DataFrame,
-                       run_ts: datetime | None = None) -> DataFrame:
-    """Volume, fees and method mix per merchant and day, keeping unknown merchants.
-
-    ``transactions`` and ``merchants`` are the staged frames with exact money.
-    """
+def daily_revenue_totals(transactions: DataFrame) -> DataFrame:
+    """Counts and exact money sums per merchant and day; a streaming query keeps these in state."""
     ok = F.col("is_successful")
-    daily = transactions.groupBy("transaction_date", "merchant_id").agg(
+    return transactions.groupBy("transaction_date", "merchant_id").agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_if(ok).alias("n_ok"),
         F.count_if("is_failed").alias("n_failed"),
@@ -88,6 +84,19 @@ def fact_daily_revenue(transactions: DataFrame, merchants: DataFrame,
         F.count(F.when(ok, F.col("gross_amount"))).alias("n_ok_gross"),
         *[F.count_if(ok & (F.col("payment_method") == m)).alias(f"n_{m}") for m in METHODS],
     )
+
+
+def fact_daily_revenue(transactions: DataFrame, merchants: DataFrame,
+                       run_ts: datetime | None = None) -> DataFrame:
+    """Volume, fees and method mix per merchant and day, keeping unknown merchants.
+
+    ``transactions`` and ``merchants`` are the staged frames with exact money.
+    """
+    return daily_revenue_rows(daily_revenue_totals(transactions), merchants, run_ts)
+
+
+def daily_revenue_rows(daily: DataFrame, merchants: DataFrame, run_ts: datetime | None = None) -> DataFrame:
+    """The mart rows from the daily totals: merchant attributes joined, figures derived."""
     keys = ["merchant_id", "merchant_name", "industry", "tier", "value_segment"]
     dims = sized_broadcast(_merchant_copies(merchants, keys))
     joined = daily.join(dims, "merchant_id", "left")

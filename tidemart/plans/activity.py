@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.operators import activity
+from tidemart.operators import activity, throttle
 from tidemart.sources.tables import read_table
 
 
@@ -61,3 +61,7 @@ def merge_edits_into_table(spark: SparkSession, table: str, changes: DataFrame,
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def throttle_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return throttle.throttle_requests(_requests(spark, data_dir))
