@@ -27,8 +27,10 @@ def scan_table(spark: SparkSession, db: str, name: str) -> DataFrame:
     return spark.table(f"`{db}`.`{name}`")
 
 
-def ensure_namespace(spark: SparkSession, db: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+def ensure_namespace(spark: SparkSession, db: str, location: str | None = None) -> None:
+    """Creates the namespace if missing, with its folder at the given shared location."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
 
 
 def publish_table(df: DataFrame, db: str, name: str) -> str:
