@@ -66,6 +66,38 @@ def stg_rate_plans(raw: DataFrame, run_ts: datetime | None = None, exact: bool =
     )
 
 
+def priced_readings(readings: DataFrame, households: DataFrame, plans: DataFrame) -> DataFrame:
+    """Readings of known households with a known plan, with the plan's two rates attached.
+
+    Plans are a handful of rows and households one row per home, so both are broadcast
+    behind a size check; the readings, by far the largest input, are never shuffled for
+    this join.
+    """
+    hh = households.select("household_id", "address", "rate_plan", "sq_footage", "occupants", "household_type")
+    tariffs = sized_broadcast(plans.select("rate_plan", "off_peak_rate", "peak_rate"))
+    hh_priced = hh.join(tariffs, "rate_plan", "inner")
+    return readings.join(sized_broadcast(hh_priced), "household_id", "inner")
+
+
+def household_daily_cost(readings: DataFrame, households: DataFrame, plans: DataFrame) -> DataFrame:
+    """kWh, peak kWh, tariff cost and anomalies per household and day, summed exactly.
+
+    Sums run on the exact decimals of the staged readings, so the figures do not depend
+    on the order of partial sums.  The hot master account is pre-aggregated map-side
+    like every other household.
+    """
+    priced = priced_readings(readings, households, plans)
+    kwh = F.col("kwh_consumed")
+    cost = tariff_cost(kwh, "is_peak_hour", "peak_rate", "off_peak_rate")
+    return priced.groupBy("household_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(kwh).cast("double").alias("total_kwh"),
+        F.coalesce(F.sum(F.when(flag(F.col("is_peak_hour")), kwh)), F.lit(0)).cast("double").alias("peak_kwh"),
+        F.sum(cost).cast("double").alias("total_cost"),
+        F.count_if(flag(kwh > 4)).alias("anomaly_readings"),
+    )
+
+
 def fact_hourly_consumption(readings: DataFrame, households: DataFrame, plans: DataFrame,
                             run_ts: datetime | None = None) -> DataFrame:
     """Tariff cost, intensity ratios and anomaly flag for every reading of a known household and plan.
@@ -73,10 +105,7 @@ def fact_hourly_consumption(readings: DataFrame, households: DataFrame, plans: D
     No aggregation: one row per reading and matching household row (repeated household
     ids fan out).  ``readings`` and ``plans`` are staged with exact numbers.
     """
-    hh = households.select("household_id", "address", "rate_plan", "sq_footage", "occupants", "household_type")
-    tariffs = sized_broadcast(plans.select("rate_plan", "off_peak_rate", "peak_rate"))
-    hh_priced = hh.join(tariffs, "rate_plan", "inner")
-    joined = readings.join(sized_broadcast(hh_priced), "household_id", "inner")
+    joined = priced_readings(readings, households, plans)
     kwh = F.col("kwh_consumed")
     return joined.select(
         "reading_id", "reading_timestamp", "reading_date", "reading_hour", "time_of_day",

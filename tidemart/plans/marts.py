@@ -128,3 +128,8 @@ def fact_hourly_consumption(spark: SparkSession, data_dir: str, run_ts: datetime
 def dim_household_usage(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     readings, households, plans = _staged_energy(spark, data_dir, run_ts)
     return energy.dim_household_usage(households, readings, plans, run_ts)
+
+
+def household_daily_cost(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    readings, households, plans = _staged_energy(spark, data_dir, run_ts)
+    return energy.household_daily_cost(readings, households, plans)
