@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.session import cut_lineage, scratch_dir
+from tidemart.session import cut_lineage, scratch_dir, ship_package
 
 # Paths that share the strict limit (case-sensitive substrings), the strict and the default limit.
 STRICT_PATHS = ["/lesson/", "/api/ai/", "/api/stream-logs/"]
@@ -102,6 +102,15 @@ def _step(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
     return _judge_group(key, rows, start, count)
 
 
+def _first_slice(rows: pd.DataFrame) -> pd.DataFrame:
+    order = np.argsort(rows["request_id"].to_numpy(), kind="stable")
+    ids = rows["request_id"].to_numpy()[order]
+    limits = rows["rate_limit"].to_numpy()[order]
+    allowed, _, _ = judge_client(ids, rows["ts_us"].to_numpy()[order], limits, None, 0)
+    return pd.DataFrame({"request_id": ids, "client_key": rows["client_key"].iloc[0],
+                         "rate_limit": limits, "allowed": allowed})
+
+
 def _slice_bounds(judged: DataFrame, slices: int) -> list[int]:
     """Request ids that cut the log into slices of about equal size (approximate quantiles)."""
     if slices <= 1:
@@ -119,8 +128,12 @@ def throttle_requests(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> Data
     as they are made and the carried state is checkpointed.
     """
     spark = requests.sparkSession
+    ship_package(spark)
     judged = judged_requests(requests)
     total = judged.count()
+    if total <= slice_rows:
+        # One slice: a single grouped pass, planned lazily like any other aggregation.
+        return judged.groupBy("client_key").applyInPandas(_first_slice, DECISION_SCHEMA)
     bounds = _slice_bounds(judged, max(1, math.ceil(total / slice_rows)))
     slice_no = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("request_id"))) \
         if bounds else F.lit(0)
@@ -146,6 +159,8 @@ def throttle_stream(requests: DataFrame) -> DataFrame:
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    ship_package(requests.sparkSession)
+
     def step(key, batches, state):
         rows = pd.concat(list(batches), ignore_index=True)
         start, count = (state.get if state.exists else (None, 0))
