@@ -154,8 +154,8 @@ def throttle_requests(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> Data
 def throttle_stream(requests: DataFrame) -> DataFrame:
     """Streaming decisions: the same step per micro-batch, the window kept in the state store.
 
-    Late requests are judged when they arrive; no watermark drops them and client state
-    has no timeout, since a window can be reopened by any later request.
+    Late requests are judged when they arrive; no watermark drops them, and client state
+    has no timeout, since any later request may still fall into a client's window.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
