@@ -18,7 +18,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.functions.joins import sized_broadcast
 
 FRAUD_TRAIN_BEFORE = date(2024, 7, 1)
 SEED = 7
@@ -84,7 +83,7 @@ def fraud_flag_scoring(payments: DataFrame, raw_flags: DataFrame,
     """Flag probability for every staged payment with an id; trained on payments before the cut-off."""
     flagged = flagged_transactions(raw_flags).withColumn("label", F.lit(1.0))
     rows = (payments.filter(F.col("transaction_id").isNotNull())
-            .join(sized_broadcast(flagged), "transaction_id", "left")
+            .join(flagged, "transaction_id", "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0)))
             .withColumn("is_training", F.col("transaction_date") < F.lit(train_before)))
     training = rows.filter("is_training")
@@ -231,13 +230,15 @@ def reading_anomaly_model(readings: DataFrame, train_before: date | None = None,
 
     The model flag needs at least three readings in the norm and a z-score beyond the
     limit; the rule flag is the fixed kWh threshold.  Norms are one row per household
-    and hour, joined back to the readings on both keys.
+    and hour, joined back to the readings on both keys.  Their size grows with the
+    number of households, so the join strategy is left to adaptive execution, which
+    broadcasts them only when the aggregated rows turn out small at run time.
     """
     norms = hourly_norms(readings, train_before)
     kwh = F.col("kwh_consumed").cast("double")
     z = F.when(F.col("kwh_std") > 0, (kwh - F.col("expected_kwh")) / F.col("kwh_std"))
     return (readings.filter(F.col("household_id").isNotNull())
-            .join(sized_broadcast(norms), ["household_id", "reading_hour"], "left")
+            .join(norms, ["household_id", "reading_hour"], "left")
             .select("reading_id", "household_id", "reading_timestamp", kwh.alias("kwh_consumed"),
                     "expected_kwh", z.alias("z_score"),
                     F.coalesce((F.col("norm_readings") >= 3) & (F.abs(z) > z_limit), F.lit(False)).alias("is_model_anomaly"),
