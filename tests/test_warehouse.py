@@ -24,8 +24,7 @@ def test_refresh_all_domains(spark, sf01):
 
 
 def test_refresh_stops_at_failing_domain(spark, sf01, tmp_path):
-    # A folder without the retail tables: retail fails at its first view, the others complete.
-    import shutil
+    # A folder without the raw sales table: retail fails at its first view, the others complete.
     from pathlib import Path
     partial = tmp_path / "partial"
     partial.mkdir()
@@ -38,7 +37,6 @@ def test_refresh_stops_at_failing_domain(spark, sf01, tmp_path):
         by_domain.setdefault(r.domain, []).append(r)
     assert "retail" not in by_domain or not by_domain["retail"][0].domain_complete
     assert all(r.domain_complete for d in ("commerce", "payments", "energy") for r in by_domain[d])
-    assert shutil  # imported for symmetry with other helpers
 
 
 def test_views_follow_replaced_raw_table(spark, sf01, odd):
