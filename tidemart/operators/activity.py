@@ -163,13 +163,21 @@ def upsert_latest(current: DataFrame, changes: DataFrame,
     return latest_per_key(both, list(keys), list(order), values).select(*current.columns)
 
 
+# Time buckets of the as-of lookup: each window partition holds one key's events of one hour.
+BUCKET_MICROS = 3_600_000_000
+
+
 def resolve_overrides(requests: DataFrame) -> DataFrame:
     """For each model of each run, the learner's latest saved edit at or before the run.
 
-    An as-of join expressed as one window: runs and edits of the same learner, lesson
-    and model are ordered by time (edits before runs at the same instant, then by
-    request id) and every run takes the last edit seen so far.  No edit means the
-    lesson default applies.
+    An as-of lookup written as windows, without pairing runs with edits.  Runs and
+    edits of the same learner, lesson and model are ordered by time (edits before runs
+    at the same instant, then by request id).  A window partition holds one key's
+    events of one hour only, so a key with a huge share of all events is still split
+    over many tasks.  Within the hour each run takes the last edit seen so far; before
+    the hour's first edit it takes the last edit of the key's earlier hours, carried
+    forward over one summary row per key and hour.  No edit means the lesson default
+    applies.
     """
     keys = ["user_id", "lesson_id", "model_name"]
     runs = (requests.filter((F.col("action") == "run_models") & F.col("user_id").isNotNull()
@@ -177,15 +185,23 @@ def resolve_overrides(requests: DataFrame) -> DataFrame:
             .select("request_id", "ts", "user_id", "lesson_id", F.explode("models").alias("model_name"))
             .filter(F.col("model_name").isNotNull())
             .dropDuplicates(["request_id", "model_name"]))
+    edit_type = "struct<sql:string,id:bigint>"
     edits = model_saves(requests).select(
         "request_id", "ts", "user_id", "lesson_id", "model_name",
         F.struct(F.col("body").alias("sql"), F.col("request_id").alias("id")).alias("edit"))
-    timeline = (runs.withColumn("edit", F.lit(None).cast("struct<sql:string,id:bigint>"))
-                .withColumn("_kind", F.lit(1))
-                .unionByName(edits.withColumn("_kind", F.lit(0))))
-    w = (Window.partitionBy(*keys).orderBy("ts", "_kind", "request_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    resolved = timeline.withColumn("_in_force", F.last("edit", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
+    timeline = (runs.withColumn("edit", F.lit(None).cast(edit_type)).withColumn("_kind", F.lit(1))
+                .unionByName(edits.withColumn("_kind", F.lit(0)))
+                .withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(BUCKET_MICROS))))
+    in_bucket = (Window.partitionBy(*keys, "_bucket").orderBy("ts", "_kind", "request_id")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seen = timeline.withColumn("_in_bucket", F.last("edit", ignorenulls=True).over(in_bucket))
+    bucket_last = timeline.groupBy(*keys, "_bucket").agg(
+        F.max_by("edit", F.when(F.col("_kind") == 0, F.struct("ts", "request_id"))).alias("_bucket_edit"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = bucket_last.select(*keys, "_bucket", F.last("_bucket_edit", ignorenulls=True).over(earlier)
+                                 .alias("_carried"))
+    resolved = (seen.filter(F.col("_kind") == 1).join(carried, [*keys, "_bucket"])
+                .withColumn("_in_force", F.coalesce("_in_bucket", "_carried")))
     return resolved.select(
         "request_id", "user_id", "lesson_id", "model_name",
         F.col("_in_force.sql").alias("resolved_sql"),
