@@ -153,6 +153,8 @@ def dim_product(products: DataFrame, sales: DataFrame, run_ts: datetime | None =
         .alias("performance_tier"),
         units.alias("_units"), revenue.alias("_revenue"),
     )
+    # Global ranks need one ordered pass; it runs over one row per catalogue product,
+    # after the sales were aggregated, and the catalogue does not grow with sales volume.
     by_units = Window.orderBy(F.desc_nulls_last("_units"))
     by_revenue = Window.orderBy(F.desc_nulls_last("_revenue"))
     return base.select(
