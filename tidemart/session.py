@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -73,7 +74,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     is recovered from the stored rows instead of by replaying every earlier round.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy the rows would be computed twice: once to count, once to write.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 _SHIPPED: set[str] = set()
