@@ -103,3 +103,32 @@ def test_model_columns(spark):
     cols = lineage.model_columns(models_frame(spark)).filter("user_id = 1 and model_name = 'fct_b'").orderBy("position")
     rows = [(r.position, r.column_name, r.expression) for r in cols.collect()]
     assert rows == [(1, "id", "a.id"), (2, "n", "count(*)"), (3, "z", "coalesce(f(x, y), 0)")]
+
+
+def python_columns(text):
+    """The column heuristic written as plain Python over one model text."""
+    text = re.sub(r"/\*.*?\*/", " ", text or "", flags=re.S)
+    text = re.sub(r"--[^\n]*", " ", text)
+    text = re.sub(r"\{\{.*?\}\}", " _tmpl_ ", text, flags=re.S)
+    m = re.search(r"\bselect\s+(?:distinct\s+)?(.*?)\s+from\b", text, flags=re.I | re.S)
+    entries = re.split(r",(?![^()]*\))", m.group(1) if m else "")
+    out = []
+    for pos, entry in enumerate(entries, start=1):
+        if not entry.strip():
+            continue
+        e = re.sub(r"\s+", " ", entry).strip()
+        alias = re.search(r"\s+as\s+(\w+)$", e, flags=re.I)
+        plain = re.fullmatch(r"(?:\w+\.)?(\w+)", e)
+        name = alias.group(1) if alias else (plain.group(1) if plain else None)
+        expr = re.sub(r"\s+as\s+\w+$", "", e, flags=re.I).strip() if alias else e
+        out.append((pos, name, expr))
+    return out
+
+
+def test_model_columns_match_python(spark, sf01):
+    sql = ("SELECT user_id, lesson_id, model_name, arg_max_null(body, (ts, request_id)) FROM app_requests "
+           "WHERE action = 'save_model' AND user_id IS NOT NULL AND lesson_id IS NOT NULL "
+           "AND model_name IS NOT NULL GROUP BY 1, 2, 3")
+    expected = {(u, l, m, *c) for u, l, m, t in frames.duck(sf01, sql).records for c in python_columns(t)}
+    got = {tuple(r) for r in lineage_jobs.model_columns(spark, sf01).collect()}
+    assert got == expected
