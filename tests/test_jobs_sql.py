@@ -4,9 +4,9 @@ import pytest
 
 import frames
 from tidemart.operators import sql as sqlspec
-from tidemart.plans import activity, checks, lineage, marts
+from tidemart.plans import activity, checks, lineage, marts, warehouse
 
-JOB_MODULES = [marts, checks, activity, lineage]
+JOB_MODULES = [marts, checks, activity, lineage, warehouse]
 
 # Rows whose result is open (ties at a cut) are left out of the comparison: for each
 # query, a DuckDB statement listing the keys whose rows are fixed, and the key column.

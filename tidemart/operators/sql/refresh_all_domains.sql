@@ -1,0 +1,358 @@
+WITH stg_customers_rows AS (
+  SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
+         email, signup_date, country, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_customers WHERE customer_id IS NOT NULL),
+stg_orders_rows AS (
+  SELECT order_id, customer_id, order_date, CAST(amount AS DOUBLE) AS amount, status,
+         coalesce(status = 'completed', false) AS is_completed,
+         coalesce(status = 'cancelled', false) AS is_cancelled,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_orders WHERE order_id IS NOT NULL),
+customer_orders_rows AS (
+  WITH c AS (
+    SELECT customer_id, first_name || ' ' || last_name AS full_name, email, country, signup_date
+    FROM raw_customers WHERE customer_id IS NOT NULL),
+  o AS (
+    SELECT order_id, customer_id, order_date, amount,
+           coalesce(status = 'completed', false) AS is_completed,
+           coalesce(status = 'cancelled', false) AS is_cancelled
+    FROM raw_orders WHERE order_id IS NOT NULL),
+  g AS (
+    SELECT c.customer_id, c.full_name, c.email, c.country, c.signup_date,
+           count(o.order_id) AS total_orders,
+           count(CASE WHEN o.is_completed THEN 1 END) AS completed_orders,
+           count(CASE WHEN o.is_cancelled THEN 1 END) AS cancelled_orders,
+           sum(CASE WHEN o.is_completed THEN o.amount END) AS rev,
+           count(CASE WHEN o.is_completed THEN o.amount END) AS n_rev,
+           min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date
+    FROM c LEFT JOIN o ON c.customer_id = o.customer_id
+    GROUP BY c.customer_id, c.full_name, c.email, c.country, c.signup_date)
+  SELECT customer_id, full_name, email, country, signup_date,
+         CAST(total_orders AS BIGINT) AS total_orders, CAST(completed_orders AS BIGINT) AS completed_orders,
+         CAST(cancelled_orders AS BIGINT) AS cancelled_orders,
+         coalesce(CAST(rev AS DOUBLE), 0) AS total_revenue,
+         CAST(rev AS DOUBLE) / nullif(n_rev, 0) AS avg_order_value,
+         first_order_date, last_order_date,
+         CAST(date_diff('day', first_order_date, DATE '2025-01-01') AS BIGINT) AS days_since_first_order,
+         CASE WHEN total_orders >= 3 THEN 'Frequent' WHEN total_orders = 2 THEN 'Regular' ELSE 'New' END AS customer_segment,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g),
+stg_transactions_rows AS (
+  SELECT transaction_id, merchant_id, customer_id, transaction_date AS transaction_timestamp,
+         CAST(transaction_date AS DATE) AS transaction_date,
+         CAST(amount AS DOUBLE) AS gross_amount, CAST(processing_fee AS DOUBLE) AS processing_fee,
+         CAST(amount - processing_fee AS DOUBLE) AS net_amount,
+         currency, payment_method, status, country_code,
+         coalesce(status = 'completed', false) AS is_successful,
+         coalesce(status = 'failed', false) AS is_failed,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_transactions WHERE amount > 0),
+stg_merchants_rows AS (
+  SELECT merchant_id, merchant_name, industry, country, signup_date,
+         CAST(date_diff('day', signup_date, DATE '2025-01-01') AS BIGINT) AS tenure_days,
+         tier, CAST(monthly_fee AS DOUBLE) AS monthly_fee, status,
+         CASE WHEN tier = 'enterprise' THEN 'High Value' WHEN tier = 'premium' THEN 'Medium Value'
+              ELSE 'Standard Value' END AS value_segment,
+         coalesce(status = 'active', false) AS is_active,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_merchants WHERE status IS NOT NULL),
+fact_daily_revenue_rows AS (
+  WITH t AS (
+    SELECT merchant_id, CAST(transaction_date AS DATE) AS transaction_date, amount AS gross, processing_fee AS fee,
+           amount - processing_fee AS net, payment_method,
+           coalesce(status = 'completed', false) AS ok, coalesce(status = 'failed', false) AS failed
+    FROM raw_transactions WHERE amount > 0),
+  m AS (
+    SELECT merchant_id, merchant_name, industry, tier,
+           CASE WHEN tier = 'enterprise' THEN 'High Value' WHEN tier = 'premium' THEN 'Medium Value'
+                ELSE 'Standard Value' END AS value_segment
+    FROM raw_merchants WHERE status IS NOT NULL),
+  g AS (
+    SELECT t.transaction_date, t.merchant_id, m.merchant_name, m.industry, m.tier, m.value_segment,
+           count(*) AS n, count(CASE WHEN ok THEN 1 END) AS n_ok, count(CASE WHEN failed THEN 1 END) AS n_failed,
+           coalesce(sum(CASE WHEN ok THEN gross END), 0) AS gmv,
+           coalesce(sum(CASE WHEN ok THEN fee END), 0) AS fees,
+           coalesce(sum(CASE WHEN ok THEN net END), 0) AS net,
+           avg(CASE WHEN ok THEN CAST(gross AS DOUBLE) END) AS avg_gross,
+           count(CASE WHEN ok AND payment_method = 'credit_card' THEN 1 END) AS cc,
+           count(CASE WHEN ok AND payment_method = 'debit_card' THEN 1 END) AS dc,
+           count(CASE WHEN ok AND payment_method = 'paypal' THEN 1 END) AS pp,
+           count(CASE WHEN ok AND payment_method = 'bank_transfer' THEN 1 END) AS bt
+    FROM t LEFT JOIN m ON t.merchant_id = m.merchant_id
+    GROUP BY 1, 2, 3, 4, 5, 6)
+  SELECT transaction_date, merchant_id, merchant_name, industry, tier, value_segment,
+         CAST(n AS BIGINT) AS total_transactions, CAST(n_ok AS BIGINT) AS successful_transactions,
+         CAST(n_failed AS BIGINT) AS failed_transactions,
+         CAST(gmv AS DOUBLE) AS daily_gmv, CAST(fees AS DOUBLE) AS daily_revenue, CAST(net AS DOUBLE) AS daily_net_to_merchant,
+         avg_gross AS avg_transaction_value,
+         CAST(cc AS BIGINT) AS credit_card_count, CAST(dc AS BIGINT) AS debit_card_count,
+         CAST(pp AS BIGINT) AS paypal_count, CAST(bt AS BIGINT) AS bank_transfer_count,
+         CAST(round(CAST(n_ok * 100.0 / n AS DECIMAL(38,12)), 2) AS DOUBLE) AS success_rate_pct,
+         CAST(round(CAST(fees / nullif(n_ok, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS revenue_per_transaction,
+         fees >= 1000 AS is_high_value_day,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g),
+dim_merchant_segments_rows AS (
+  WITH t AS (
+    SELECT merchant_id, customer_id, CAST(transaction_date AS DATE) AS transaction_date, amount AS gross,
+           processing_fee AS fee, coalesce(status = 'completed', false) AS ok
+    FROM raw_transactions WHERE amount > 0),
+  m AS (
+    SELECT merchant_id, merchant_name, industry, tier,
+           CAST(date_diff('day', signup_date, DATE '2025-01-01') AS BIGINT) AS tenure_days,
+           CASE WHEN tier = 'enterprise' THEN 'High Value' WHEN tier = 'premium' THEN 'Medium Value'
+                ELSE 'Standard Value' END AS value_segment
+    FROM raw_merchants WHERE status IS NOT NULL AND status = 'active'),
+  g AS (
+    SELECT m.merchant_id, m.merchant_name, m.industry, m.tier, m.tenure_days, m.value_segment,
+           count(*) AS n, count(CASE WHEN ok THEN 1 END) AS n_ok,
+           coalesce(sum(CASE WHEN ok THEN gross END), 0) AS gmv,
+           coalesce(sum(CASE WHEN ok THEN fee END), 0) AS fees,
+           avg(CASE WHEN ok THEN CAST(gross AS DOUBLE) END) AS avg_gross,
+           min(transaction_date) AS first_d, max(transaction_date) AS last_d,
+           count(DISTINCT customer_id) AS n_cust
+    FROM t JOIN m ON t.merchant_id = m.merchant_id
+    GROUP BY 1, 2, 3, 4, 5, 6)
+  SELECT merchant_id, merchant_name, industry, tier, tenure_days, value_segment,
+         CAST(n AS BIGINT) AS total_transaction_count, CAST(n_ok AS BIGINT) AS successful_transaction_count,
+         CAST(gmv AS DOUBLE) AS total_gmv, CAST(fees AS DOUBLE) AS total_revenue_generated,
+         avg_gross AS avg_transaction_size, first_d AS first_transaction_date, last_d AS last_transaction_date,
+         CAST(n_cust AS BIGINT) AS unique_customer_count,
+         CAST(round(CAST(n_ok * 100.0 / n AS DECIMAL(38,12)), 2) AS DOUBLE) AS success_rate_pct,
+         CAST(date_diff('day', first_d, last_d) + 1 AS BIGINT) AS days_with_activity,
+         CASE WHEN fees >= 500 THEN 'High Volume' WHEN fees >= 100 THEN 'Medium Volume' ELSE 'Low Volume' END
+             AS volume_category,
+         CASE WHEN n_cust >= 10 THEN 'Large Customer Base' WHEN n_cust >= 5 THEN 'Medium Customer Base'
+              ELSE 'Small Customer Base' END AS customer_base_size,
+         (fees >= 300 AND n_ok * 1.0 / n >= 0.90) AS is_key_account,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g),
+fact_fraud_analysis_rows AS (
+  WITH t AS (
+    SELECT transaction_id, CAST(transaction_date AS DATE) AS transaction_date, merchant_id, customer_id,
+           CAST(amount AS DOUBLE) AS gross_amount, payment_method, status, country_code,
+           coalesce(status = 'failed', false) AS is_failed
+    FROM raw_transactions WHERE amount > 0)
+  SELECT t.transaction_id, t.transaction_date, t.merchant_id, t.customer_id, t.gross_amount, t.payment_method,
+         t.status, t.country_code, f.flag_id IS NOT NULL AS has_fraud_flag, f.flag_type, f.severity, f.reviewed, f.notes,
+         CAST(CASE WHEN f.severity = 'high' THEN 3 WHEN f.severity = 'medium' THEN 2 WHEN f.severity = 'low' THEN 1
+              ELSE 0 END AS BIGINT) AS risk_score,
+         coalesce(f.flag_id IS NOT NULL AND f.reviewed = false, false) AS needs_review,
+         CASE WHEN f.flag_type IN ('velocity_check', 'multiple_attempts') THEN 'Behavioral'
+              WHEN f.flag_type IN ('geo_anomaly', 'unusual_amount') THEN 'Pattern Anomaly'
+              WHEN f.flag_type = 'payment_decline' THEN 'Payment Issue' ELSE 'Other' END AS risk_category,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS analyzed_at
+  FROM t LEFT JOIN raw_fraud_flags f ON t.transaction_id = f.transaction_id
+  WHERE t.is_failed OR f.flag_id IS NOT NULL),
+stg_sales_rows AS (
+  SELECT sale_id, store_id, product_id, sale_datetime AS sale_timestamp,
+         CAST(sale_datetime AS DATE) AS sale_date, CAST(hour(sale_datetime) AS BIGINT) AS sale_hour,
+         CASE WHEN hour(sale_datetime) BETWEEN 6 AND 10 THEN 'Morning'
+              WHEN hour(sale_datetime) BETWEEN 11 AND 14 THEN 'Lunch'
+              WHEN hour(sale_datetime) BETWEEN 15 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS time_period,
+         quantity, CAST(unit_price AS DOUBLE) AS unit_price, CAST(total_amount AS DOUBLE) AS total_amount,
+         payment_method, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_sales WHERE sale_id IS NOT NULL AND total_amount > 0),
+stg_products_rows AS (
+  SELECT product_id, product_name, category, CAST(cost_price AS DOUBLE) AS cost_price,
+         CAST(selling_price AS DOUBLE) AS selling_price,
+         CAST(selling_price - cost_price AS DOUBLE) AS profit_per_unit,
+         CAST(round(CAST((selling_price - cost_price) * 100 / nullif(selling_price, 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+             AS profit_margin_pct,
+         CASE WHEN selling_price >= 6 THEN 'Premium' WHEN selling_price >= 4 THEN 'Standard' ELSE 'Budget' END AS price_tier,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_products WHERE product_id IS NOT NULL),
+stg_stores_rows AS (
+  SELECT store_id, store_name, city, state, opened_date,
+         CAST((year(DATE '2025-01-01') - year(opened_date)) * 12 + (month(DATE '2025-01-01') - month(opened_date)) AS BIGINT)
+             AS months_open,
+         store_size_sqft, CAST(monthly_rent AS DOUBLE) AS monthly_rent,
+         CAST(round(CAST(monthly_rent / nullif(store_size_sqft, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS rent_per_sqft,
+         CASE WHEN store_size_sqft >= 1400 THEN 'Large' WHEN store_size_sqft >= 1100 THEN 'Medium' ELSE 'Small' END
+             AS store_size_category,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_stores WHERE store_id IS NOT NULL),
+fact_daily_sales_rows AS (
+  WITH s AS (
+    SELECT sale_id, store_id, product_id, CAST(sale_datetime AS DATE) AS sale_date, hour(sale_datetime) AS h,
+           CASE WHEN hour(sale_datetime) BETWEEN 6 AND 10 THEN 'Morning'
+                WHEN hour(sale_datetime) BETWEEN 11 AND 14 THEN 'Lunch'
+                WHEN hour(sale_datetime) BETWEEN 15 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS period,
+           quantity, total_amount, payment_method
+    FROM raw_sales WHERE sale_id IS NOT NULL AND total_amount > 0),
+  st AS (SELECT store_id, store_name, city FROM raw_stores WHERE store_id IS NOT NULL),
+  p AS (SELECT product_id, selling_price - cost_price AS profit FROM raw_products WHERE product_id IS NOT NULL),
+  j AS (SELECT s.*, st.store_name, st.city, p.profit FROM s JOIN st ON s.store_id = st.store_id
+        JOIN p ON s.product_id = p.product_id),
+  hours AS (
+    SELECT sale_date, store_id, store_name, city, h, count(*) AS c,
+           row_number() OVER (PARTITION BY sale_date, store_id, store_name, city ORDER BY count(*) DESC, h) AS rn
+    FROM j GROUP BY 1, 2, 3, 4, 5),
+  g AS (
+    SELECT sale_date, store_id, store_name, city, count(sale_id) AS n, sum(quantity) AS items,
+           sum(total_amount) AS revenue, avg(CAST(total_amount AS DOUBLE)) AS avg_amount, sum(quantity * profit) AS profit,
+           count(CASE WHEN period = 'Morning' THEN 1 END) AS mo, count(CASE WHEN period = 'Lunch' THEN 1 END) AS lu,
+           count(CASE WHEN period = 'Afternoon' THEN 1 END) AS af, count(CASE WHEN period = 'Evening' THEN 1 END) AS ev,
+           count(CASE WHEN payment_method = 'credit_card' THEN 1 END) AS cc,
+           count(CASE WHEN payment_method = 'debit_card' THEN 1 END) AS dc,
+           count(CASE WHEN payment_method = 'cash' THEN 1 END) AS ca
+    FROM j GROUP BY 1, 2, 3, 4)
+  SELECT g.sale_date, g.store_id, g.store_name, g.city, CAST(n AS BIGINT) AS total_transactions,
+         CAST(items AS BIGINT) AS total_items_sold, CAST(revenue AS DOUBLE) AS daily_revenue,
+         avg_amount AS avg_transaction_value, CAST(profit AS DOUBLE) AS daily_profit,
+         CAST(mo AS BIGINT) AS morning_transactions, CAST(lu AS BIGINT) AS lunch_transactions,
+         CAST(af AS BIGINT) AS afternoon_transactions, CAST(ev AS BIGINT) AS evening_transactions,
+         CAST(cc AS BIGINT) AS credit_card_count, CAST(dc AS BIGINT) AS debit_card_count, CAST(ca AS BIGINT) AS cash_count,
+         CAST(hours.h AS BIGINT) AS peak_hour, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g JOIN hours ON g.sale_date = hours.sale_date AND g.store_id = hours.store_id
+    AND g.store_name IS NOT DISTINCT FROM hours.store_name AND g.city IS NOT DISTINCT FROM hours.city AND hours.rn = 1),
+dim_product_rows AS (
+  WITH p AS (
+    SELECT product_id, product_name, category, selling_price, selling_price - cost_price AS profit_per_unit,
+           CAST(round(CAST((selling_price - cost_price) * 100 / nullif(selling_price, 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+               AS profit_margin_pct,
+           CASE WHEN selling_price >= 6 THEN 'Premium' WHEN selling_price >= 4 THEN 'Standard' ELSE 'Budget' END AS price_tier
+    FROM raw_products WHERE product_id IS NOT NULL),
+  s AS (SELECT sale_id, product_id, quantity, total_amount FROM raw_sales WHERE sale_id IS NOT NULL AND total_amount > 0),
+  g AS (
+    SELECT p.product_id, p.product_name, p.category, p.selling_price, p.profit_per_unit, p.profit_margin_pct, p.price_tier,
+           count(s.sale_id) AS n, sum(s.quantity) AS units, sum(s.total_amount) AS revenue,
+           sum(s.quantity * p.profit_per_unit) AS profit, avg(CAST(s.quantity AS DOUBLE)) AS avg_q
+    FROM p LEFT JOIN s ON p.product_id = s.product_id
+    GROUP BY 1, 2, 3, 4, 5, 6, 7)
+  SELECT product_id, product_name, category, CAST(selling_price AS DOUBLE) AS selling_price,
+         CAST(profit_per_unit AS DOUBLE) AS profit_per_unit, profit_margin_pct, price_tier,
+         CAST(n AS BIGINT) AS total_sales_count, CAST(units AS BIGINT) AS total_units_sold,
+         CAST(revenue AS DOUBLE) AS total_revenue, CAST(profit AS DOUBLE) AS total_profit, avg_q AS avg_quantity_per_sale,
+         CASE WHEN revenue >= 100 THEN 'High Performer' WHEN revenue >= 50 THEN 'Medium Performer' ELSE 'Low Performer' END
+             AS performance_tier,
+         CAST(rank() OVER (ORDER BY units DESC NULLS LAST) AS BIGINT) AS popularity_rank,
+         CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS BIGINT) AS revenue_rank,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g),
+stg_meter_readings_rows AS (
+  SELECT reading_id, meter_id, household_id, reading_datetime AS reading_timestamp,
+         CAST(reading_datetime AS DATE) AS reading_date, CAST(hour(reading_datetime) AS BIGINT) AS reading_hour,
+         CASE WHEN hour(reading_datetime) BETWEEN 0 AND 5 THEN 'Night'
+              WHEN hour(reading_datetime) BETWEEN 6 AND 11 THEN 'Morning'
+              WHEN hour(reading_datetime) BETWEEN 12 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS time_of_day,
+         CAST(kwh_consumed AS DOUBLE) AS kwh_consumed, temperature_f, is_peak_hour,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_meter_readings WHERE reading_id IS NOT NULL AND kwh_consumed >= 0),
+stg_households_rows AS (
+  SELECT household_id, address, city, state, rate_plan, sq_footage, occupants,
+         CAST(round(CAST(sq_footage / nullif(occupants, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS sq_ft_per_person,
+         CASE WHEN sq_footage >= 1500 THEN 'Large' WHEN sq_footage >= 1000 THEN 'Medium' ELSE 'Small' END
+             AS home_size_category,
+         CASE WHEN occupants >= 4 THEN 'Large Family' WHEN occupants >= 2 THEN 'Family' ELSE 'Single' END AS household_type,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_households WHERE household_id IS NOT NULL),
+stg_rate_plans_rows AS (
+  SELECT rate_plan, CAST(off_peak_rate AS DOUBLE) AS off_peak_rate, CAST(peak_rate AS DOUBLE) AS peak_rate,
+         description, CAST(peak_rate - off_peak_rate AS DOUBLE) AS peak_premium,
+         CAST(round(CAST((peak_rate - off_peak_rate) * 100 / nullif(off_peak_rate, 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+             AS premium_pct,
+         CASE WHEN peak_rate = off_peak_rate THEN 'Flat Rate' ELSE 'Time-of-Use' END AS plan_type,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_rate_plans WHERE rate_plan IS NOT NULL),
+fact_hourly_consumption_rows AS (
+  WITH r AS (
+    SELECT reading_id, household_id, reading_datetime AS reading_timestamp, CAST(reading_datetime AS DATE) AS reading_date,
+           CAST(hour(reading_datetime) AS BIGINT) AS reading_hour,
+           CASE WHEN hour(reading_datetime) BETWEEN 0 AND 5 THEN 'Night'
+                WHEN hour(reading_datetime) BETWEEN 6 AND 11 THEN 'Morning'
+                WHEN hour(reading_datetime) BETWEEN 12 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS time_of_day,
+           kwh_consumed AS kwh, temperature_f, is_peak_hour
+    FROM raw_meter_readings WHERE reading_id IS NOT NULL AND kwh_consumed >= 0),
+  h AS (
+    SELECT household_id, address, rate_plan, sq_footage, occupants,
+           CASE WHEN occupants >= 4 THEN 'Large Family' WHEN occupants >= 2 THEN 'Family' ELSE 'Single' END AS household_type
+    FROM raw_households WHERE household_id IS NOT NULL),
+  p AS (SELECT rate_plan, off_peak_rate, peak_rate FROM raw_rate_plans WHERE rate_plan IS NOT NULL)
+  SELECT r.reading_id, r.reading_timestamp, r.reading_date, r.reading_hour, r.time_of_day, r.household_id, h.address,
+         h.rate_plan, h.sq_footage, h.occupants, h.household_type, CAST(r.kwh AS DOUBLE) AS kwh_consumed, r.temperature_f,
+         r.is_peak_hour,
+         CAST(r.kwh * CASE WHEN r.is_peak_hour THEN p.peak_rate ELSE p.off_peak_rate END AS DOUBLE) AS cost_dollars,
+         CAST(round(CAST(r.kwh / nullif(h.occupants, 0) AS DECIMAL(38,12)), 3) AS DOUBLE) AS kwh_per_person,
+         CAST(round(CAST(r.kwh / nullif(h.sq_footage, 0) AS DECIMAL(38,12)), 4) AS DOUBLE) AS kwh_per_sqft,
+         CASE WHEN r.kwh >= 3 THEN 'High' WHEN r.kwh >= 1.5 THEN 'Medium' ELSE 'Low' END AS consumption_level,
+         r.kwh > 4 AS is_anomaly, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM r JOIN h ON r.household_id = h.household_id JOIN p ON h.rate_plan = p.rate_plan),
+dim_household_usage_rows AS (
+  WITH r AS (
+    SELECT household_id, kwh_consumed AS kwh, is_peak_hour,
+           CASE WHEN hour(reading_datetime) BETWEEN 0 AND 5 THEN 'Night'
+                WHEN hour(reading_datetime) BETWEEN 6 AND 11 THEN 'Morning'
+                WHEN hour(reading_datetime) BETWEEN 12 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS tod
+    FROM raw_meter_readings WHERE reading_id IS NOT NULL AND kwh_consumed >= 0),
+  h AS (
+    SELECT household_id, address, city, rate_plan, sq_footage, occupants,
+           CASE WHEN occupants >= 4 THEN 'Large Family' WHEN occupants >= 2 THEN 'Family' ELSE 'Single' END AS household_type,
+           CASE WHEN sq_footage >= 1500 THEN 'Large' WHEN sq_footage >= 1000 THEN 'Medium' ELSE 'Small' END AS home_size_category
+    FROM raw_households WHERE household_id IS NOT NULL),
+  p AS (SELECT rate_plan, off_peak_rate, peak_rate FROM raw_rate_plans WHERE rate_plan IS NOT NULL),
+  g AS (
+    SELECT h.household_id, h.address, h.city, h.rate_plan, h.sq_footage, h.occupants, h.household_type,
+           h.home_size_category, p.off_peak_rate, p.peak_rate,
+           count(r.kwh) AS n, sum(r.kwh) AS total, avg(CAST(r.kwh AS DOUBLE)) AS avg_kwh, max(r.kwh) AS mx, min(r.kwh) AS mn,
+           sum(r.kwh * CASE WHEN r.is_peak_hour THEN p.peak_rate ELSE p.off_peak_rate END) AS cost,
+           avg(CAST(r.kwh * CASE WHEN r.is_peak_hour THEN p.peak_rate ELSE p.off_peak_rate END AS DOUBLE)) AS avg_cost,
+           coalesce(sum(CASE WHEN r.is_peak_hour = true THEN r.kwh END), 0) AS peak,
+           coalesce(sum(CASE WHEN r.is_peak_hour = false THEN r.kwh END), 0) AS offpeak,
+           avg(CASE WHEN tod = 'Morning' THEN CAST(r.kwh AS DOUBLE) END) AS am,
+           avg(CASE WHEN tod = 'Afternoon' THEN CAST(r.kwh AS DOUBLE) END) AS pm,
+           avg(CASE WHEN tod = 'Evening' THEN CAST(r.kwh AS DOUBLE) END) AS ev,
+           avg(CASE WHEN tod = 'Night' THEN CAST(r.kwh AS DOUBLE) END) AS ni
+    FROM h LEFT JOIN r ON h.household_id = r.household_id LEFT JOIN p ON h.rate_plan = p.rate_plan
+    GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9, 10)
+  SELECT household_id, address, city, rate_plan, sq_footage, occupants, household_type, home_size_category,
+         CAST(n AS BIGINT) AS total_readings, CAST(total AS DOUBLE) AS total_kwh_consumed, avg_kwh AS avg_kwh_per_hour,
+         CAST(mx AS DOUBLE) AS peak_kwh, CAST(mn AS DOUBLE) AS min_kwh, CAST(cost AS DOUBLE) AS total_cost,
+         avg_cost AS avg_hourly_cost, CAST(peak AS DOUBLE) AS peak_hour_kwh, CAST(offpeak AS DOUBLE) AS off_peak_kwh,
+         CAST(round(CAST(peak * 100 / nullif(total, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS pct_peak_usage,
+         am AS avg_morning_kwh, pm AS avg_afternoon_kwh, ev AS avg_evening_kwh, ni AS avg_night_kwh,
+         CAST(round(CAST(total / nullif(occupants, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS total_kwh_per_person,
+         CAST(round(CAST(total / nullif(sq_footage, 0) AS DECIMAL(38,12)), 4) AS DOUBLE) AS total_kwh_per_sqft,
+         CASE WHEN total / nullif(sq_footage, 0) < 0.02 THEN 'Highly Efficient'
+              WHEN total / nullif(sq_footage, 0) < 0.04 THEN 'Efficient'
+              WHEN total / nullif(sq_footage, 0) < 0.06 THEN 'Average' ELSE 'Inefficient' END AS efficiency_rating,
+         CASE WHEN rate_plan = 'Time-of-Use' AND peak / nullif(total, 0) > 0.40 THEN 'High Savings Potential'
+              WHEN rate_plan = 'Time-of-Use' AND peak / nullif(total, 0) > 0.25 THEN 'Medium Savings Potential'
+              ELSE 'Optimized' END AS savings_opportunity,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g)
+SELECT 'commerce' AS domain, 'stg_customers' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_customers_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'commerce' AS domain, 'stg_orders' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_orders_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'commerce' AS domain, 'customer_orders' AS relation, 'table' AS kind, (SELECT count(*) FROM customer_orders_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'payments' AS domain, 'stg_transactions' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_transactions_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'payments' AS domain, 'stg_merchants' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_merchants_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'payments' AS domain, 'fact_daily_revenue' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_daily_revenue_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'payments' AS domain, 'dim_merchant_segments' AS relation, 'table' AS kind, (SELECT count(*) FROM dim_merchant_segments_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'payments' AS domain, 'fact_fraud_analysis' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_fraud_analysis_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'retail' AS domain, 'stg_sales' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_sales_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'retail' AS domain, 'stg_products' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_products_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'retail' AS domain, 'stg_stores' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_stores_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'retail' AS domain, 'fact_daily_sales' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_daily_sales_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'retail' AS domain, 'dim_product' AS relation, 'table' AS kind, (SELECT count(*) FROM dim_product_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'energy' AS domain, 'stg_meter_readings' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_meter_readings_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'energy' AS domain, 'stg_households' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_households_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'energy' AS domain, 'stg_rate_plans' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_rate_plans_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'energy' AS domain, 'fact_hourly_consumption' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_hourly_consumption_rows) AS row_count, true AS domain_complete
+UNION ALL
+SELECT 'energy' AS domain, 'dim_household_usage' AS relation, 'table' AS kind, (SELECT count(*) FROM dim_household_usage_rows) AS row_count, true AS domain_complete

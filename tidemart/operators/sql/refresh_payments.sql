@@ -1,0 +1,116 @@
+WITH stg_transactions_rows AS (
+  SELECT transaction_id, merchant_id, customer_id, transaction_date AS transaction_timestamp,
+         CAST(transaction_date AS DATE) AS transaction_date,
+         CAST(amount AS DOUBLE) AS gross_amount, CAST(processing_fee AS DOUBLE) AS processing_fee,
+         CAST(amount - processing_fee AS DOUBLE) AS net_amount,
+         currency, payment_method, status, country_code,
+         coalesce(status = 'completed', false) AS is_successful,
+         coalesce(status = 'failed', false) AS is_failed,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_transactions WHERE amount > 0),
+stg_merchants_rows AS (
+  SELECT merchant_id, merchant_name, industry, country, signup_date,
+         CAST(date_diff('day', signup_date, DATE '2025-01-01') AS BIGINT) AS tenure_days,
+         tier, CAST(monthly_fee AS DOUBLE) AS monthly_fee, status,
+         CASE WHEN tier = 'enterprise' THEN 'High Value' WHEN tier = 'premium' THEN 'Medium Value'
+              ELSE 'Standard Value' END AS value_segment,
+         coalesce(status = 'active', false) AS is_active,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_merchants WHERE status IS NOT NULL),
+fact_daily_revenue_rows AS (
+  WITH t AS (
+    SELECT merchant_id, CAST(transaction_date AS DATE) AS transaction_date, amount AS gross, processing_fee AS fee,
+           amount - processing_fee AS net, payment_method,
+           coalesce(status = 'completed', false) AS ok, coalesce(status = 'failed', false) AS failed
+    FROM raw_transactions WHERE amount > 0),
+  m AS (
+    SELECT merchant_id, merchant_name, industry, tier,
+           CASE WHEN tier = 'enterprise' THEN 'High Value' WHEN tier = 'premium' THEN 'Medium Value'
+                ELSE 'Standard Value' END AS value_segment
+    FROM raw_merchants WHERE status IS NOT NULL),
+  g AS (
+    SELECT t.transaction_date, t.merchant_id, m.merchant_name, m.industry, m.tier, m.value_segment,
+           count(*) AS n, count(CASE WHEN ok THEN 1 END) AS n_ok, count(CASE WHEN failed THEN 1 END) AS n_failed,
+           coalesce(sum(CASE WHEN ok THEN gross END), 0) AS gmv,
+           coalesce(sum(CASE WHEN ok THEN fee END), 0) AS fees,
+           coalesce(sum(CASE WHEN ok THEN net END), 0) AS net,
+           avg(CASE WHEN ok THEN CAST(gross AS DOUBLE) END) AS avg_gross,
+           count(CASE WHEN ok AND payment_method = 'credit_card' THEN 1 END) AS cc,
+           count(CASE WHEN ok AND payment_method = 'debit_card' THEN 1 END) AS dc,
+           count(CASE WHEN ok AND payment_method = 'paypal' THEN 1 END) AS pp,
+           count(CASE WHEN ok AND payment_method = 'bank_transfer' THEN 1 END) AS bt
+    FROM t LEFT JOIN m ON t.merchant_id = m.merchant_id
+    GROUP BY 1, 2, 3, 4, 5, 6)
+  SELECT transaction_date, merchant_id, merchant_name, industry, tier, value_segment,
+         CAST(n AS BIGINT) AS total_transactions, CAST(n_ok AS BIGINT) AS successful_transactions,
+         CAST(n_failed AS BIGINT) AS failed_transactions,
+         CAST(gmv AS DOUBLE) AS daily_gmv, CAST(fees AS DOUBLE) AS daily_revenue, CAST(net AS DOUBLE) AS daily_net_to_merchant,
+         avg_gross AS avg_transaction_value,
+         CAST(cc AS BIGINT) AS credit_card_count, CAST(dc AS BIGINT) AS debit_card_count,
+         CAST(pp AS BIGINT) AS paypal_count, CAST(bt AS BIGINT) AS bank_transfer_count,
+         CAST(round(CAST(n_ok * 100.0 / n AS DECIMAL(38,12)), 2) AS DOUBLE) AS success_rate_pct,
+         CAST(round(CAST(fees / nullif(n_ok, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS revenue_per_transaction,
+         fees >= 1000 AS is_high_value_day,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g),
+dim_merchant_segments_rows AS (
+  WITH t AS (
+    SELECT merchant_id, customer_id, CAST(transaction_date AS DATE) AS transaction_date, amount AS gross,
+           processing_fee AS fee, coalesce(status = 'completed', false) AS ok
+    FROM raw_transactions WHERE amount > 0),
+  m AS (
+    SELECT merchant_id, merchant_name, industry, tier,
+           CAST(date_diff('day', signup_date, DATE '2025-01-01') AS BIGINT) AS tenure_days,
+           CASE WHEN tier = 'enterprise' THEN 'High Value' WHEN tier = 'premium' THEN 'Medium Value'
+                ELSE 'Standard Value' END AS value_segment
+    FROM raw_merchants WHERE status IS NOT NULL AND status = 'active'),
+  g AS (
+    SELECT m.merchant_id, m.merchant_name, m.industry, m.tier, m.tenure_days, m.value_segment,
+           count(*) AS n, count(CASE WHEN ok THEN 1 END) AS n_ok,
+           coalesce(sum(CASE WHEN ok THEN gross END), 0) AS gmv,
+           coalesce(sum(CASE WHEN ok THEN fee END), 0) AS fees,
+           avg(CASE WHEN ok THEN CAST(gross AS DOUBLE) END) AS avg_gross,
+           min(transaction_date) AS first_d, max(transaction_date) AS last_d,
+           count(DISTINCT customer_id) AS n_cust
+    FROM t JOIN m ON t.merchant_id = m.merchant_id
+    GROUP BY 1, 2, 3, 4, 5, 6)
+  SELECT merchant_id, merchant_name, industry, tier, tenure_days, value_segment,
+         CAST(n AS BIGINT) AS total_transaction_count, CAST(n_ok AS BIGINT) AS successful_transaction_count,
+         CAST(gmv AS DOUBLE) AS total_gmv, CAST(fees AS DOUBLE) AS total_revenue_generated,
+         avg_gross AS avg_transaction_size, first_d AS first_transaction_date, last_d AS last_transaction_date,
+         CAST(n_cust AS BIGINT) AS unique_customer_count,
+         CAST(round(CAST(n_ok * 100.0 / n AS DECIMAL(38,12)), 2) AS DOUBLE) AS success_rate_pct,
+         CAST(date_diff('day', first_d, last_d) + 1 AS BIGINT) AS days_with_activity,
+         CASE WHEN fees >= 500 THEN 'High Volume' WHEN fees >= 100 THEN 'Medium Volume' ELSE 'Low Volume' END
+             AS volume_category,
+         CASE WHEN n_cust >= 10 THEN 'Large Customer Base' WHEN n_cust >= 5 THEN 'Medium Customer Base'
+              ELSE 'Small Customer Base' END AS customer_base_size,
+         (fees >= 300 AND n_ok * 1.0 / n >= 0.90) AS is_key_account,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g),
+fact_fraud_analysis_rows AS (
+  WITH t AS (
+    SELECT transaction_id, CAST(transaction_date AS DATE) AS transaction_date, merchant_id, customer_id,
+           CAST(amount AS DOUBLE) AS gross_amount, payment_method, status, country_code,
+           coalesce(status = 'failed', false) AS is_failed
+    FROM raw_transactions WHERE amount > 0)
+  SELECT t.transaction_id, t.transaction_date, t.merchant_id, t.customer_id, t.gross_amount, t.payment_method,
+         t.status, t.country_code, f.flag_id IS NOT NULL AS has_fraud_flag, f.flag_type, f.severity, f.reviewed, f.notes,
+         CAST(CASE WHEN f.severity = 'high' THEN 3 WHEN f.severity = 'medium' THEN 2 WHEN f.severity = 'low' THEN 1
+              ELSE 0 END AS BIGINT) AS risk_score,
+         coalesce(f.flag_id IS NOT NULL AND f.reviewed = false, false) AS needs_review,
+         CASE WHEN f.flag_type IN ('velocity_check', 'multiple_attempts') THEN 'Behavioral'
+              WHEN f.flag_type IN ('geo_anomaly', 'unusual_amount') THEN 'Pattern Anomaly'
+              WHEN f.flag_type = 'payment_decline' THEN 'Payment Issue' ELSE 'Other' END AS risk_category,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS analyzed_at
+  FROM t LEFT JOIN raw_fraud_flags f ON t.transaction_id = f.transaction_id
+  WHERE t.is_failed OR f.flag_id IS NOT NULL)
+SELECT 'stg_transactions' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_transactions_rows) AS row_count
+UNION ALL
+SELECT 'stg_merchants' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_merchants_rows) AS row_count
+UNION ALL
+SELECT 'fact_daily_revenue' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_daily_revenue_rows) AS row_count
+UNION ALL
+SELECT 'dim_merchant_segments' AS relation, 'table' AS kind, (SELECT count(*) FROM dim_merchant_segments_rows) AS row_count
+UNION ALL
+SELECT 'fact_fraud_analysis' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_fraud_analysis_rows) AS row_count

@@ -1,0 +1,95 @@
+WITH stg_sales_rows AS (
+  SELECT sale_id, store_id, product_id, sale_datetime AS sale_timestamp,
+         CAST(sale_datetime AS DATE) AS sale_date, CAST(hour(sale_datetime) AS BIGINT) AS sale_hour,
+         CASE WHEN hour(sale_datetime) BETWEEN 6 AND 10 THEN 'Morning'
+              WHEN hour(sale_datetime) BETWEEN 11 AND 14 THEN 'Lunch'
+              WHEN hour(sale_datetime) BETWEEN 15 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS time_period,
+         quantity, CAST(unit_price AS DOUBLE) AS unit_price, CAST(total_amount AS DOUBLE) AS total_amount,
+         payment_method, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_sales WHERE sale_id IS NOT NULL AND total_amount > 0),
+stg_products_rows AS (
+  SELECT product_id, product_name, category, CAST(cost_price AS DOUBLE) AS cost_price,
+         CAST(selling_price AS DOUBLE) AS selling_price,
+         CAST(selling_price - cost_price AS DOUBLE) AS profit_per_unit,
+         CAST(round(CAST((selling_price - cost_price) * 100 / nullif(selling_price, 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+             AS profit_margin_pct,
+         CASE WHEN selling_price >= 6 THEN 'Premium' WHEN selling_price >= 4 THEN 'Standard' ELSE 'Budget' END AS price_tier,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_products WHERE product_id IS NOT NULL),
+stg_stores_rows AS (
+  SELECT store_id, store_name, city, state, opened_date,
+         CAST((year(DATE '2025-01-01') - year(opened_date)) * 12 + (month(DATE '2025-01-01') - month(opened_date)) AS BIGINT)
+             AS months_open,
+         store_size_sqft, CAST(monthly_rent AS DOUBLE) AS monthly_rent,
+         CAST(round(CAST(monthly_rent / nullif(store_size_sqft, 0) AS DECIMAL(38,12)), 2) AS DOUBLE) AS rent_per_sqft,
+         CASE WHEN store_size_sqft >= 1400 THEN 'Large' WHEN store_size_sqft >= 1100 THEN 'Medium' ELSE 'Small' END
+             AS store_size_category,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS processed_at
+  FROM raw_stores WHERE store_id IS NOT NULL),
+fact_daily_sales_rows AS (
+  WITH s AS (
+    SELECT sale_id, store_id, product_id, CAST(sale_datetime AS DATE) AS sale_date, hour(sale_datetime) AS h,
+           CASE WHEN hour(sale_datetime) BETWEEN 6 AND 10 THEN 'Morning'
+                WHEN hour(sale_datetime) BETWEEN 11 AND 14 THEN 'Lunch'
+                WHEN hour(sale_datetime) BETWEEN 15 AND 17 THEN 'Afternoon' ELSE 'Evening' END AS period,
+           quantity, total_amount, payment_method
+    FROM raw_sales WHERE sale_id IS NOT NULL AND total_amount > 0),
+  st AS (SELECT store_id, store_name, city FROM raw_stores WHERE store_id IS NOT NULL),
+  p AS (SELECT product_id, selling_price - cost_price AS profit FROM raw_products WHERE product_id IS NOT NULL),
+  j AS (SELECT s.*, st.store_name, st.city, p.profit FROM s JOIN st ON s.store_id = st.store_id
+        JOIN p ON s.product_id = p.product_id),
+  hours AS (
+    SELECT sale_date, store_id, store_name, city, h, count(*) AS c,
+           row_number() OVER (PARTITION BY sale_date, store_id, store_name, city ORDER BY count(*) DESC, h) AS rn
+    FROM j GROUP BY 1, 2, 3, 4, 5),
+  g AS (
+    SELECT sale_date, store_id, store_name, city, count(sale_id) AS n, sum(quantity) AS items,
+           sum(total_amount) AS revenue, avg(CAST(total_amount AS DOUBLE)) AS avg_amount, sum(quantity * profit) AS profit,
+           count(CASE WHEN period = 'Morning' THEN 1 END) AS mo, count(CASE WHEN period = 'Lunch' THEN 1 END) AS lu,
+           count(CASE WHEN period = 'Afternoon' THEN 1 END) AS af, count(CASE WHEN period = 'Evening' THEN 1 END) AS ev,
+           count(CASE WHEN payment_method = 'credit_card' THEN 1 END) AS cc,
+           count(CASE WHEN payment_method = 'debit_card' THEN 1 END) AS dc,
+           count(CASE WHEN payment_method = 'cash' THEN 1 END) AS ca
+    FROM j GROUP BY 1, 2, 3, 4)
+  SELECT g.sale_date, g.store_id, g.store_name, g.city, CAST(n AS BIGINT) AS total_transactions,
+         CAST(items AS BIGINT) AS total_items_sold, CAST(revenue AS DOUBLE) AS daily_revenue,
+         avg_amount AS avg_transaction_value, CAST(profit AS DOUBLE) AS daily_profit,
+         CAST(mo AS BIGINT) AS morning_transactions, CAST(lu AS BIGINT) AS lunch_transactions,
+         CAST(af AS BIGINT) AS afternoon_transactions, CAST(ev AS BIGINT) AS evening_transactions,
+         CAST(cc AS BIGINT) AS credit_card_count, CAST(dc AS BIGINT) AS debit_card_count, CAST(ca AS BIGINT) AS cash_count,
+         CAST(hours.h AS BIGINT) AS peak_hour, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g JOIN hours ON g.sale_date = hours.sale_date AND g.store_id = hours.store_id
+    AND g.store_name IS NOT DISTINCT FROM hours.store_name AND g.city IS NOT DISTINCT FROM hours.city AND hours.rn = 1),
+dim_product_rows AS (
+  WITH p AS (
+    SELECT product_id, product_name, category, selling_price, selling_price - cost_price AS profit_per_unit,
+           CAST(round(CAST((selling_price - cost_price) * 100 / nullif(selling_price, 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+               AS profit_margin_pct,
+           CASE WHEN selling_price >= 6 THEN 'Premium' WHEN selling_price >= 4 THEN 'Standard' ELSE 'Budget' END AS price_tier
+    FROM raw_products WHERE product_id IS NOT NULL),
+  s AS (SELECT sale_id, product_id, quantity, total_amount FROM raw_sales WHERE sale_id IS NOT NULL AND total_amount > 0),
+  g AS (
+    SELECT p.product_id, p.product_name, p.category, p.selling_price, p.profit_per_unit, p.profit_margin_pct, p.price_tier,
+           count(s.sale_id) AS n, sum(s.quantity) AS units, sum(s.total_amount) AS revenue,
+           sum(s.quantity * p.profit_per_unit) AS profit, avg(CAST(s.quantity AS DOUBLE)) AS avg_q
+    FROM p LEFT JOIN s ON p.product_id = s.product_id
+    GROUP BY 1, 2, 3, 4, 5, 6, 7)
+  SELECT product_id, product_name, category, CAST(selling_price AS DOUBLE) AS selling_price,
+         CAST(profit_per_unit AS DOUBLE) AS profit_per_unit, profit_margin_pct, price_tier,
+         CAST(n AS BIGINT) AS total_sales_count, CAST(units AS BIGINT) AS total_units_sold,
+         CAST(revenue AS DOUBLE) AS total_revenue, CAST(profit AS DOUBLE) AS total_profit, avg_q AS avg_quantity_per_sale,
+         CASE WHEN revenue >= 100 THEN 'High Performer' WHEN revenue >= 50 THEN 'Medium Performer' ELSE 'Low Performer' END
+             AS performance_tier,
+         CAST(rank() OVER (ORDER BY units DESC NULLS LAST) AS BIGINT) AS popularity_rank,
+         CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS BIGINT) AS revenue_rank,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at
+  FROM g)
+SELECT 'stg_sales' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_sales_rows) AS row_count
+UNION ALL
+SELECT 'stg_products' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_products_rows) AS row_count
+UNION ALL
+SELECT 'stg_stores' AS relation, 'view' AS kind, (SELECT count(*) FROM stg_stores_rows) AS row_count
+UNION ALL
+SELECT 'fact_daily_sales' AS relation, 'table' AS kind, (SELECT count(*) FROM fact_daily_sales_rows) AS row_count
+UNION ALL
+SELECT 'dim_product' AS relation, 'table' AS kind, (SELECT count(*) FROM dim_product_rows) AS row_count

@@ -125,7 +125,7 @@ def refresh_report(spark: SparkSession, written: list[tuple[str, str, int]]) ->
     return spark.createDataFrame(written, REPORT_SCHEMA)
 
 
-def refresh_all_domains(spark: SparkSession, data_dir: str, db: str, storage_root: str | None = None,
+def refresh_all_domains(spark: SparkSession, data_dir: str, db: str = "tidemart_all", storage_root: str | None = None,
                         as_of: date = marts.REPORT_DATE, run_ts: datetime = marts.RUN_TS) -> DataFrame:
     """Refreshes every domain into one namespace; a failing domain does not stop the others."""
     storage_root = storage_root or default_storage(spark)
@@ -182,10 +182,6 @@ refresh_retail = domain_job("retail")
 refresh_energy = domain_job("energy")
 
 
-def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_all_domains(spark, data_dir, "tidemart_all")
-
-
 def export_mart_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Builds customer_orders, writes it as JSON lines and returns the written lines."""
     from tidemart.sources.files import export_json_lines, read_json_lines
