@@ -127,6 +127,18 @@ def forecast_features(daily: DataFrame) -> DataFrame:
 FORECAST_INPUTS = ["lag1", "mean7", "lag7", "temp_lag1", "dow", "gap"]
 
 
+def _forecast_rows(readings: DataFrame) -> DataFrame:
+    """Household days with at least one earlier day, with their history features."""
+    feats = forecast_features(daily_usage(readings)).fillna(0.0, subset=["lag7", "temp_lag1", "gap"])
+    return feats.filter(F.col("lag1").isNotNull() & F.col("mean7").isNotNull())
+
+
+def _fit_forecaster(rows: DataFrame, train_before: date):
+    assembler = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features", handleInvalid="keep")
+    trees = GBTRegressor(featuresCol="features", labelCol="kwh", maxIter=30, maxDepth=4, seed=SEED)
+    return Pipeline(stages=[assembler, trees]).fit(rows.filter(F.col("reading_date") < F.lit(train_before)))
+
+
 def consumption_forecast(readings: DataFrame, train_before: date = date(2024, 10, 1)) -> DataFrame:
     """Next-day kWh per household from its history and temperature (gradient-boosted trees).
 
@@ -134,12 +146,7 @@ def consumption_forecast(readings: DataFrame, train_before: date = date(2024, 10
     naive forecast (the mean of the last seven days) for comparison; ``holdout`` rows
     give the model and naive errors on days from the cut-off on.
     """
-    feats = forecast_features(daily_usage(readings)).fillna(0.0, subset=["lag7", "temp_lag1", "gap"])
-    usable = feats.filter(F.col("lag1").isNotNull() & F.col("mean7").isNotNull())
-    assembler = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, GBTRegressor(featuresCol="features", labelCol="kwh", maxIter=30,
-                                                     maxDepth=4, seed=SEED)]) \
-        .fit(usable.filter(F.col("reading_date") < F.lit(train_before)))
+    model = _fit_forecaster(_forecast_rows(readings), train_before)
     # The row to forecast: the day after each household's last day, built from its last days.
     w = Window.partitionBy("household_id").orderBy("reading_date")
     last7 = w.rowsBetween(-6, 0)
@@ -161,13 +168,9 @@ def consumption_forecast(readings: DataFrame, train_before: date = date(2024, 10
 
 def forecast_holdout_errors(readings: DataFrame, train_before: date = date(2024, 10, 1)) -> DataFrame:
     """Mean absolute error of the model and of the seven-day mean on days from the cut-off on."""
-    feats = forecast_features(daily_usage(readings)).fillna(0.0, subset=["lag7", "temp_lag1", "gap"])
-    usable = feats.filter(F.col("lag1").isNotNull() & F.col("mean7").isNotNull())
-    assembler = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, GBTRegressor(featuresCol="features", labelCol="kwh", maxIter=30,
-                                                     maxDepth=4, seed=SEED)]) \
-        .fit(usable.filter(F.col("reading_date") < F.lit(train_before)))
-    held = model.transform(usable.filter(F.col("reading_date") >= F.lit(train_before)))
+    usable = _forecast_rows(readings)
+    later = usable.filter(F.col("reading_date") >= F.lit(train_before))
+    held = _fit_forecaster(usable, train_before).transform(later)
     return held.agg(F.avg(F.abs(F.col("prediction") - F.col("kwh"))).alias("model_mae"),
                     F.avg(F.abs(F.col("mean7") - F.col("kwh"))).alias("naive_mae"),
                     F.count(F.lit(1)).alias("days"))
