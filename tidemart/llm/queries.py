@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact, language, mixing, simhash, tokens
+from tidemart.llm import exact, language, mixing, quality_rules, secrets, simhash, tokens
 from tidemart.sources.tables import read_table
 
 
@@ -54,3 +54,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language.language(docs, training=~held_out)
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", "found.*")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts of every document, and whether it is kept without the common lines of its source."""
+    return quality_rules.quality_rules(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds what looks like a secret."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+
+    def of_kind(kind: int) -> Column:
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
+                        F.sha2(secrets.join_spans(F.col("base")), 256).alias("base_sha256"),
+                        secrets.join_spans(F.col("spans")).alias("spans"), F.size("live").cast("long").alias("n_live"))
