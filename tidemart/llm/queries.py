@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact, language, mixing, quality_rules, secrets, simhash, tokens
+from tidemart.llm import exact, language, mixing, quality_model, quality_rules, scoring, secrets, simhash, tokens
 from tidemart.sources.tables import read_table
 
 
@@ -71,3 +71,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
                         F.sha2(secrets.join_spans(F.col("base")), 256).alias("base_sha256"),
                         secrets.join_spans(F.col("spans")).alias("spans"), F.size("live").cast("long").alias("n_live"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a model learned from six sevenths of them."""
+    scored = scoring.score_documents(read_table(spark, folder, "documents"), training=remainder_of_id(7) != 2)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones, with their source and language as site and path."""
+    return quality_model.classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
