@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact, language, mixing, quality_model, quality_rules, scoring, secrets, simhash, tokens
+from tidemart.llm import exact, language, mixing, passages, quality_model, quality_rules, scoring, secrets, simhash, tokens
 from tidemart.sources.tables import read_table
 
 
@@ -83,3 +83,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned from the labelled ones, with their source and language as site and path."""
     return quality_model.classify_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
