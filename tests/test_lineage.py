@@ -1,12 +1,17 @@
 """Lineage jobs on small projects written here, and build order against a plain-Python search."""
 
-import re
+import pytest
 
 import frames
 from tidemart.operators import lineage
 from tidemart.plans import lineage as lineage_jobs
 
-REF = re.compile(r"""\{\{\s*ref\s*\(\s*['"]([^'"]+)['"]\s*\)\s*\}\}""")
+
+def refs(text):
+    """Names of referenced models, read by cutting the text at its braces and quotes."""
+    calls = [block.split("}}")[0] for block in (text or "").split("{{")[1:]]
+    return [call.replace('"', "'").split("'")[1] for call in calls if call.strip().startswith("ref")]
+
 
 # Made-up model texts: a diamond, a two-model cycle below a staging model, a self-reference,
 # a reference to a model that was never saved and a call inside a comment.
@@ -32,7 +37,7 @@ def models_frame(spark):
 def expected_levels(models):
     """Longest chain of saved parents per model by depth-first search; None on or below a cycle."""
     saved = {(u, l, m) for u, l, m, _ in models}
-    parents = {(u, l, m): {(u, l, p) for p in REF.findall(t or "") if (u, l, p) in saved} for u, l, m, t in models}
+    parents = {(u, l, m): {(u, l, p) for p in refs(t) if (u, l, p) in saved} for u, l, m, t in models}
 
     def reaches(start, goal, seen):
         for p in parents[start]:
@@ -99,36 +104,54 @@ def test_downstream_small(spark):
     assert ("model.fct_b", "model.dim_c") not in got
 
 
-def test_model_columns(spark):
-    cols = lineage.model_columns(models_frame(spark)).filter("user_id = 1 and model_name = 'fct_b'").orderBy("position")
-    rows = [(r.position, r.column_name, r.expression) for r in cols.collect()]
-    assert rows == [(1, "id", "a.id"), (2, "n", "count(*)"), (3, "z", "coalesce(f(x, y), 0)")]
-
-
-def python_columns(text):
-    """The column heuristic written as plain Python over one model text."""
-    text = re.sub(r"/\*.*?\*/", " ", text or "", flags=re.S)
-    text = re.sub(r"--[^\n]*", " ", text)
-    text = re.sub(r"\{\{.*?\}\}", " _tmpl_ ", text, flags=re.S)
-    m = re.search(r"\bselect\s+(?:distinct\s+)?(.*?)\s+from\b", text, flags=re.I | re.S)
-    entries = re.split(r",(?![^()]*\))", m.group(1) if m else "")
-    out = []
-    for pos, entry in enumerate(entries, start=1):
-        if not entry.strip():
-            continue
-        e = re.sub(r"\s+", " ", entry).strip()
-        alias = re.search(r"\s+as\s+(\w+)$", e, flags=re.I)
-        plain = re.fullmatch(r"(?:\w+\.)?(\w+)", e)
-        name = alias.group(1) if alias else (plain.group(1) if plain else None)
-        expr = re.sub(r"\s+as\s+\w+$", "", e, flags=re.I).strip() if alias else e
-        out.append((pos, name, expr))
-    return out
-
-
-def test_model_columns_match_python(spark, sf01):
-    sql = ("SELECT user_id, lesson_id, model_name, arg_max_null(body, (ts, request_id)) FROM app_requests "
-           "WHERE action = 'save_model' AND user_id IS NOT NULL AND lesson_id IS NOT NULL "
-           "AND model_name IS NOT NULL GROUP BY 1, 2, 3")
-    expected = {(u, l, m, *c) for u, l, m, t in frames.duck(sf01, sql).records for c in python_columns(t)}
-    got = {tuple(r) for r in lineage_jobs.model_columns(spark, sf01).collect()}
-    assert got == expected
+CONFIGS = {
+    "{{ config(materialized='table') }} select 1": "table",
+    '{{config( materialized = "incremental" )}}': "incremental",
+    "{{ config(tags=['x'], materialized='table') }}": "table",
+    "{{ config(tags=['x']) }} {{ config(materialized='table') }}": "view",
+    "{{ ref('a') }} {{ config(materialized='table') }}": "table",
+    "{{ config(not_materialized='table') }}": "view",
+    "select 'materialized' from {{ ref('materialized=') }}": "view",
+}
+
+
+def test_materialization_is_that_of_the_first_config(spark):
+    models = spark.createDataFrame([(1, "retail", str(i), text) for i, text in enumerate(CONFIGS)],
+                                   "user_id bigint, lesson_id string, model_name string, sql_text string")
+    found = {int(row.model_name): row.materialization for row in lineage.model_metadata(models).collect()}
+    assert found == dict(enumerate(CONFIGS.values()))
+
+
+def test_calls_between_braces(spark):
+    text = """{{ ref ( 'a b' ) }} {{ source('s',\n "t.u") }} {{source('only')}} ref('outside') {{ prefer('x') }}
+              {{ ref('c') if flag else ref("d") }} {{ ref('open' """
+    models = spark.createDataFrame([(1, "retail", "m", text)], "user_id bigint, lesson_id string, model_name string, sql_text string")
+    found = sorted((row.from_node, row.edge_type) for row in lineage.lineage_edges(models).collect())
+    assert found == [("model.a b", "ref"), ("model.c", "ref"), ("model.d", "ref"), ("source.s.t.u", "source")]
+
+
+COLUMNS = {
+    "select a.id, count(*) as n, coalesce(f(x, y), 0) as z from t": [("id", "a.id"), ("n", "count(*)"), ("z", "coalesce(f(x, y), 0)")],
+    "SELECT DISTINCT coalesce(x, sum(y)) AS z, * FROM t": [("z", "coalesce(x, sum(y))"), (None, "*")],
+    "select 'a, (b' as s, cast(x as int), (select max(v), 1 from u where w in (1, 2)) as best from t":
+        [("s", "'a, (b'"), (None, "cast(x as int)"), ("best", "(select max(v), 1 from u where w in (1, 2))")],
+    "select /* a, b */ größe, x -- c, d\n as \"two words\" from t": [("größe", "größe"), ("two words", "x")],
+    "select from_date, 1 as one": [("from_date", "from_date"), ("one", "1")],
+    "no list here": [], None: [],
+}
+
+
+@pytest.mark.parametrize("text", COLUMNS)
+def test_model_columns(spark, text):
+    models = spark.createDataFrame([(1, "retail", "m", text)], "user_id bigint, lesson_id string, model_name string, sql_text string")
+    found = lineage.model_columns(models).orderBy("position").collect()
+    assert [(row.column_name, row.expression) for row in found] == COLUMNS[text]
+    assert [row.position for row in found] == list(range(1, len(found) + 1))
+
+
+def test_nodes_and_summary(spark):
+    nodes = lineage.lineage_nodes(models_frame(spark))
+    assert {(r.user_id, r.node_id, r.name) for r in nodes.filter("node_type = 'source'").collect()} == {
+        (1, "source.raw.a", "a"), (2, "source.raw.a", "a")}
+    assert sorted(map(tuple, lineage.lineage_summary(nodes).collect())) == [
+        (1, "retail", 8, 1, 1, 1, 1), (2, "energy", 1, 0, 0, 0, 0), (2, "retail", 1, 1, 1, 0, 0)]
