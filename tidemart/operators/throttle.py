@@ -5,25 +5,30 @@ fixed windows: the first request opens a window, a request more than 60 s after
 window start opens the next one, and otherwise a request is allowed while the counter
 is below its path's limit.  Denied requests do not count.
 
-The decision is a scan in request order per client, so it cannot be written as one
-aggregation.  The batch job cuts the log into request-id slices and replays them one
-after the other, carrying only each client's window start and counter from slice to
-slice; within a slice, clients are spread over tasks by Spark's grouping.  No task ever
-holds more than one slice of one client, so a proxy address that carries a large share
-of all requests is split over as many slices as the log needs.  The streaming job runs
-the same step per micro-batch with the counter kept in Spark's state store.
+When windows start depends on times alone.  A request opens a window only if it is later
+than all before it, so each request can stand for the latest time that its client has
+reached.  These times are cut into periods of some hours.  One pass finds, for every
+window start that a period may receive, the start that it hands on; the few rows of that
+pass are chained per client; a last pass places the requests of each period in their
+windows.  A busy client is thus spread over as many tasks as its log has periods.
+
+Within a window the first 20 requests are allowed.  After them the strict limit denies,
+and the next 80 requests with the default limit are allowed.
+
+The streaming job judges each request in turn, with the counter in Spark's state store.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemart.session import cut_lineage, scratch_dir, ship_package
+from tidemart.session import ship_package
 
 # Paths that share the strict limit (case-sensitive substrings), the strict and the default limit.
 STRICT_PATHS = ["/lesson/", "/api/ai/", "/api/stream-logs/"]
@@ -31,13 +36,14 @@ STRICT_LIMIT = 20
 DEFAULT_LIMIT = 100
 WINDOW_SECONDS = 60
 UNKNOWN_CLIENT = "unknown"
-# Requests per slice of the batch replay; one task holds at most one slice of one client.
-SLICE_ROWS = 20_000_000
+# One task holds at most the requests of one client in one period.
+PERIOD_HOURS = 6
+# Request ids whose latest time is found in one task.
+ID_RANGE = 1_000_000
 
 DECISION_SCHEMA = "request_id bigint, client_key string, rate_limit bigint, allowed boolean"
-STATE_SCHEMA = "client_key string, window_start_us bigint, window_count bigint"
-_STEP_SCHEMA = ("request_id bigint, client_key string, rate_limit bigint, allowed boolean, "
-                "window_start_us bigint, window_count bigint, is_state boolean")
+_SPAN = WINDOW_SECONDS * 1_000_000
+_PERIOD = PERIOD_HOURS * 3_600_000_000
 
 
 def client_key(forwarded_for: Column, remote_addr: Column) -> Column:
@@ -61,114 +67,115 @@ def judged_requests(requests: DataFrame) -> DataFrame:
         rate_limit(F.col("path")).alias("rate_limit"), F.unix_micros(F.col("ts")).alias("ts_us"))
 
 
-def judge_client(request_ids: np.ndarray, ts_us: np.ndarray, limits: np.ndarray,
-                 start: int | None, count: int) -> tuple[np.ndarray, int | None, int]:
+def _with_latest(judged: DataFrame) -> DataFrame:
+    """Adds the latest time that the client has reached at each request, and its period."""
+    part = F.floor(F.col("request_id") / ID_RANGE)
+    parts = judged.groupBy("client_key", part.alias("part")).agg(F.max("ts_us").alias("highest"))
+    earlier = Window.partitionBy("client_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select("client_key", "part", F.max("highest").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("client_key", "part").orderBy("request_id")
+    return (judged.withColumn("part", part).join(carried, ["client_key", "part"])
+            .withColumn("latest", F.greatest("carried", F.max("ts_us").over(so_far)))
+            .withColumn("period", F.floor(F.col("latest") / _PERIOD)).drop("part", "carried", "ts_us"))
+
+
+def next_places(times: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For places in sorted times, the place of the first time more than a window later, or the end."""
+    return np.searchsorted(times, times[at] + _SPAN, side="right")
+
+
+def period_exits(rows: pd.DataFrame) -> pd.DataFrame:
+    """What a period hands on: a start received up to a window before ``below`` leaves it as ``last_start``.
+
+    Only times up to a minute into the period, and the first one after, can follow on a start from before.
+    """
+    times = np.sort(rows["latest"].to_numpy())
+    first = np.arange(min(len(times), 1 + np.searchsorted(times, rows["period"].iloc[0] * _PERIOD + _SPAN)))
+    last, following = first, next_places(times, first)
+    while (following < len(times)).any():
+        last = np.where(following < len(times), following, last)
+        following = next_places(times, last)
+    keep = np.append(last[1:] != last[:-1], True)
+    return pd.DataFrame({"client_key": rows["client_key"].iloc[0], "period": rows["period"].iloc[0],
+                         "below": times[first[keep]], "last_start": times[last[keep]]})
+
+
+def received_starts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Chains a client's periods: the window start that each of them receives, none for the first."""
+    rows = rows.sort_values(["period", "below"])
+    periods, begins = np.unique(rows["period"].to_numpy(), return_index=True)
+    received, start = [], None
+    for below, exits in zip(np.split(rows["below"].to_numpy(), begins[1:]),
+                            np.split(rows["last_start"].to_numpy(), begins[1:]), strict=True):
+        received.append(start)
+        at = 0 if start is None else int(np.searchsorted(below, start + _SPAN, side="right"))
+        start = int(exits[at]) if at < len(exits) else start
+    return pd.DataFrame({"client_key": rows["client_key"].iloc[0], "period": periods,
+                         "received": pd.array(received, dtype="Int64")})
+
+
+def place_in_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """The window start of every request of one client and period."""
+    latest, received = rows["latest"].to_numpy(), rows["received"].iloc[0]
+    times = np.unique(latest)
+    starts = [] if pd.isna(received) else [int(received)]
+    at = int(np.searchsorted(times, starts[0] + _SPAN, side="right")) if starts else 0
+    while at < len(times):
+        starts.append(int(times[at]))
+        at = int(next_places(times, np.array([at]))[0])
+    known = np.array(starts)
+    return rows[["request_id", "client_key", "rate_limit"]].assign(
+        window_start=known[np.searchsorted(known, latest, side="right") - 1])
+
+
+def throttle_requests(requests: DataFrame) -> DataFrame:
+    """Allowed or denied for every request, in request order per client."""
+    ship_package(requests.sparkSession)
+    timed = _with_latest(judged_requests(requests))
+    by_period = ["client_key", "period"]
+    exits = timed.select(*by_period, "latest").distinct().groupBy(*by_period).applyInPandas(
+        period_exits, "client_key string, period bigint, below bigint, last_start bigint")
+    received = exits.groupBy("client_key").applyInPandas(
+        received_starts, "client_key string, period bigint, received bigint")
+    placed = timed.join(received, by_period).groupBy(*by_period).applyInPandas(
+        place_in_windows, "request_id bigint, client_key string, rate_limit bigint, window_start bigint")
+    in_window = Window.partitionBy("client_key", "window_start").orderBy("request_id")
+    late_default = (F.col("place") > STRICT_LIMIT) & (F.col("rate_limit") == DEFAULT_LIMIT)
+    so_far = F.count_if(late_default).over(in_window)
+    return (placed.withColumn("place", F.row_number().over(in_window))
+            .select("request_id", "client_key", "rate_limit",
+                    ((F.col("place") <= STRICT_LIMIT) | (late_default & (so_far <= DEFAULT_LIMIT - STRICT_LIMIT)))
+                    .alias("allowed")))
+
+
+def judge_client(ts_us: np.ndarray, limits: np.ndarray, start: int | None, count: int) -> tuple[np.ndarray, int | None, int]:
     """Decisions for one client's requests in request order, from a window start and counter."""
-    allowed = np.zeros(len(request_ids), dtype=bool)
-    span = WINDOW_SECONDS * 1_000_000
-    for i, (t, limit) in enumerate(zip(ts_us.tolist(), limits.tolist())):
-        if start is None or t - start > span:
-            start, count = t, 1
-            allowed[i] = True
-        elif count < limit:
+    allowed = np.zeros(len(ts_us), dtype=bool)
+    for i, (t, limit) in enumerate(zip(ts_us.tolist(), limits.tolist(), strict=True)):
+        if start is None or t - start > _SPAN:
+            start, count = t, 0
+        if count < limit:
             count += 1
             allowed[i] = True
     return allowed, start, count
 
 
-def _judge_group(key: str, rows: pd.DataFrame, start: int | None, count: int) -> pd.DataFrame:
-    rows = rows.sort_values("request_id", kind="stable")
-    allowed, start, count = judge_client(rows["request_id"].to_numpy(), rows["ts_us"].to_numpy(),
-                                         rows["rate_limit"].to_numpy(), start, count)
-    out = pd.DataFrame({
-        "request_id": rows["request_id"].to_numpy(), "client_key": key,
-        "rate_limit": rows["rate_limit"].to_numpy(), "allowed": allowed,
-        "window_start_us": None, "window_count": None, "is_state": False})
-    state = pd.DataFrame({"request_id": [None], "client_key": [key], "rate_limit": [None], "allowed": [None],
-                          "window_start_us": [start], "window_count": [count], "is_state": [True]})
-    return pd.concat([out, state], ignore_index=True)
-
-
-def _step(rows: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-    """One client and one slice: decisions plus the carried window state (one row)."""
-    if len(rows) == 0:
-        return state.assign(request_id=None, rate_limit=None, allowed=None, is_state=True)[
-            ["request_id", "client_key", "rate_limit", "allowed", "window_start_us", "window_count", "is_state"]]
-    key = rows["client_key"].iloc[0]
-    if len(state):
-        start, count = int(state["window_start_us"].iloc[0]), int(state["window_count"].iloc[0])
-    else:
-        start, count = None, 0
-    return _judge_group(key, rows, start, count)
-
-
-def _first_slice(rows: pd.DataFrame) -> pd.DataFrame:
-    order = np.argsort(rows["request_id"].to_numpy(), kind="stable")
-    ids = rows["request_id"].to_numpy()[order]
-    limits = rows["rate_limit"].to_numpy()[order]
-    allowed, _, _ = judge_client(ids, rows["ts_us"].to_numpy()[order], limits, None, 0)
-    return pd.DataFrame({"request_id": ids, "client_key": rows["client_key"].iloc[0],
-                         "rate_limit": limits, "allowed": allowed})
-
-
-def _slice_bounds(judged: DataFrame, slices: int) -> list[int]:
-    """Request ids that cut the log into slices of about equal size (approximate quantiles)."""
-    if slices <= 1:
-        return []
-    probs = [i / slices for i in range(1, slices)]
-    bounds = judged.select(F.percentile_approx("request_id", probs, 10_000)).first()[0]
-    return sorted(set(int(b) for b in bounds))
-
-
-def throttle_requests(requests: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Allowed or denied for every request, replaying the log slice by slice.
-
-    Slices are written once below the session's checkpoint folder, partitioned by slice
-    number, so each round reads only its own slice; decisions of every round are stored
-    as they are made and the carried state is checkpointed.
-    """
-    spark = requests.sparkSession
-    ship_package(spark)
-    judged = judged_requests(requests)
-    total = judged.count()
-    if total <= slice_rows:
-        # One slice: a single grouped pass, planned lazily like any other aggregation.
-        return judged.groupBy("client_key").applyInPandas(_first_slice, DECISION_SCHEMA)
-    bounds = _slice_bounds(judged, max(1, math.ceil(total / slice_rows)))
-    slice_no = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("request_id"))) \
-        if bounds else F.lit(0)
-    root = scratch_dir(spark, "throttle")
-    judged.withColumn("slice", slice_no).write.partitionBy("slice").parquet(f"{root}/requests")
-    staged = spark.read.parquet(f"{root}/requests")
-    state = spark.createDataFrame([], STATE_SCHEMA)
-    for i in range(len(bounds) + 1):
-        rows = staged.filter(F.col("slice") == i).drop("slice")
-        stepped = rows.groupBy("client_key").cogroup(state.groupBy("client_key")).applyInPandas(_step, _STEP_SCHEMA)
-        stepped = cut_lineage(stepped)
-        stepped.filter(~F.col("is_state")).select(*[c.split()[0] for c in DECISION_SCHEMA.split(", ")]) \
-            .write.mode("append").parquet(f"{root}/decisions")
-        state = stepped.filter(F.col("is_state")).select("client_key", "window_start_us", "window_count")
-    return spark.read.schema(DECISION_SCHEMA).parquet(f"{root}/decisions")
-
-
 def throttle_stream(requests: DataFrame) -> DataFrame:
-    """Streaming decisions: the same step per micro-batch, the window kept in the state store.
+    """Streaming decisions, with each client's window kept in the state store.
 
     Late requests are judged when they arrive; no watermark drops them, and client state
-    has no timeout, since any later request may still fall into a client's window.
+    has no timeout, since any later request may still fall into a client's window.  A
+    client's requests of one micro-batch are sorted in one task: limit the files of a
+    trigger when a long log is read for the first time.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     ship_package(requests.sparkSession)
 
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        start, count = (state.get if state.exists else (None, 0))
-        start = None if start is None else int(start)
-        out = _judge_group(key[0], rows, start, int(count))
-        carried = out[out["is_state"]].iloc[0]
-        state.update((int(carried["window_start_us"]), int(carried["window_count"])))
-        yield out[~out["is_state"]][["request_id", "client_key", "rate_limit", "allowed"]]
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id")
+        start, count = state.get if state.exists else (None, 0)
+        allowed, start, count = judge_client(rows["ts_us"].to_numpy(), rows["rate_limit"].to_numpy(), start, count)
+        state.update((start, count))
+        yield rows[["request_id", "client_key", "rate_limit"]].assign(allowed=allowed)
 
     return judged_requests(requests).groupBy("client_key").applyInPandasWithState(
         step, DECISION_SCHEMA, "window_start_us bigint, window_count bigint", "append",
