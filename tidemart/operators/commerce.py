@@ -83,8 +83,3 @@ def customer_orders(customers: DataFrame, orders: DataFrame, as_of: date | None
         threshold_tier(total_orders, [(3, "Frequent"), (2, "Regular")], "New").alias("customer_segment"),
         run_instant(run_ts).alias("calculated_at"),
     )
-
-
-def customer_orders_display_order(df: DataFrame) -> DataFrame:
-    """The mart's display order: highest revenue first."""
-    return df.orderBy(F.desc_nulls_last("total_revenue"), "customer_id")

@@ -1,8 +1,8 @@
 """Energy domain: smart-meter readings, households and tariffs.
 
 Readings are by far the largest input and one master account holds a large share of
-them.  The per-reading mart is a row-level join (households by a size-checked broadcast,
-else a shuffle join whose skewed partitions adaptive execution splits); the per-household
+them.  The per-reading mart is a row-level join (Spark broadcasts households if they are small, else
+adaptive execution splits the skewed partitions of a shuffle join); the per-household
 mart aggregates readings per household first, so the hot account stays inside map-side
 partial aggregation.
 """
@@ -18,7 +18,6 @@ from tidemart.functions.columns import (
     as_count_decimal, below_tier, flag, percent, range_bucket, ratio, round_half_up, run_instant,
     tariff_cost, threshold_tier,
 )
-from tidemart.functions.joins import sized_broadcast
 
 TIMES_OF_DAY = [(0, 5, "Night"), (6, 11, "Morning"), (12, 17, "Afternoon")]
 TIME_OF_DAY_COLUMNS = [("Morning", "morning"), ("Afternoon", "afternoon"), ("Evening", "evening"), ("Night", "night")]
@@ -69,14 +68,12 @@ def stg_rate_plans(raw: DataFrame, run_ts: datetime | None = None, exact: bool =
 def priced_readings(readings: DataFrame, households: DataFrame, plans: DataFrame) -> DataFrame:
     """Readings of known households with a known plan, with the plan's two rates attached.
 
-    Plans are a handful of rows and households one row per home, so both are broadcast
-    behind a size check; the readings, by far the largest input, are never shuffled for
-    this join.
+    Plans are joined to households first, so the readings, by far the largest input, take part in one join.
     """
     hh = households.select("household_id", "address", "rate_plan", "sq_footage", "occupants", "household_type")
-    tariffs = sized_broadcast(plans.select("rate_plan", "off_peak_rate", "peak_rate"))
+    tariffs = plans.select("rate_plan", "off_peak_rate", "peak_rate")
     hh_priced = hh.join(tariffs, "rate_plan", "inner")
-    return readings.join(sized_broadcast(hh_priced), "household_id", "inner")
+    return readings.join(hh_priced, "household_id", "inner")
 
 
 def household_daily_cost(readings: DataFrame, households: DataFrame, plans: DataFrame) -> DataFrame:
@@ -142,7 +139,7 @@ def dim_household_usage(households: DataFrame, readings: DataFrame, plans: DataF
         *[F.sum(F.when(F.col("time_of_day") == label, kwh)).alias(f"kwh_{name}") for label, name in TIME_OF_DAY_COLUMNS],
         *[F.count(F.when(F.col("time_of_day") == label, kwh)).alias(f"n_{name}") for label, name in TIME_OF_DAY_COLUMNS],
     )
-    tariffs = sized_broadcast(plans.select("rate_plan", "off_peak_rate", "peak_rate"))
+    tariffs = plans.select("rate_plan", "off_peak_rate", "peak_rate")
     keys = ["household_id", "address", "city", "rate_plan", "sq_footage", "occupants", "household_type",
             "home_size_category", "off_peak_rate", "peak_rate"]
     hh = households.join(tariffs, "rate_plan", "left").groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
@@ -179,3 +176,25 @@ def dim_household_usage(households: DataFrame, readings: DataFrame, plans: DataF
         .otherwise(F.lit("Optimized")).alias("savings_opportunity"),
         run_instant(run_ts).alias("calculated_at"),
     )
+
+
+def household_best_plan(households: DataFrame, readings: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every metered household's cost under its own plan and under the cheapest one, exact to the last digit.
+
+    Takes the staged frames with exact numbers.  On a tie the own plan wins, else the first name.
+    """
+    used = readings.filter("household_id IS NOT NULL").groupBy("household_id").agg(
+        F.sum("kwh_consumed").alias("total"),
+        F.coalesce(F.sum(F.when(F.col("is_peak_hour"), F.col("kwh_consumed"))), F.lit(0)).alias("peak"))
+    # The tariffs are a handful of rows; as one array they go to every household without a product of rows.
+    tariffs = plans.agg(F.collect_list(F.struct("rate_plan", "off_peak_rate", "peak_rate")).alias("tariffs"))
+    priced = (households.select("household_id", "rate_plan").distinct().join(used, "household_id")
+              .withColumn("everyone", F.lit(1)).join(tariffs.withColumn("everyone", F.lit(1)), "everyone")
+              .withColumn("costs", F.transform("tariffs", lambda x: F.struct(
+                  (F.col("peak") * x["peak_rate"] + (F.col("total") - F.col("peak")) * x["off_peak_rate"]).alias("cost"),
+                  (~x["rate_plan"].eqNullSafe(F.col("rate_plan"))).alias("is_other"), x["rate_plan"].alias("plan")))))
+    own, best = F.get(F.filter("costs", lambda x: ~x["is_other"]), 0)["cost"], F.array_min("costs")
+    return priced.select(
+        "household_id", "rate_plan", F.col("total").cast("double").alias("total_kwh"), own.cast("double").alias("current_cost"),
+        best["plan"].alias("best_plan"), best["cost"].cast("double").alias("best_cost"),
+        (own - best["cost"]).cast("double").alias("saving"))

@@ -1,24 +1,23 @@
 """Learned models on the payment and meter data, trained and applied with Spark MLlib.
 
 Features are built with DataFrame aggregations and joins; training and scoring run as
-distributed MLlib jobs.  Every model is fitted only on rows before a cut-off date, so
-the later rows serve as held-out data.
+distributed MLlib jobs.  The fraud model is fitted on payments before a cut-off date, so
+the later ones serve as held-out data; the others learn from all rows.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 FRAUD_TRAIN_BEFORE = date(2024, 7, 1)
 SEED = 7
 
@@ -67,7 +66,7 @@ def fraud_features(payments: DataFrame, per_merchant: DataFrame, per_country: Da
 
 def fraud_pipeline() -> Pipeline:
     categories = ["f_status", "f_method", "f_currency", "f_country"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categories]
+    indexer = StringIndexer(inputCols=categories, outputCols=[f"{c}_ix" for c in categories], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categories], outputCols=[f"{c}_oh" for c in categories],
                             handleInvalid="keep")
     numeric = ["f_log_amount", "f_log_amount_sq", "f_amount_vs_merchant", "f_country_share", "f_merchant_fail_rate",
@@ -75,7 +74,7 @@ def fraud_pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categories], outputCol="features",
                                 handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fraud_flag_scoring(payments: DataFrame, raw_flags: DataFrame,
@@ -106,74 +105,67 @@ def daily_usage(readings: DataFrame) -> DataFrame:
 
 
 def forecast_features(daily: DataFrame) -> DataFrame:
-    """Yesterday's, last week's and the last seven days' use and temperature, per household day.
+    """What was known of a household before each of its days: recent use by the calendar, and its last record.
 
-    Windows are partitioned by household: the daily table has one row per household
-    and day, so even the largest account is a few hundred rows here.
+    Days without a record are common.  A mean over calendar days in which nothing was recorded falls back to
+    the mean of all earlier days.  Windows are partitioned by household: the daily table has one row per
+    household and day, so even the largest account is a few hundred rows here.
     """
-    w = Window.partitionBy("household_id").orderBy("reading_date")
-    last7 = w.rowsBetween(-7, -1)
-    return daily.select(
-        "household_id", "reading_date", "kwh", "temp",
-        F.lag("kwh", 1).over(w).alias("lag1"),
-        F.lag("kwh", 7).over(w).alias("lag7"),
-        F.avg("kwh").over(last7).alias("mean7"),
-        F.lag("temp", 1).over(w).alias("temp_lag1"),
-        F.dayofweek("reading_date").cast("double").alias("dow"),
-        F.datediff("reading_date", F.lag("reading_date", 1).over(w)).cast("double").alias("gap"),
-    )
+    day = F.datediff("reading_date", F.lit(date(1970, 1, 1)))
+    by_day = Window.partitionBy("household_id").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
 
+    def recent(days: int) -> Column:
+        return F.coalesce(F.avg("kwh").over(by_day.rangeBetween(-days, -1)), F.avg("kwh").over(earlier))
 
-FORECAST_INPUTS = ["lag1", "mean7", "lag7", "temp_lag1", "dow", "gap"]
+    return daily.withColumn("day", day).select(
+        "household_id", "reading_date", "kwh",
+        recent(1).alias("yesterday"), recent(7).alias("week"), recent(28).alias("month"),
+        F.avg("kwh").over(earlier).alias("always"), F.last("kwh").over(earlier).alias("last"),
+        F.avg("n").over(earlier).alias("records"), F.avg("kwh").over(by_day.rowsBetween(-7, -1)).alias("naive"),
+        F.last("temp", ignorenulls=True).over(earlier).alias("temperature"),
+        F.dayofweek("reading_date").cast("double").alias("weekday"),
+        (F.col("day") - F.lag("day").over(by_day)).cast("double").alias("days_since"))
 
 
-def _forecast_rows(readings: DataFrame) -> DataFrame:
-    """Household days with at least one earlier day, with their history features."""
-    feats = forecast_features(daily_usage(readings)).fillna(0.0, subset=["lag7", "temp_lag1", "gap"])
-    return feats.filter(F.col("lag1").isNotNull() & F.col("mean7").isNotNull())
+FORECAST_INPUTS = ["yesterday", "week", "month", "always", "last", "records", "temperature", "weekday", "days_since"]
 
 
-def _fit_forecaster(rows: DataFrame, train_before: date):
+def _fit_forecaster(features: DataFrame) -> PipelineModel:
+    """Trees that learn how a day differs from the household's mean so far."""
     assembler = VectorAssembler(inputCols=FORECAST_INPUTS, outputCol="features", handleInvalid="keep")
-    trees = GBTRegressor(featuresCol="features", labelCol="kwh", maxIter=30, maxDepth=4, seed=SEED)
-    return Pipeline(stages=[assembler, trees]).fit(rows.filter(F.col("reading_date") < F.lit(train_before)))
+    trees = GBTRegressor(featuresCol="features", labelCol="difference", maxIter=20, maxDepth=3, stepSize=0.1,
+                         minInstancesPerNode=20, seed=SEED)
+    examples = features.filter("kwh IS NOT NULL AND always IS NOT NULL").withColumn("difference", F.expr("kwh - always"))
+    return Pipeline(stages=[assembler, trees]).fit(examples.fillna(0.0, ["temperature"]))
+
+
+def _forecast(model: PipelineModel, features: DataFrame) -> DataFrame:
+    known = features.filter("always IS NOT NULL").fillna(0.0, ["temperature"])
+    return model.transform(known).withColumn("forecast", F.greatest(F.expr("always + prediction"), F.lit(0.0)))
 
 
-def consumption_forecast(readings: DataFrame, train_before: date = date(2024, 10, 1)) -> DataFrame:
-    """Next-day kWh per household from its history and temperature (gradient-boosted trees).
+def consumption_forecast(readings: DataFrame) -> DataFrame:
+    """kWh on the day after each household's last reading, by gradient-boosted trees fitted on all days.
 
-    Returns, per household, the forecast for the day after its last reading, next to a
-    naive forecast (the mean of the last seven days) for comparison; ``holdout`` rows
-    give the model and naive errors on days from the cut-off on.
+    ``naive_kwh`` is the mean of the last seven recorded days, for comparison.
     """
-    model = _fit_forecaster(_forecast_rows(readings), train_before)
-    # The row to forecast: the day after each household's last day, built from its last days.
-    w = Window.partitionBy("household_id").orderBy("reading_date")
-    last7 = w.rowsBetween(-6, 0)
     daily = daily_usage(readings)
-    nxt = (daily.select("household_id", "reading_date", "kwh", "temp",
-                        F.avg("kwh").over(last7).alias("mean7"),
-                        F.lag("kwh", 6).over(w).alias("lag7"),
-                        F.row_number().over(w.orderBy(F.desc("reading_date"))).alias("_rn"))
-           .filter("_rn = 1")
-           .select("household_id", F.date_add("reading_date", 1).alias("forecast_date"),
-                   F.col("kwh").alias("lag1"), "mean7", F.coalesce("lag7", F.lit(0.0)).alias("lag7"),
-                   F.coalesce("temp", F.lit(0.0)).alias("temp_lag1"),
-                   F.dayofweek(F.date_add("reading_date", 1)).cast("double").alias("dow"),
-                   F.lit(1.0).alias("gap")))
-    return model.transform(nxt).select(
-        "household_id", "forecast_date", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_kwh"),
-        F.col("mean7").alias("naive_kwh"))
-
-
-def forecast_holdout_errors(readings: DataFrame, train_before: date = date(2024, 10, 1)) -> DataFrame:
-    """Mean absolute error of the model and of the seven-day mean on days from the cut-off on."""
-    usable = _forecast_rows(readings)
-    later = usable.filter(F.col("reading_date") >= F.lit(train_before))
-    held = _fit_forecaster(usable, train_before).transform(later)
-    return held.agg(F.avg(F.abs(F.col("prediction") - F.col("kwh"))).alias("model_mae"),
-                    F.avg(F.abs(F.col("mean7") - F.col("kwh"))).alias("naive_mae"),
-                    F.count(F.lit(1)).alias("days"))
+    upcoming = daily.groupBy("household_id").agg(F.date_add(F.max("reading_date"), 1).alias("reading_date"))
+    features = forecast_features(daily.unionByName(upcoming, allowMissingColumns=True))
+    # A recorded day always has kWh, since staged readings do.
+    return _forecast(_fit_forecaster(features), features.filter("kwh IS NULL")).select(
+        "household_id", F.col("reading_date").alias("forecast_date"), F.col("forecast").alias("forecast_kwh"),
+        F.col("naive").alias("naive_kwh"))
+
+
+def forecast_holdout_errors(readings: DataFrame, train_before: date) -> DataFrame:
+    """Mean absolute error of the model and of the seven-day mean on days from a date on, fitted on those before."""
+    features = forecast_features(daily_usage(readings))
+    is_later = F.col("reading_date") >= F.lit(train_before)
+    held = _forecast(_fit_forecaster(features.filter(~is_later)), features.filter(is_later))
+    return held.agg(F.avg(F.abs(F.col("forecast") - F.col("kwh"))).alias("model_mae"),
+                    F.avg(F.abs(F.col("naive") - F.col("kwh"))).alias("naive_mae"), F.count("*").alias("days"))
 
 
 # ---- usage clusters ---------------------------------------------------------------------
@@ -195,12 +187,12 @@ def usage_profile(readings: DataFrame, households: DataFrame) -> DataFrame:
         *[(F.col(f"kwh_{t.lower()}").cast("double") / total).alias(f"share_{t.lower()}") for t in TIMES],
         (F.col("peak").cast("double") / total).alias("peak_share"),
         (total / F.col("n")).alias("kwh_per_reading"),
-        F.coalesce(total / F.col("n") / F.col("sq_footage") * 1000, F.lit(0.0)).alias("kwh_per_ksqft"),
+        F.coalesce(F.try_divide(total / F.col("n") * 1000, F.col("sq_footage")), F.lit(0.0)).alias("kwh_per_ksqft"),
     )
 
 
 def household_usage_clusters(readings: DataFrame, households: DataFrame, k: int = 4) -> DataFrame:
-    """K-means groups of households by the shape and intensity of their use."""
+    """K-means groups of households by the shape and intensity of their use; no group without any use."""
     profile = usage_profile(readings, households)
     inputs = [f"share_{t.lower()}" for t in TIMES] + ["peak_share", "kwh_per_reading", "kwh_per_ksqft"]
     pipeline = Pipeline(stages=[
@@ -208,7 +200,9 @@ def household_usage_clusters(readings: DataFrame, households: DataFrame, k: int
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED)])
     model = pipeline.fit(profile)
-    return model.transform(profile).select("household_id", F.col("cluster").cast("bigint"), *inputs)
+    grouped = model.transform(profile).select("household_id", F.col("cluster").cast("bigint"), *inputs)
+    everyone = households.select("household_id").union(readings.select("household_id")).filter("household_id IS NOT NULL")
+    return everyone.distinct().join(grouped, "household_id", "left")
 
 
 # ---- reading anomalies ------------------------------------------------------------------
@@ -217,32 +211,35 @@ Z_LIMIT = 3.0
 RULE_KWH = 4
 
 
-def hourly_norms(readings: DataFrame, train_before: date | None = None) -> DataFrame:
-    """Mean and standard deviation of kWh per household and hour of day (optionally before a date)."""
-    rows = readings.filter(F.col("household_id").isNotNull() & F.col("kwh_consumed").isNotNull())
-    if train_before is not None:
-        rows = rows.filter(F.col("reading_date") < F.lit(train_before))
-    kwh = F.col("kwh_consumed").cast("double")
-    return rows.groupBy("household_id", "reading_hour").agg(
-        F.count(F.lit(1)).alias("norm_readings"), F.avg(kwh).alias("expected_kwh"),
-        F.stddev_samp(kwh).alias("kwh_std"))
+# The weight of all households' norm for an hour, in readings of the household's own.
+PRIOR_READINGS = 5
 
 
-def reading_anomaly_model(readings: DataFrame, train_before: date | None = None, z_limit: float = Z_LIMIT) -> DataFrame:
-    """Every reading with its household's normal use for that hour and both anomaly flags.
+def reading_anomaly_model(readings: DataFrame, z_limit: float = Z_LIMIT) -> DataFrame:
+    """Every reading with the use to expect of its household at that hour, and both anomaly flags.
 
-    The model flag needs at least three readings in the norm and a z-score beyond the
-    limit; the rule flag is the fixed kWh threshold.  Norms are one row per household
-    and hour, joined back to the readings on both keys.  Their size grows with the
-    number of households, so the join strategy is left to adaptive execution, which
-    broadcasts them only when the aggregated rows turn out small at run time.
+    A reading is judged by the household's other readings at the hour, never by itself.  They
+    are joined by what all households use then, which decides where a household has few
+    readings or a reading has no household.  The rule flag is the fixed kWh threshold.
     """
-    norms = hourly_norms(readings, train_before)
     kwh = F.col("kwh_consumed").cast("double")
-    z = F.when(F.col("kwh_std") > 0, (kwh - F.col("expected_kwh")) / F.col("kwh_std"))
-    return (readings.filter(F.col("household_id").isNotNull())
-            .join(norms, ["household_id", "reading_hour"], "left")
-            .select("reading_id", "household_id", "reading_timestamp", kwh.alias("kwh_consumed"),
-                    "expected_kwh", z.alias("z_score"),
-                    F.coalesce((F.col("norm_readings") >= 3) & (F.abs(z) > z_limit), F.lit(False)).alias("is_model_anomaly"),
+    sums = [F.count(kwh).alias("n"), F.sum(kwh).alias("total"), F.sum(kwh * kwh).alias("squares")]
+    own = readings.groupBy("household_id", "reading_hour").agg(*sums)
+    hours = own.groupBy("reading_hour").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "total", "squares")))
+    known = F.when(F.col("household_id").isNotNull(), 1).otherwise(0)
+
+    def others(name: str, own_part: Column) -> Column:
+        """A sum over the household's other readings, and over the prior's share of all readings."""
+        return (F.coalesce(F.col(name) - own_part, F.lit(0.0)) * known
+                + PRIOR_READINGS * F.col(f"all_{name}") / F.col("all_n"))
+
+    count = others("n", F.lit(1))
+    mean = others("total", kwh) / count
+    spread = F.sqrt(F.greatest(others("squares", kwh * kwh) / count - mean * mean, F.lit(0.0)))
+    z = F.when(F.col("spread") > 0, (kwh - F.col("expected_kwh")) / F.col("spread"))
+    return (readings.join(own.filter("household_id IS NOT NULL"), ["household_id", "reading_hour"], "left")
+            .join(hours, "reading_hour")
+            .withColumn("expected_kwh", mean).withColumn("spread", spread)
+            .select("reading_id", "household_id", "reading_timestamp", kwh.alias("kwh_consumed"), "expected_kwh",
+                    z.alias("z_score"), F.coalesce(F.abs(z) > z_limit, F.lit(False)).alias("is_model_anomaly"),
                     F.coalesce(kwh > RULE_KWH, F.lit(False)).alias("is_rule_anomaly")))

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import (
     as_count_decimal, as_of_date, category_map, count_percent, days_between, equals_exactly,
     flag, ratio, round_half_up, run_instant, threshold_tier,
 )
-from tidemart.functions.joins import sized_broadcast
 
 METHODS = ["credit_card", "debit_card", "paypal", "bank_transfer"]
 
@@ -98,7 +97,7 @@ def fact_daily_revenue(transactions: DataFrame, merchants: DataFrame,
 def daily_revenue_rows(daily: DataFrame, merchants: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     """The mart rows from the daily totals: merchant attributes joined, figures derived."""
     keys = ["merchant_id", "merchant_name", "industry", "tier", "value_segment"]
-    dims = sized_broadcast(_merchant_copies(merchants, keys))
+    dims = _merchant_copies(merchants, keys)
     joined = daily.join(dims, "merchant_id", "left")
     w = F.coalesce(F.col("copies"), F.lit(1))
 
@@ -139,7 +138,7 @@ def dim_merchant_segments(transactions: DataFrame, merchants: DataFrame,
         F.count_distinct("customer_id").alias("unique_customer_count"),
     )
     keys = ["merchant_id", "merchant_name", "industry", "tier", "tenure_days", "value_segment"]
-    dims = sized_broadcast(_merchant_copies(merchants.filter(F.col("is_active")), keys))
+    dims = _merchant_copies(merchants.filter(F.col("is_active")), keys)
     joined = lifetime.join(dims, "merchant_id", "inner")
     w = F.col("copies")
     n_total = F.col("n_total") * w
@@ -171,21 +170,19 @@ def fact_fraud_analysis(transactions: DataFrame, raw_flags: DataFrame,
                         run_ts: datetime | None = None) -> DataFrame:
     """Risk scoring of payments that failed or carry a fraud flag; one row per payment and flag.
 
-    Payments without an id cannot match a flag; they skip the join, so NULL keys never
-    pile up in one shuffle partition.
+    Failed payments keep their place without a flag, all others need one.  Joined apart, most payments can be
+    filtered by the flags' ids before they are shuffled.  Failed payments without an id skip the join.
     """
     flags = raw_flags.filter(F.col("transaction_id").isNotNull()).select(
         "transaction_id", "flag_id", "flag_type", "severity", "reviewed", "notes")
-    pay_cols = ["transaction_id", "transaction_date", "merchant_id", "customer_id", "gross_amount",
-                "payment_method", "status", "country_code", "is_failed"]
-    payments = transactions.select(*pay_cols)
-    keyed = payments.filter(F.col("transaction_id").isNotNull())
-    joined = keyed.join(sized_broadcast(flags), "transaction_id", "left")
-    unkeyed = payments.filter(F.col("transaction_id").isNull() & F.col("is_failed"))
-    for c, t in [("flag_id", "string"), ("flag_type", "string"), ("severity", "string"),
-                 ("reviewed", "boolean"), ("notes", "string")]:
-        unkeyed = unkeyed.withColumn(c, F.lit(None).cast(t))
-    rows = joined.unionByName(unkeyed).filter(F.col("is_failed") | F.col("flag_id").isNotNull())
+    payments = transactions.select("transaction_id", "transaction_date", "merchant_id", "customer_id", "gross_amount",
+                                   "payment_method", "status", "country_code", "is_failed")
+    has_id = F.col("transaction_id").isNotNull()
+    failed = payments.filter("is_failed")
+    rows = (failed.filter(has_id).join(flags, "transaction_id", "left")
+            .unionByName(payments.filter(has_id & ~F.col("is_failed"))
+                         .join(flags.filter(F.col("flag_id").isNotNull()), "transaction_id"))
+            .unionByName(failed.filter(~has_id), allowMissingColumns=True))
     has_flag = F.col("flag_id").isNotNull()
     return rows.select(
         "transaction_id", "transaction_date", "merchant_id", "customer_id",
@@ -200,7 +197,22 @@ def fact_fraud_analysis(transactions: DataFrame, raw_flags: DataFrame,
     )
 
 
-def fraud_display_order(df: DataFrame) -> DataFrame:
-    """Display order: high severity first, unknown severities last, then newest first."""
-    rank = category_map("severity", [("high", 1), ("medium", 2), ("low", 3)], 4)
-    return df.orderBy(rank, F.desc_nulls_last("transaction_date"))
+def fraud_review_queue(analysis: DataFrame, length: int = 100) -> DataFrame:
+    """The rows that need review with a rank of at most ``length``: highest risk first, then newest.
+
+    Rows alike in both share a rank and stay together.  Ranks come from the number of rows
+    per risk and day, so only these few counts meet in one task, not the rows.
+    """
+    open_rows = analysis.filter("needs_review")
+    order = [F.desc_nulls_last("risk_score"), F.desc_nulls_last("transaction_date")]
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (open_rows.groupBy("risk_score", "transaction_date").agg(F.count("*").alias("n"))
+             .select(F.col("risk_score").alias("_risk"), F.col("transaction_date").alias("_date"),
+                     (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).alias("review_rank"))
+             .filter(F.col("review_rank") <= length))
+    return (open_rows.join(ranks, F.col("risk_score").eqNullSafe(F.col("_risk"))
+                           & F.col("transaction_date").eqNullSafe(F.col("_date")))
+            .select("review_rank", "transaction_id", "transaction_date", "merchant_id", "customer_id", "gross_amount",
+                    "payment_method", "status", "country_code", "flag_type", "severity", "risk_score", "risk_category",
+                    "notes")
+            .orderBy("review_rank"))

@@ -65,13 +65,11 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str,
-                        child_table: str = "child", parent_key_is_small: bool = False) -> DataFrame:
+                        child_table: str = "child") -> DataFrame:
     """Non-NULL child keys without a parent row, with the number of child rows holding each."""
     values = (child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_key"))
               .agg(F.count(F.lit(1)).alias("orphan_rows")))
     keys = parent.filter(F.col(key).isNotNull()).select(F.col(key).alias("_key")).distinct()
-    if parent_key_is_small:
-        keys = F.broadcast(keys)
     orphans = values.join(keys, "_key", "left_anti")
     return orphans.select(
         F.lit(child_table).alias("child_table"), F.lit(column).alias("child_column"),
@@ -105,25 +103,25 @@ def quality_report(tables: Mapping[str, DataFrame],
     """One row per declared check: table, column, check name, failures and whether it passed.
 
     A unique check fails on every row whose non-NULL value occurs more than once; a
-    not-null check fails on every NULL row.  The not-null checks of one table share a
-    single aggregation; each unique check is one grouped count.
+    not-null check fails on every NULL row.  Each unique column is grouped once, NULLs
+    included, which answers its not-null check too; the first one of a table also counts
+    the NULLs of columns that need not be unique.
     """
+    open_checks = list(not_null_checks)
     parts: list[DataFrame] = []
     for table, column in unique_checks:
-        counts = (tables[table].filter(F.col(column).isNotNull()).groupBy(column)
-                  .agg(F.count(F.lit(1)).alias("n")))
-        parts.append(counts.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("failures"))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             F.lit("unique").alias("check_name"), F.col("failures").cast("bigint")))
-    by_table: dict[str, list[str]] = {}
-    for table, column in not_null_checks:
-        by_table.setdefault(table, []).append(column)
-    for table, columns in by_table.items():
-        agg = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-        stacked = agg.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("failures")) for c in columns
-        ])).alias("r"))
-        parts.append(stacked.select(F.lit(table).alias("table_name"), "r.column_name",
-                                    F.lit("not_null").alias("check_name"), "r.failures"))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.withColumn("passed", F.col("failures") == 0)
+        others = [c for t, c in open_checks if t == table and (t, c) not in unique_checks]
+        nulls = [c for t, c in open_checks if t == table and (c == column or c in others)]
+        open_checks = [check for check in open_checks if check[0] != table or check[1] not in nulls]
+        counts = tables[table].groupBy(F.col(column).alias("value")).agg(
+            F.count("*").alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in nulls])
+        repeated = F.sum(F.when(F.col("value").isNotNull() & (F.col("n") > 1), F.col("n")))
+        summed = counts.agg(repeated.alias("repeated"), *[F.sum(f"null_{c}").alias(f"null_{c}") for c in nulls])
+        checks = [(column, "unique", "repeated"), *((c, "not_null", f"null_{c}") for c in nulls)]
+        parts.append(summed.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(check).alias("check_name"),
+                     F.coalesce(F.col(figure), F.lit(0)).cast("bigint").alias("failures"))
+            for c, check, figure in checks]))))
+    if open_checks:
+        raise ValueError(f"tables without a unique column: {open_checks}")
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)

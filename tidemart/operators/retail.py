@@ -1,7 +1,6 @@
 """Retail domain: cafe sales, the product catalogue and stores.
 
-The catalogue is small and does not grow with sales volume; it is joined by broadcast
-(behind a size check).  Sales are aggregated before the store dimension is joined, and
+The catalogue is small and does not grow with sales volume, so Spark broadcasts it.  Sales are aggregated before the store dimension is joined, and
 repeated dimension ids are turned into copy weights instead of a row fan-out.
 """
 
@@ -16,7 +15,6 @@ from tidemart.functions.columns import (
     as_count_decimal, as_of_date, month_boundaries, percent, range_bucket, ratio, round_half_up,
     run_instant, threshold_tier,
 )
-from tidemart.functions.joins import sized_broadcast
 
 TIME_PERIODS = [(6, 10, "Morning"), (11, 14, "Lunch"), (15, 17, "Afternoon")]
 PERIOD_COLUMNS = [("Morning", "morning"), ("Lunch", "lunch"), ("Afternoon", "afternoon"), ("Evening", "evening")]
@@ -84,7 +82,7 @@ def fact_daily_sales(sales: DataFrame, stores: DataFrame, products: DataFrame,
         F.count(F.lit(1)).alias("p_copies"),
         F.sum("profit_per_unit").alias("p_profit"),
     )
-    weighted = sales.join(sized_broadcast(catalogue), "product_id", "inner")
+    weighted = sales.join(catalogue, "product_id", "inner")
     w = F.col("p_copies")
     hourly = weighted.groupBy("sale_date", "store_id", "sale_hour").agg(
         F.sum(w).alias("n"),
@@ -104,7 +102,7 @@ def fact_daily_sales(sales: DataFrame, stores: DataFrame, products: DataFrame,
         F.max_by("sale_hour", F.struct(F.col("n"), -F.col("sale_hour"))).alias("peak_hour"),
     )
     store_keys = stores.groupBy("store_id", "store_name", "city").agg(F.count(F.lit(1)).alias("s_copies"))
-    joined = daily.join(sized_broadcast(store_keys), "store_id", "inner")
+    joined = daily.join(store_keys, "store_id", "inner")
     s = F.col("s_copies")
     return joined.select(
         "sale_date", "store_id", "store_name", "city",

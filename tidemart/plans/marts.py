@@ -133,3 +133,12 @@ def dim_household_usage(spark: SparkSession, data_dir: str, run_ts: datetime = R
 def household_daily_cost(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     readings, households, plans = _staged_energy(spark, data_dir, run_ts)
     return energy.household_daily_cost(readings, households, plans)
+
+
+def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.fraud_review_queue(fact_fraud_analysis(spark, data_dir))
+
+
+def household_best_plan(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    readings, households, plans = _staged_energy(spark, data_dir, run_ts)
+    return energy.household_best_plan(households, readings, plans)

@@ -9,6 +9,7 @@ and only then replaces the table, so a failed write leaves the old table readabl
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import date, datetime, timezone
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemart.plans import marts
 from tidemart.session import scratch_dir
 from tidemart.sources.schemas import ALL_SCHEMAS
-from tidemart.sources.tables import ensure_namespace, table_path
+from tidemart.sources.tables import current_namespace, ensure_namespace, table_path
 
 _VIEWS = Path(__file__).parent / "views"
 
@@ -56,29 +57,31 @@ def staging_view_sql(name: str, as_of: date = marts.REPORT_DATE, run_ts: datetim
 def register_raw_table(spark: SparkSession, db: str, data_dir: str, name: str) -> str:
     """An external table over a raw table's files, with its declared column types."""
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ALL_SCHEMAS[name].fields)
-    full = f"`{db}`.`{name}`"
+    return _replace_table(spark, db, name, f"({ddl}) USING parquet LOCATION '{table_path(data_dir, name)}'")
+
+
+def _replace_table(spark: SparkSession, db: str, name: str, definition: str) -> str:
+    """Creates a table under another name first, so that an older one stays if that fails."""
+    full, new = f"`{db}`.`{name}`", f"`{db}`.`{name}_{uuid.uuid4().hex}`"
+    spark.sql(f"CREATE TABLE {new} {definition}")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet LOCATION '{table_path(data_dir, name)}'")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {full}")
     return full
 
 
 def publish_staging_view(spark: SparkSession, db: str, name: str, as_of: date = marts.REPORT_DATE,
                          run_ts: datetime = marts.RUN_TS) -> str:
     """A persistent view of a staging model over the raw tables of the namespace."""
-    spark.catalog.setCurrentDatabase(db)
-    spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {staging_view_sql(name, as_of, run_ts)}")
+    with current_namespace(spark, db):
+        spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{name}` AS {staging_view_sql(name, as_of, run_ts)}")
     return f"`{db}`.`{name}`"
 
 
 def store_table(df: DataFrame, db: str, name: str, storage_root: str) -> str:
     """Writes rows to a new folder, then points the table of that name at it."""
-    full = f"`{db}`.`{name}`"
     location = f"{storage_root.rstrip('/')}/{db}/{name}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
-    return full
+    return _replace_table(df.sparkSession, db, name, f"USING parquet LOCATION '{location}'")
 
 
 def default_storage(spark: SparkSession) -> str:
@@ -126,16 +129,22 @@ def refresh_report(spark: SparkSession, written: list[tuple[str, str, int]]) ->
 
 
 def refresh_all_domains(spark: SparkSession, data_dir: str, db: str = "tidemart_all", storage_root: str | None = None,
-                        as_of: date = marts.REPORT_DATE, run_ts: datetime = marts.RUN_TS) -> DataFrame:
-    """Refreshes every domain into one namespace; a failing domain does not stop the others."""
+                        as_of: date = marts.REPORT_DATE, run_ts: datetime = marts.RUN_TS,
+                        errors: dict[str, Exception] | None = None) -> DataFrame:
+    """Refreshes every domain into one namespace; a failing domain does not stop the others.
+
+    Its error is logged, and put into ``errors`` by domain if that is given.
+    """
     storage_root = storage_root or default_storage(spark)
     rows = []
     for domain in DOMAINS:
         written: list[tuple[str, str, int]] = []
         try:
             refresh_domain(spark, data_dir, domain, db, storage_root, as_of, run_ts, written)
-        except Exception:  # the domain stops; what it wrote is still reported
-            pass
+        except Exception as error:  # the domain stops; what it wrote is still reported
+            logging.getLogger(__name__).exception("refresh of %s failed", domain)
+            if errors is not None:
+                errors[domain] = error
         complete = len(written) >= MIN_RELATIONS[domain]
         rows += [(domain, rel, kind, n, complete) for rel, kind, n in written]
     return spark.createDataFrame(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.sources.schemas import ALL_SCHEMAS
+from tidemart.sources.schemas import ALL_SCHEMAS, MULTILINE_TABLES
 
 # Text forms of dates and times in the CSV files.
 DATE_FORMAT = "yyyy-MM-dd"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {
-    "header": "true", "mode": "FAILFAST", "multiLine": "true", "quote": '"', "escape": '"',
+    "header": "true", "mode": "FAILFAST", "quote": '"', "escape": '"',
     "nullValue": "", "dateFormat": DATE_FORMAT, "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT, "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -39,16 +39,20 @@ def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return dict(sorted(found.items()))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A header CSV file with a declared schema, failing on a malformed row; inferred without one."""
-    reader = spark.read.options(**CSV_OPTIONS)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """A header CSV file with a declared schema, failing on a malformed row; inferred without one.
+
+    Large files are split over many tasks.  Only a file with line breaks inside its values needs
+    ``multi_line``, which reads it in one task.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Writes rows as header CSV in the format ``read_csv`` reads."""
-    df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine", "enforceSchema")}) \
+    df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "enforceSchema")}) \
         .option("emptyValue", '""').csv(folder)
 
 
@@ -66,18 +70,20 @@ def ingest_csv_folder(spark: SparkSession, folder: str, db: str, storage_root: s
     if files:
         ensure_namespace(spark, db, f"{storage_root.rstrip('/')}/{db}.db")
     for name, path in files.items():
-        full = store_table(read_csv(spark, path, ALL_SCHEMAS.get(name)), db, name, storage_root)
+        full = store_table(read_csv(spark, path, ALL_SCHEMAS.get(name), name in MULTILINE_TABLES), db, name, storage_root)
         loaded.append((name, spark.table(full).count()))
     return spark.createDataFrame(loaded, "table_name string, row_count bigint")
 
 
-def inferred_profile(spark: SparkSession, path: str) -> DataFrame:
+def inferred_profile(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Position, name, inferred type and NULL count of every column of an unknown CSV file."""
-    df = read_csv(spark, path)
-    nulls = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
-    stack = ", ".join(f"{i + 1}L, '{f.name}', '{f.dataType.simpleString()}', n{i}"
-                      for i, f in enumerate(df.schema.fields))
-    return nulls.selectExpr(f"stack({len(df.columns)}, {stack}) AS (position, column_name, inferred_type, null_count)")
+    df = read_csv(spark, path, multi_line=multi_line)
+    fields = df.schema.fields
+    plain = df.toDF(*(f"c{i}" for i in range(len(fields))))  # names of unknown files may hold any sign
+    return plain.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in plain.columns)).select(F.inline(F.array(*(
+        F.struct(F.lit(i + 1).cast("bigint").alias("position"), F.lit(field.name).alias("column_name"),
+                 F.lit(field.dataType.simpleString()).alias("inferred_type"), F.col(f"c{i}").alias("null_count"))
+        for i, field in enumerate(fields)))))
 
 
 def export_json_lines(df: DataFrame, folder: str) -> None:

@@ -73,10 +73,5 @@ ACTIVITY_SCHEMAS: dict[str, T.StructType] = {
 
 ALL_SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, **ACTIVITY_SCHEMAS}
 
-# Raw tables of each reporting domain, in load order.
-DOMAIN_INPUTS: dict[str, tuple[str, ...]] = {
-    "commerce": ("raw_customers", "raw_orders"),
-    "payments": ("raw_transactions", "raw_merchants", "raw_fraud_flags"),
-    "retail": ("raw_sales", "raw_products", "raw_stores"),
-    "energy": ("raw_meter_readings", "raw_households", "raw_rate_plans"),
-}
+#: Tables whose text may hold line breaks; their CSV files can't be split.
+MULTILINE_TABLES = {"raw_fraud_flags"}

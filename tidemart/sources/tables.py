@@ -1,7 +1,10 @@
-"""Reading raw tables by name and publishing results as views or stored tables."""
+"""Reading raw tables by name, and namespaces."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.sources.schemas import ALL_SCHEMAS
@@ -18,42 +21,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
-
-
-def scan_table(spark: SparkSession, db: str, name: str) -> DataFrame:
-    """A stored table or view of a namespace, by name."""
-    return spark.table(f"`{db}`.`{name}`")
-
-
 def ensure_namespace(spark: SparkSession, db: str, location: str | None = None) -> None:
     """Creates the namespace if missing, with its folder at the given shared location."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{where}")
 
 
-def publish_table(df: DataFrame, db: str, name: str) -> str:
-    """Stores a result as a table of the namespace, replacing an older one."""
-    full = f"`{db}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
-    return full
-
-
-def publish_temp_view(df: DataFrame, name: str) -> str:
-    """Exposes a transformation to SQL in this session without storing rows."""
-    df.createOrReplaceTempView(name)
-    return name
-
-
-def publish_view(spark: SparkSession, db: str, name: str, select_sql: str) -> str:
-    """A persistent view of the namespace: its rows are recomputed from stored tables on read."""
-    full = f"`{db}`.`{name}`"
-    spark.sql(f"CREATE OR REPLACE VIEW {full} AS {select_sql}")
-    return full
+@contextmanager
+def current_namespace(spark: SparkSession, db: str) -> Iterator[None]:
+    """Makes a namespace the current one, and afterwards the one that was before."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(db)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(before)
 
 
 def run_sql(spark: SparkSession, db: str, sql_text: str) -> DataFrame:
     """Runs user SQL with the namespace as the current database."""
-    spark.catalog.setCurrentDatabase(db)
-    return spark.sql(sql_text)
+    with current_namespace(spark, db):
+        return spark.sql(sql_text)
