@@ -31,7 +31,10 @@ def test_refresh_stops_at_failing_domain(spark, sf01, tmp_path):
     for f in Path(sf01).glob("raw_*.parquet"):
         if f.stem not in ("raw_sales",):
             (partial / f.name).symlink_to(f)
-    report = warehouse.refresh_all_domains(spark, str(partial), "test_refresh_partial")
+    errors, namespace = {}, spark.catalog.currentDatabase()
+    report = warehouse.refresh_all_domains(spark, str(partial), "test_refresh_partial", errors=errors)
+    assert list(errors) == ["retail"] and "raw_sales" in str(errors["retail"])
+    assert spark.catalog.currentDatabase() == namespace
     by_domain = {}
     for r in report.collect():
         by_domain.setdefault(r.domain, []).append(r)
