@@ -19,24 +19,24 @@ CSV_OPTIONS = {
 }
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Table name (file name without extension) to path for every .csv file of a folder.
+def list_folder(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """Name of everything in a folder, and whether it is a folder itself; nothing for a missing one.
 
     Uses the Hadoop file system of the session, so the folder can be on any storage the
-    cluster reads; a missing folder gives an empty result.
+    cluster reads.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return {}
-    found = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isFile() and name.lower().endswith(".csv"):
-            found[name[:-4]] = status.getPath().toString()
-    return dict(sorted(found.items()))
+    return {status.getPath().getName(): status.isDirectory() for status in fs.listStatus(path)}
+
+
+def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Table name (file name without extension) to path for every .csv file of a folder."""
+    names = sorted(name for name, is_folder in list_folder(spark, folder).items()
+                   if not is_folder and name.lower().endswith(".csv"))
+    return {name[:-4]: f"{folder.rstrip('/')}/{name}" for name in names}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:

@@ -10,11 +10,13 @@ are picked up as they land.  Two kinds of sinks are used:
   totals, each micro-batch emits the changed keys with their full, final values, and
   those rows are written to a folder named for the batch.  Replaying a batch rewrites
   the same folder with the same rows, so a restart never counts twice.  Reading the
-  table keeps, per key, the row of the latest batch.
+  table keeps, per key, the row of the latest batch.  ``compact_upserted`` stores these
+  rows as one copy now and then, and readers skip the batches that it covers.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -23,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.operators import activity, energy, payments, throttle
+from tidemart.sources.files import list_folder
 from tidemart.sources.schemas import ALL_SCHEMAS
 
 BATCH_COLUMN = "_batch"
+#: Folder of an upsert table's compacted copies, each named for the last batch it covers.
+COPIES = "_copies"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,18 +62,47 @@ def upsert_to_table(totals: DataFrame, finalize: Callable[[DataFrame], DataFrame
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
-    """The current rows of an upsert table: per key, the rows written by the latest batch.
+def _newest_copy(spark: SparkSession, output: str) -> tuple[int, str | None]:
+    """The last batch that the newest complete copy of an upsert table covers, and the copy's folder."""
+    found = [(int(name.split("-")[0]), f"{output}/{COPIES}/{name}") for name in list_folder(spark, f"{output}/{COPIES}")]
+    complete = [copy for copy in found if "_SUCCESS" in list_folder(spark, copy[1])]
+    return max(complete, default=(-1, None))
+
+
+def read_upserted(spark: SparkSession, output: str, keys: Sequence[str], through: int | None = None) -> DataFrame:
+    """The current rows of an upsert table: per key, the rows written by the latest batch (up to ``through``).
 
     A key may own several rows (a dimension joined after the aggregation can fan out);
     all rows of its latest batch are kept.
     """
-    rows = spark.read.parquet(output)
+    covered, copy = _newest_copy(spark, output)
+    rows = spark.read.parquet(output).filter(F.col(BATCH_COLUMN) > covered)
+    if through is not None:
+        rows = rows.filter(F.col(BATCH_COLUMN) <= through)
+    if copy:
+        rows = rows.unionByName(spark.read.parquet(copy).withColumn(BATCH_COLUMN, F.lit(covered)))
     values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
     newest = F.max(BATCH_COLUMN).over(Window.partitionBy(*keys))
     return rows.withColumn("_newest", newest).filter(F.col(BATCH_COLUMN) == F.col("_newest")).select(*keys, *values)
 
 
+def compact_upserted(spark: SparkSession, output: str, keys: Sequence[str]) -> None:
+    """Stores the current rows of an upsert table as one copy, so that readers no longer scan every batch.
+
+    Covers all batches before the first one that is still being written; later ones, and those that arrive
+    meanwhile, are read beside the copy.  A repeated batch writes the rows that the copy has already.  The copy
+    counts once its job is complete, so one that breaks off changes nothing.  Without new batches nothing is
+    written.  Covered batches stay where they are; delete them once no reader from before the copy is left.
+    """
+    batches = {int(name.split("=")[1]): "_SUCCESS" in list_folder(spark, f"{output}/{name}")
+               for name in list_folder(spark, output) if name.startswith(f"{BATCH_COLUMN}=")}
+    covered, _ = _newest_copy(spark, output)
+    unfinished = min((batch for batch, complete in batches.items() if not complete and batch > covered), default=None)
+    through = max((batch for batch in batches if unfinished is None or batch < unfinished), default=-1)
+    if through > covered:
+        read_upserted(spark, output, keys, through).write.parquet(f"{output}/{COPIES}/{through}-{uuid.uuid4().hex}")
+
+
 # ---- the jobs ----------------------------------------------------------------------------
 
 def throttle_decisions(requests: DataFrame) -> DataFrame:
