@@ -70,15 +70,26 @@ def encode_text(text: str, rank_file: str) -> np.ndarray:
         for part, whole in split_long_text(text)])
 
 
+def encode_batch(texts: pa.Array, rank_file: str) -> pa.ListArray:
+    ids = [encode_text(text or "", rank_file) for text in texts.to_pylist()]
+    offsets = np.zeros(len(ids) + 1, np.int32)
+    np.cumsum([len(x) for x in ids], out=offsets[1:])
+    flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+
+
+def decode_batch(lists: pa.ListArray, rank_file: str) -> pa.Array:
+    encoding = load_encodings(rank_file)[0]
+    # One document's ids at a time become Python numbers; a null list has none.
+    return pa.array([encoding.decode_bytes(ids.values.to_numpy().tolist() if ids.is_valid else [])
+                     for ids in lists], pa.binary())
+
+
 def token_ids(text: Column, rank_file: str) -> Column:
     """Array of token ids of a text column.  The rank file must be readable on every executor."""
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [encode_text(text or "", rank_file) for text in texts.to_pylist()]
-        offsets = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([len(x) for x in ids], out=offsets[1:])
-        flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+        return encode_batch(texts, rank_file)
 
     return encode(text)
 
@@ -87,8 +98,7 @@ def token_bytes(ids: Column, rank_file: str) -> Column:
     """The bytes that an array of token ids stands for; no text encoding is assumed."""
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        encoding = load_encodings(rank_file)[0]
-        return pa.array([encoding.decode_bytes(x or []) for x in lists.to_pylist()], pa.binary())
+        return decode_batch(lists, rank_file)
 
     return decode(ids)
 
@@ -96,5 +106,10 @@ def token_bytes(ids: Column, rank_file: str) -> Column:
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """One row per document: doc_id, its token ids, and the bytes they decode to."""
     ship_package(docs.sparkSession)
-    ids = docs.select("doc_id", token_ids(F.col("text"), rank_file).alias("token_ids"))
-    return ids.withColumn("decoded", token_bytes(F.col("token_ids"), rank_file))
+
+    @F.arrow_udf("struct<token_ids array<int>, decoded binary>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(texts, rank_file)
+        return pa.StructArray.from_arrays([ids, decode_batch(ids, rank_file)], ["token_ids", "decoded"])
+
+    return docs.select("doc_id", round_trip("text").alias("tokens")).select("doc_id", "tokens.*")
