@@ -8,6 +8,7 @@ import pytest
 import frames
 from tidemart.operators import throttle
 from tidemart.sources.tables import read_table
+from tidemart.streaming import jobs
 
 STRICT = ("/lesson/", "/api/ai/", "/api/stream-logs/")
 
@@ -78,3 +79,29 @@ def test_client_names(spark):
         "*", "timestamp'2024-01-01' AS ts", "'/' AS path")
     assert {r.request_id: r.client_key for r in throttle.throttle_requests(frame).collect()} == {
         1: "1.2.3.4", 2: "y", 3: "unknown", 4: "z"}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_stream_with_expiry_matches_replay(spark, request, tmp_path, which):
+    table = read_table(spark, request.getfixturevalue(which), "gateway_requests")
+    rows = sorted((r.request_id, r.client_key, r.rate_limit, r.ts_us) for r in throttle.judged_requests(table).collect())
+    clock, late, timely = 0, set(), []
+    for rid, client, limit, ts in rows:
+        clock = max(clock, ts)
+        if ts < clock - 240_000_000:
+            late.add(rid)
+        else:
+            timely.append((rid, client, "/lesson/" if limit == 20 else "/", ts))
+    decided = replay(timely)
+    output, ids = str(tmp_path / "out"), [row[0] for row in rows]
+    for low, high in ((0, 0.3), (0.3, 0.31), (0.31, 2)):
+        low, high = (ids[min(int(x * len(ids)), len(ids) - 1)] if x < 2 else 1 << 62 for x in (low, high))
+        table.filter(f"request_id >= {low} AND request_id < {high}").write.mode("append").parquet(str(tmp_path / "in"))
+        jobs.throttle_with_expiry(jobs.read_stream(spark, str(tmp_path / "in"), "gateway_requests"), output,
+                                  str(tmp_path / "checkpoint")).awaitTermination()
+    found = spark.read.parquet(f"{output}/decisions").collect()
+    assert len(found) == len(rows) and late
+    for row in found:
+        assert row.is_late == (row.request_id in late)
+        assert row.allowed == (None if row.is_late else decided[row.request_id][2])
+    assert spark.read.parquet(f"{output}/windows/2").count() < len({row[1] for row in rows})

@@ -36,6 +36,8 @@ STRICT_LIMIT = 20
 DEFAULT_LIMIT = 100
 WINDOW_SECONDS = 60
 UNKNOWN_CLIENT = "unknown"
+# With expiry: requests later than this after the newest one are left out.
+MOST_LATE_SECONDS = 240
 # One task holds at most the requests of one client in one period.
 PERIOD_HOURS = 6
 # Request ids whose latest time is found in one task.
@@ -160,6 +162,34 @@ def judge_client(ts_us: np.ndarray, limits: np.ndarray, start: int | None, count
     return allowed, start, count
 
 
+def with_clock(judged: DataFrame, start_us: int | None) -> DataFrame:
+    """Adds the latest time of any client's requests so far, from that of earlier batches on, and lateness."""
+    parts = judged.groupBy(F.floor(F.col("request_id") / ID_RANGE).alias("part")).agg(F.max("ts_us").alias("highest"))
+    # One row per million requests.
+    earlier = F.max("highest").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    carried = parts.select("part", F.greatest(earlier, F.lit(start_us).cast("bigint")).alias("carried"))
+    so_far = F.max("ts_us").over(Window.partitionBy("part").orderBy("request_id"))
+    return (judged.withColumn("part", F.floor(F.col("request_id") / ID_RANGE)).join(carried, "part")
+            .withColumn("clock", F.greatest("carried", so_far)).drop("part", "carried")
+            .withColumn("is_late", F.col("ts_us") < F.col("clock") - MOST_LATE_SECONDS * 1_000_000))
+
+
+def judge_batch(timely: DataFrame, windows: DataFrame) -> DataFrame:
+    """Decisions for a batch from each client's open window, and a last row per client with its new window."""
+    def judge(key: tuple, rows: pd.DataFrame, window: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("request_id")
+        start, count = window[["window_start", "window_count"]].iloc[0].tolist() if len(window) else (None, 0)
+        allowed, start, count = judge_client(rows["ts_us"].to_numpy(), rows["rate_limit"].to_numpy(), start, count)
+        decided = rows[["request_id"]].assign(allowed=allowed)
+        new = pd.DataFrame({"window_start": [start], "window_count": [count]})
+        return pd.concat([decided, new]).assign(client_key=key[0])[
+            ["client_key", "request_id", "allowed", "window_start", "window_count"]].astype(
+                {"request_id": "Int64", "allowed": "boolean", "window_start": "Int64", "window_count": "Int64"})
+
+    return timely.groupBy("client_key").cogroup(windows.groupBy("client_key")).applyInPandas(
+        judge, "client_key string, request_id bigint, allowed boolean, window_start bigint, window_count bigint")
+
+
 def throttle_stream(requests: DataFrame) -> DataFrame:
     """Streaming decisions, with each client's window kept in the state store.
 

@@ -67,6 +67,9 @@ ACTIVITY_SCHEMAS: dict[str, T.StructType] = {
         ("user_name", T.StringType()), ("lesson_id", T.StringType()), ("action", T.StringType()),
         ("models", T.ArrayType(T.StringType())), ("model_name", T.StringType()), ("body", T.StringType()),
         ("passed", T.BooleanType())),
+    "gateway_requests": _schema(
+        ("request_id", T.LongType()), ("ts", T.TimestampType()), ("forwarded_for", T.StringType()),
+        ("remote_addr", T.StringType()), ("path", T.StringType())),
     "conversations": _schema(
         ("conv_id", T.LongType()), ("turn", T.LongType()), ("role", T.StringType()), ("text", T.StringType())),
 }
