@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.batches import as_bytes, small_batches
 from tidemart.session import ship_package
 
 #: Bytes of a chunk: at least, about on average, at most.
@@ -50,16 +51,12 @@ def _chunks(text: bytes, digest_bytes: int) -> Iterator[tuple[bytes, bytes]]:
         start = end
 
 
-def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
-
-
 def clashing_digests(docs: DataFrame, digest_bytes: int = 16) -> set[bytes]:
     """Digests that stand for more than one chunk.  Expected to be none; the number is checked."""
     def distinct_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             # A chunk that many documents share leaves a batch once, so no digest is hot in the shuffle.
-            found = {(digest, chunk) for text in _texts(batch) for digest, chunk in _chunks(text, digest_bytes)}
+            found = {chunk for text in as_bytes(batch.column("text")) for chunk in _chunks(text, digest_bytes)}
             digests, chunks = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(chunks, pa.binary())],
                                              ["digest", "chunk"])
@@ -87,8 +84,8 @@ def recipes(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
 
     @F.arrow_udf("binary")
     def recipe(texts: pa.Array) -> pa.Array:
-        return pa.array([b"".join(identifier(*x) for x in _chunks(text or b"", digest_bytes))
-                         for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array([b"".join(identifier(*x) for x in _chunks(text, digest_bytes)) for text in as_bytes(texts)],
+                        pa.binary())
 
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"), recipe(text).alias("recipe"))

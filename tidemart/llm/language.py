@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.batches import small_batches
 from tidemart.session import ship_package
 
 BUCKETS = 1 << 14
@@ -55,7 +56,7 @@ def fit_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, np.ndarray] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, lang in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 row = counts.setdefault(row_of[lang], np.zeros(BUCKETS, np.int64))
                 for buckets in ngram_buckets(text):
@@ -101,7 +102,7 @@ def language(docs: DataFrame, training: Column) -> Column:
 
     @F.arrow_udf("struct<lang_pred string, score double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [identify(text, *model.value) for text in texts.to_pylist()]
+        found = [identify(text.as_py(), *model.value) for text in texts]
         return pa.StructArray.from_arrays(
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
             ["lang_pred", "score"])

@@ -8,6 +8,7 @@ beforehand where the split pattern would end a match anyway, so the ids stay the
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.llm.batches import small_batches
 from tidemart.session import ship_package
 
 #: How the vocabulary's texts are split before merging: the published pattern of the rank files.
@@ -39,13 +41,13 @@ def load_encodings(rank_file: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding
     return encoding(SPLIT_PATTERN), encoding(r"(?s).+")
 
 
-def split_long_text(text: str):
+def split_long_text(text: str) -> Iterator[tuple[str, bool]]:
     """Parts of a text with a flag for those that are one match of the split pattern.
 
     A match never runs from a visible character into white space, so every word end is a safe cut.
     Of a run of white space before a word, the pattern leaves the last character to that word.
     """
-    def words(part: str):
+    def words(part: str) -> Iterator[tuple[str, bool]]:
         start = 0
         while len(part) - start > PART_CHARS and (cut := _WORD_END.search(part, start + PART_CHARS)):
             yield part[start:cut.start()], False
@@ -71,10 +73,10 @@ def encode_text(text: str, rank_file: str) -> np.ndarray:
 
 
 def encode_batch(texts: pa.Array, rank_file: str) -> pa.ListArray:
-    ids = [encode_text(text or "", rank_file) for text in texts.to_pylist()]
+    ids = [encode_text(text.as_py() or "", rank_file) for text in texts]
     offsets = np.zeros(len(ids) + 1, np.int32)
     np.cumsum([len(x) for x in ids], out=offsets[1:])
-    flat = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
+    flat = np.concatenate(ids).view(np.int32) if ids else np.zeros(0, np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
@@ -107,9 +109,11 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """One row per document: doc_id, its token ids, and the bytes they decode to."""
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("struct<token_ids array<int>, decoded binary>")
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = encode_batch(texts, rank_file)
-        return pa.StructArray.from_arrays([ids, decode_batch(ids, rank_file)], ["token_ids", "decoded"])
+    def round_trip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids = encode_batch(batch.column("text"), rank_file)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decode_batch(ids, rank_file)],
+                                             ["doc_id", "token_ids", "decoded"])
 
-    return docs.select("doc_id", round_trip("text").alias("tokens")).select("doc_id", "tokens.*")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(round_trip, f"doc_id {id_type}, token_ids array<int>, decoded binary")
