@@ -17,6 +17,8 @@ from tidemart.session import cut_lineage
 
 #: Documents that one block of the tree pairs off.
 FAN_IN = 128
+#: Parts that a source's documents are dealt to when they get its figures, so that a large source has many tasks.
+SOURCE_PARTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -43,6 +45,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
                          F.when(F.col("full"), limit).otherwise(common * F.col("weight")).cast("double").alias("target"))
 
 
+def _with_source(units: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds the figures of its source to each unit; null is a source too."""
+    parts = F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))
+    dealt = sources.withColumnRenamed("source", "_source").withColumn("_source_part", F.explode(parts))
+    return (units.withColumn("_part", F.pmod(F.xxhash64("unit"), F.lit(SOURCE_PARTS)).cast("int"))
+            .join(dealt, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_source_part")))
+            .drop("_source", "_part", "_source_part"))
+
+
 def _uniform(seed: int, *columns: str | Column) -> Column:
     """A number from 0 to 1 that depends on the columns' values only, so that reruns agree."""
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 52)) / float(1 << 52)
@@ -94,11 +105,9 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
                                     .cast("long").alias("size")))
     unit = F.struct("doc_id", "size")
     targets = source_targets(sizes, weights, share, most_copies)
-    units = (sizes.groupBy("source", "doc_id", "size").agg(F.count("*").alias("rows"))
-             .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    units = (_with_source(sizes.groupBy("source", "doc_id", "size").agg(F.count("*").alias("rows")).withColumn("unit", unit), targets)
              .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(share)))
-             .withColumn("whole", F.floor("rate")).withColumn("part", F.col("rate") - F.col("whole"))
-             .withColumn("unit", unit).drop("_source"))
+             .withColumn("whole", F.floor("rate")).withColumn("part", F.col("rate") - F.col("whole")))
     units = cut_lineage(units)
     by_chance = units.filter("size = 0 OR part = 0").select(
         "source", "unit", (F.col("part") > _uniform(2, "unit")).cast("double").alias("part"))
@@ -111,9 +120,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
         if not most:
             break
         level += 1
-        blocks = cut_lineage(_round_in_blocks(
-            open_units.join(per_source.withColumnRenamed("source", "_source"),
-                            F.col("source").eqNullSafe(F.col("_source"))), level))
+        blocks = cut_lineage(_round_in_blocks(_with_source(open_units, per_source), level))
         decided.append(blocks.select("source", F.inline("done")).select("source", "unit", "part"))
         open_units = blocks.select("source", "open.*")
         if most == 1:
