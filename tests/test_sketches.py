@@ -1,6 +1,5 @@
 """Approximate aggregates against exact counts and ranks computed in DuckDB."""
 
-import math
 
 import pytest
 

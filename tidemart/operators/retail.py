@@ -1,7 +1,8 @@
 """Retail domain: cafe sales, the product catalogue and stores.
 
-The catalogue is small and does not grow with sales volume, so Spark broadcasts it.  Sales are aggregated before the store dimension is joined, and
-repeated dimension ids are turned into copy weights instead of a row fan-out.
+The catalogue is small and does not grow with sales volume, so Spark broadcasts it.
+Sales are aggregated before the store dimension is joined, and repeated dimension ids
+are turned into copy weights instead of a row fan-out.
 """
 
 from __future__ import annotations
