@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from tidemart.session import cut_lineage
 
 
+def join_groups(members: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Joins what was computed for each value of a long column to the rows that have it.
+
+    Spark has dealt the groups by that column already, and would not move them again to split the rows of a
+    very frequent value.  By the column's complement both sides are shuffled for the join, and adaptive
+    execution splits such rows.
+    """
+    complement = F.bitwise_not(column).alias("_complement")
+    return (members.select("*", complement).join(groups.select(complement, *(c for c in groups.columns if c != column)),
+                                                 "_complement").drop("_complement"))
+
+
 def _with_smallest(neighbours: DataFrame) -> DataFrame:
     """Adds to each (node, other) the smallest of the node and all its others."""
-    # The sum with zero hides from the planner that the groups are already dealt by node.  It then shuffles
-    # both sides for the join, and adaptive execution can split a node with very many neighbours.
-    smallest = neighbours.groupBy("node").agg(F.min("other").alias("least")).select(
-        (F.col("node") + 0).alias("node"), F.least("node", "least").alias("least"))
-    return neighbours.join(smallest, "node")
+    smallest = neighbours.groupBy("node").agg(F.min("other").alias("least"))
+    return join_groups(neighbours, smallest, "node").withColumn("least", F.least("node", "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

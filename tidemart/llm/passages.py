@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.llm.components import join_groups
 from tidemart.session import cut_lineage, ship_package
 
 LEAST_WORDS = 50
@@ -127,10 +128,9 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
         return _batches(places(), _PLACE_SCHEMA, 100_000)
 
     chosen = cut_lineage(texts.mapInArrow(select, "doc_id bigint, text_key bigint, place int, gram bigint"))
-    # The sum with zero makes Spark shuffle both sides for the join, so that it can split a very common gram.
     shared = (chosen.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .filter("low < high").select((F.col("gram") + 0).alias("gram")))
-    places = (chosen.join(shared, "gram").groupBy("doc_id", "text_key")
+              .filter("low < high"))
+    places = (join_groups(chosen, shared, "gram").groupBy("doc_id", "text_key")
               .agg(F.sort_array(F.collect_set("place")).alias("places")))
 
     def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
