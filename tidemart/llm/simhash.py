@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemart.llm.components import connected_components
+from tidemart.llm.batches import as_bytes
+from tidemart.llm.components import connected_components, join_groups
 from tidemart.session import cut_lineage, ship_package
 
 MAX_DISTANCE = 3
@@ -52,8 +53,7 @@ def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     """doc_id and fingerprint of every document; texts without a word, and null ones, have fingerprint 0."""
     @F.arrow_udf("bigint")
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text or b"", words_per_shingle)
-                         for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
+        return pa.array([fingerprint(text, words_per_shingle) for text in as_bytes(texts)], pa.int64())
 
     return docs.select("doc_id", of_texts("text").alias("fingerprint"))
 
@@ -68,45 +68,37 @@ def _masks(masks: list[int]) -> Column:
     return F.expr(f"array({', '.join(f'{mask}L' if mask > -1 << 63 else 'shiftleft(1L, 63)' for mask in masks)})")
 
 
+def _links_by_half(distinct: DataFrame, kept: range, free: range) -> DataFrame:
+    """Links of fingerprints with a common variant, where pairs of bits are flipped in the free half only.
+
+    The kept half, with one bit of it flipped or none, is the shuffle key.  The variants of the free half are
+    written out only for keys that different fingerprints share.
+    """
+    value, flip = F.col("fingerprint"), F.col("flip")
+    rows = distinct.select(value, F.explode(_masks([0, *(_flips(i) for i in kept)])).alias("flip")).withColumn(
+        "key", value.bitwiseXOR(flip).bitwiseAND(F.lit(_flips(*kept))))
+    same_key = Window.partitionBy("key")
+    shared = rows.withColumn("lowest", F.min(value).over(same_key)).withColumn("highest", F.max(value).over(same_key)).filter(
+        "lowest < highest")
+
+    def variants(masks: list[int], near: bool) -> Column:
+        return F.transform(_masks(masks), lambda mask: F.struct(
+            value.bitwiseXOR(flip).bitwiseXOR(mask).alias("variant"), F.lit(near).alias("near")))
+
+    near = variants([0, *(_flips(i) for i in free)], near=True)
+    far = variants([_flips(i, j) for i in free for j in free if i < j], near=False)
+    around = F.when(flip != 0, variants([0], near=True)).when(F.bit_count(value) % 2 == 1, F.concat(near, far)).otherwise(near)
+    groups = (shared.select("key", value, F.inline(around)).groupBy("key", "variant")
+              .agg(F.min(F.when(F.col("near"), value)).alias("hub"), F.collect_set(value).alias("members"))
+              .filter(F.col("hub").isNotNull() & (F.size("members") > 1)))
+    return groups.select(F.col("hub").alias("a"), F.explode("members").alias("b"))
+
+
 def links(distinct: DataFrame) -> DataFrame:
     """Pairs (a, b) of fingerprints at most three bits apart that connect all that are so close."""
-    halves = []
-    for kept, free in ((range(_HALF), range(_HALF, 64)), (range(_HALF, 64), range(_HALF))):
-        halves.append(F.struct(
-            _masks([0, *(_flips(i) for i in kept)]).alias("kept_flips"),
-            F.lit(_flips(*kept)).alias("key_bits"),
-            _masks([0, *(_flips(i) for i in free)]).alias("near_flips"),
-            _masks([_flips(i, j) for i in free for j in free if i < j]).alias("far_flips")))
-    value = F.col("fingerprint")
-    by_half = None
-    for side, half in enumerate(halves):
-        rows = (distinct.select(value, F.explode(half["kept_flips"]).alias("flip"))
-                .select(value, "flip", F.lit(side).alias("half"),
-                        value.bitwiseXOR(F.col("flip")).bitwiseAND(half["key_bits"]).alias("key")))
-        by_half = rows if by_half is None else by_half.union(rows)
-    together = Window.partitionBy("half", "key")
-    shared = (by_half.withColumn("lowest", F.min("fingerprint").over(together))
-              .withColumn("highest", F.max("fingerprint").over(together)).filter("lowest < highest"))
-
-    def variants(flips: Column, near: bool) -> Column:
-        return F.transform(flips, lambda x: F.struct(
-            value.bitwiseXOR(F.col("flip")).bitwiseXOR(x).alias("variant"), F.lit(near).alias("near")))
-
-    def of_half(field: str) -> Column:
-        return F.when(F.col("half") == 0, halves[0][field]).otherwise(halves[1][field])
-
-    odd = F.bit_count("fingerprint") % 2 == 1
-    all_variants = (
-        F.when(F.col("flip") != 0, variants(_masks([0]), True))
-        .when(odd, F.concat(variants(of_half("near_flips"), True), variants(of_half("far_flips"), False)))
-        .otherwise(variants(of_half("near_flips"), True)))
-    around = (shared.select("half", "key", value, F.inline(all_variants))
-              .groupBy("half", "key", "variant")
-              .agg(F.min(F.when(F.col("near"), value)).alias("hub"), F.collect_set("fingerprint").alias("members"))
-              .filter(F.col("hub").isNotNull() & (F.size("members") > 1)))
-    return (around.select(F.col("hub").alias("a"), F.explode("members").alias("b"))
-            .filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, MAX_DISTANCE))
-            .distinct())
+    low, high = range(_HALF), range(_HALF, 64)
+    found = _links_by_half(distinct, low, high).union(_links_by_half(distinct, high, low))
+    return found.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, MAX_DISTANCE)).distinct()
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
@@ -124,7 +116,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = named.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_groups(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
