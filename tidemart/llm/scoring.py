@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.word_model import PREDICTORS, SLOTS, TEXT_END, WordModel, count_bits
 from tidemart.session import cut_lineage, ship_package
 
-#: The most frequent words, which go to every task; all others are looked up by a join.
+#: At most so many of the most frequent words go to every task; all others are looked up by a join.
 FREQUENT_WORDS = 200_000
 #: About how many words the weights of the model are learned from, drawn in proportion to their counts.
 WEIGHT_SAMPLE = 100_000
@@ -42,6 +42,21 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c")))
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words with the highest n, as near to the given number as equal counts allow, but never more.
+
+    Found by how many words there are per step of the count, a few thousand rows, without sorting the words.
+    """
+    step = F.floor(F.ln("n") * 100)
+    room, least = most, None
+    for row in sorted(words.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    return words.filter(step >= least) if least is not None else words.limit(0)
+
+
 def fit_word_model(words: DataFrame, total: int) -> WordModel:
     """Counts the bits of all training words on the executors; the tables have a fixed size."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +101,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     words = cut_lineage(counted.select(
         "word", "n", (F.col("c") > 0).cast("long").alias("known"),
         F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1))).alias("base"), word_score("word").alias("score")))
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    frequent = most_frequent(words, FREQUENT_WORDS).toArrow()
     table = spark.sparkContext.broadcast((
         {word: i for i, word in enumerate(frequent["word"].to_pylist())},
         np.stack([frequent[name].to_numpy() for name in ("known", "base", "score")], axis=1)))
@@ -103,8 +118,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 rare.append([found[i] for i in np.flatnonzero(at < 0)])
             sums, lengths = np.array(rows).reshape(-1, 3), np.array(sizes, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("learn"), *map(pa.array, lengths.T), pa.array(sums[:, 0].astype(np.int64)),
-                 *map(pa.array, sums[:, 1:].T), pa.array(rare, pa.list_(pa.binary()))],
+                [batch.column("doc_id"), batch.column("learn"), *map(pa.array, lengths.T),
+                 pa.array(sums[:, 0].astype(np.int64)), *map(pa.array, sums[:, 1:].T), pa.array(rare, pa.list_(pa.binary()))],
                 ["doc_id", "learn", "n_tokens", "n_bytes", "n_known", "base_score", "score", "rare"])
 
     scored = cut_lineage(
@@ -118,6 +133,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         return (F.col(name) + F.coalesce(rare, F.lit(0))).alias(name)
 
     return (scored.drop("rare").join(rest, "row", "left")
-            .select("doc_id", "learn", "n_tokens", with_rare("n_known", "rare_known"), F.lit(total).cast("long").alias("train_tokens"),
+            .select("doc_id", "learn", "n_tokens", with_rare("n_known", "rare_known"),
+                    F.lit(total).cast("long").alias("train_tokens"),
                     with_rare("base_score", "rare_base"), with_rare("score", "rare_score"), "n_bytes")
             .withColumn("bits_per_byte", F.try_divide(-F.col("score") * float(np.log2(10)), F.col("n_bytes"))).drop("n_bytes"))
