@@ -98,14 +98,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     """One row per document: doc_id, source, size in words, source_size, target (its source's) and copies to take.
 
     The words that a source's copies have together differ from its target by at most half a document.  Null
-    texts have no words.  Documents without words don't count for the target and are rounded by chance.  Rows that repeat doc_id, source and size are decided
-    together.  Reruns over the same rows agree.  Other columns play no part.
+    texts have no words.  Documents without words don't count for the target and are rounded by chance.  Rows
+    that repeat doc_id, source and size are decided together.  Reruns over the same rows agree.  Other columns
+    play no part.
     """
     sizes = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                     .cast("long").alias("size")))
     unit = F.struct("doc_id", "size")
     targets = source_targets(sizes, weights, share, most_copies)
-    units = (_with_source(sizes.groupBy("source", "doc_id", "size").agg(F.count("*").alias("rows")).withColumn("unit", unit), targets)
+    each = sizes.groupBy("source", "doc_id", "size").agg(F.count("*").alias("rows")).withColumn("unit", unit)
+    units = (_with_source(each, targets)
              .withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(share)))
              .withColumn("whole", F.floor("rate")).withColumn("part", F.col("rate") - F.col("whole")))
     units = cut_lineage(units)

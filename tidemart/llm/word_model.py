@@ -2,8 +2,9 @@
 
 A word is coded byte by byte and bit by bit.  Each predictor looks at another number of bytes before, hashes
 them together with the bits of the byte known so far, and answers with the log-odds it has seen there.  The
-last one looks at the whole word so far, but learns frequent words only, which its table has room for; how often it has seen that chooses the set of weights that adds the
-answers up.  A last table corrects the sum by how often bits really were set at such a sum.
+last one looks at the whole word so far, but learns only frequent words, for which its table has room.  How often
+it has seen that beginning chooses the set of weights that adds the answers up.  A last table corrects the sum by
+how often bits really were set at such a sum.
 """
 
 from __future__ import annotations
