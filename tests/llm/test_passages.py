@@ -48,14 +48,31 @@ def test_passages_cover_what_documents_share(spark, texts):
     assert len(rows) == len({(row.doc_id, row.first_word) for row in rows})
 
 
+def test_a_common_ending_hides_no_longer_passage(spark):
+    rng = random.Random(8)
+    ending = words(rng, 25)
+    rows = []
+    for pair in range(10):
+        longer = words(rng, 30) + ending
+        rows += [(1000 * i + pair, " ".join(words(rng, 60) + longer + words(rng, 60))) for i in (0, 2)]
+    rows += [(1000 + i, " ".join(words(rng, 60) + ending + words(rng, 60))) for i in range(30)]
+    found = {}
+    for row in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(row.doc_id, set()).update(range(row.first_word, row.end_word))
+    assert len(found) == 20 and found == covered(rows)
+
+
 def test_borders_between_sorted_parts(spark, texts):
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "97")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        docs = spark.createDataFrame(texts[:12] + texts[60:63], "doc_id long, text string")
-        found = {row.doc_id for row in passages.shared_passages(docs).collect()}
-        assert found == set(covered(texts[:12] + texts[60:63]))
+        repeated = " ".join(texts[0][1].split()[:60])
+        rows = texts[:12] + texts[60:63] + [(400, " ".join([repeated] * 40)), (401, f"{repeated} end")]
+        found = {}
+        for row in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+            found.setdefault(row.doc_id, set()).update(range(row.first_word, row.end_word))
+        assert found == covered(rows)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", parts)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

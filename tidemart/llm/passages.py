@@ -1,20 +1,20 @@
-"""Passages that several documents share, found with a sparse suffix array.
+"""Passages that several documents share, found by digests of the words that follow selected positions.
 
-A full suffix array has an entry for every position.  This one has entries only where the text itself selects
-them: at the smallest hash of eight words among every 42 in a row.  Equal passages select equal positions, and
-one of 50 words or more has at least one.  Entries whose eight words no other document has are dropped early.
-The others are sorted across the cluster with the words that follow them, which brings equal passages
-together, and neighbours are compared word by word to the right and to the left.
+The text itself selects the places to look at: the smallest hash of eight words among every 42 in a row.  Equal
+passages select equal places, and one of 50 words or more has a place among the first 42 of its words.  Around
+the places whose eight words stand in different texts, every position gets a digest of the 50 words that follow.
+Equal digests bring equal passages together, whatever other texts hold, and no text has to be moved for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, takewhile
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +24,6 @@ from tidemart.session import cut_lineage, ship_package
 LEAST_WORDS = 50
 GRAM = 8
 WINDOW = LEAST_WORDS - GRAM
-_ENTRY = "doc_id bigint, place int, following binary, before binary"
-_MATCH = "doc_id bigint, start int, stop int, other_id bigint"
 
 
 def selected_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,30 +60,17 @@ def selected_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return chosen, hashes[chosen].view(np.int64)
 
 
-def _matching(one: list[bytes], other: list[bytes]) -> int:
-    return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(one, other, strict=False)))
+def possible_starts(places: list[int], n_words: int, length: int) -> np.ndarray:
+    """Where passages of the given length start that have one of the places among their first WINDOW words."""
+    starts = np.unique(np.array(places, np.int64)[:, None] - np.arange(WINDOW))
+    return starts[(starts >= 0) & (starts + length <= n_words)]
 
 
-def _compare(one: tuple, other: tuple, least_words: int) -> list[tuple]:
-    """The passage around two entries in both documents, if it is long enough."""
-    right = _matching(one[2].split(), other[2].split())
-    left = _matching(one[3].split()[::-1], other[3].split()[::-1])
-    if left + right < least_words:
-        return []
-    return [(a[0], a[1] - left, a[1] + right, b[0]) for a, b in ((one, other), (other, one))]
-
-
-def compare_neighbours(entries: Iterable[tuple], least_words: int) -> Iterator[tuple]:
-    """Matches of sorted entries (doc_id, place, following, before) with the nearest ones of other documents."""
-    earlier, run = None, []
-    for entry in entries:
-        if run and entry[0] != run[0][0]:
-            for own in run:
-                yield from _compare(own, entry, least_words)
-            earlier, run = run[-1], []
-        elif earlier:
-            yield from _compare(earlier, entry, least_words)
-        run.append(entry)
+def passage_digests(words: list[bytes], starts: np.ndarray, length: int) -> np.ndarray:
+    """128-bit digests, as two numbers each, of the words that follow each start.  They practically never clash."""
+    text, ends = b" ".join(words), np.cumsum([0, *(len(word) + 1 for word in words)])
+    passages = (text[start:end - 1] for start, end in zip(ends[starts].tolist(), ends[starts + length].tolist(), strict=True))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, passages)), np.int64).reshape(-1, 2)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -100,19 +85,16 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 10_000) -> It
         yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], schema=schema)
 
 
-_ENTRY_SCHEMA = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("following", pa.binary()),
-                           ("before", pa.binary())])
-_MATCH_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("other_id", pa.int64())])
-_PLACE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("place", pa.int32()), ("gram", pa.int64())])
+_PLACE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_words", pa.int32()), ("place", pa.int32()),
+                           ("gram", pa.int64())])
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """A row per passage of a document that another one has too: doc_id, first_word, end_word, other_id.
 
     first_word counts from 0; end_word is the one after the last.  Words are what white space separates, and
-    their case counts.  other_id is the smallest doc_id among the neighbours that match in the sorted order,
-    not a list of all.  least_words is 50 or more.  Passages that overlap or touch are joined.  Null and
-    short texts share nothing.  Rows that repeat a doc_id count as one document; rows without one are left out.
+    their case counts.  other_id is one document that has words of the passage, not a list of all.  least_words
+    is 50 or more.  Passages that overlap or touch are joined.  Null and short texts share nothing.  Rows that repeat a doc_id count as one document; rows without one are left out.
     """
     if least_words < LEAST_WORDS:
         raise ValueError(f"passages of fewer than {LEAST_WORDS} words may have no entry")
@@ -123,44 +105,46 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def places() -> Iterator[tuple]:
             for doc_id, text_key, text in _rows(batches):
-                yield from ((doc_id, text_key, place, gram) for place, gram in zip(
-                    *(found.tolist() for found in selected_places(text.split())), strict=True))
+                words = text.split()
+                yield from ((doc_id, text_key, len(words), place, gram) for place, gram in zip(
+                    *(found.tolist() for found in selected_places(words)), strict=True))
         return _batches(places(), _PLACE_SCHEMA, 100_000)
 
-    chosen = cut_lineage(texts.mapInArrow(select, "doc_id bigint, text_key bigint, place int, gram bigint"))
-    shared = (chosen.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .filter("low < high"))
-    places = (join_groups(chosen, shared, "gram").groupBy("doc_id", "text_key")
-              .agg(F.sort_array(F.collect_set("place")).alias("places")))
-
-    def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def entries() -> Iterator[tuple]:
-            for doc_id, text, own_places in _rows(batches):
+    chosen = cut_lineage(texts.mapInArrow(select, "doc_id bigint, text_key bigint, n_words int, place int, gram bigint"))
+    low_and_high = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    other = F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other_id")
+
+    # Copies share all they have.  From here on each text is looked at once, for what other texts have of it.
+    holders = chosen.filter(F.col("n_words") >= least_words).groupBy("text_key", "n_words", "doc_id").agg(F.lit(1).alias("one"))
+    copied = holders.groupBy("text_key", "n_words").agg(*low_and_high).filter("low < high").withColumnRenamed("n_words", "length")
+    copies = (join_groups(holders, copied, "text_key").filter("n_words = length")
+              .select("doc_id", F.lit(0).alias("start"), F.col("n_words").alias("stop"), other))
+
+    different = (chosen.groupBy("gram").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
+                 .filter("least < most").select("gram"))
+    places = (join_groups(chosen, different, "gram").groupBy("text_key")
+              .agg(*low_and_high, F.sort_array(F.collect_set("place")).alias("places")))
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, digests = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+            for own_places, text in zip(batch.column("places").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 words = text.split()
-                for at in own_places:
-                    yield (doc_id, at, b" ".join(words[at:at + least_words]), b" ".join(words[max(0, at - least_words):at]))
-        return _batches(entries(), _ENTRY_SCHEMA, 5_000)
-
-    entries = texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text", "places").mapInArrow(surroundings, _ENTRY)
-    order = ("following", "doc_id", "place")
-    # Stored, because both steps below must see the same parts.
-    in_order = cut_lineage(entries.repartitionByRange(*order).sortWithinPartitions(*order))
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(compare_neighbours(_rows(batches), least_words), _MATCH_SCHEMA)
-
-    def edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The entries at both ends of a part of the sorted order that a neighbouring part may continue."""
-        first, last = [], []
-        for row in _rows(batches):
-            if not first or len(first) == 1 and row[0] != first[0][0]:
-                first.append(row)
-            last = [row] if not last else [last[-1] if last[-1][0] != row[0] else last[0], row]
-        return _batches(dict.fromkeys(first + last), _ENTRY_SCHEMA)
-
-    # A few entries per part, whatever the number of documents: one task compares them.
-    borders = in_order.mapInArrow(edges, _ENTRY).repartition(1).sortWithinPartitions(*order)
-    matches = in_order.mapInArrow(compare, _MATCH).union(borders.mapInArrow(compare, _MATCH)).distinct()
+                starts.append(possible_starts(own_places, len(words), least_words))
+                digests.append(passage_digests(words, starts[-1], least_words))
+            row = pa.array(np.repeat(np.arange(batch.num_rows), list(map(len, starts[1:]))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("low").take(row), batch.column("high").take(row), pa.array(np.concatenate(starts).astype(np.int32)),
+                 *map(pa.array, np.concatenate(digests).T)], ["low", "high", "start", "digest", "rest"])
+
+    entries = cut_lineage(
+        texts.withColumnRenamed("doc_id", "low").join(places, ["low", "text_key"]).select("low", "high", "places", "text")
+        .mapInArrow(follow, "low bigint, high bigint, start int, digest bigint, rest bigint"))
+    shared = (entries.groupBy("digest", "rest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+              .filter("low < high").withColumnRenamed("rest", "_rest"))
+    single = entries.filter("low = high").select(F.col("low").alias("doc_id"), "start", "digest", "rest")
+    matches = (join_groups(single, shared, "digest").filter("rest = _rest")
+               .select("doc_id", "start", (F.col("start") + least_words).alias("stop"), other).union(copies))
     by_start = Window.partitionBy("doc_id").orderBy("start", "stop")
     reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (matches.withColumn("starts", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
