@@ -49,28 +49,26 @@ def join_spans(spans: Column) -> Column:
         ":", F.get(names, x["kind"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", most_owners: int = 1,
-                 most_repositories: int = 100) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 4) -> DataFrame:
     """One row per document: doc_id, base spans of the three patterns, all spans, and those that look live.
 
-    A string looks live if at most most_owners owners and most_repositories repositories hold it.  All matches
-    of the patterns are reported whether they look live or not; other opaque strings only if they do, as kind
-    "owned".  Null texts count as empty; a null owner or repository counts as none.  Repeated rows get the
-    same result.
+    A string looks live unless more than most_owners owners hold it, each in a text of its own: copies of one text
+    count for one owner, and how often an owner repeats a string plays no part.  All matches of the
+    patterns are reported whether they look live or not; other opaque strings only if they do, as kind "owned".
+    Null texts count as empty; a null owner counts as none.  Repeated rows get the same result.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.concat(*(find_spans(text, kind, *rule) for kind, rule in enumerate((ASSIGN, ACCESS, HEX))))
     found = (
-        docs.select("doc_id", F.col(owner).alias("owner"), F.col(repository).alias("repository"), base.alias("base"),
+        docs.select("doc_id", F.col(owner).alias("owner"), F.xxhash64("text").alias("copy_of"), base.alias("base"),
                     find_spans(text, 3, *OPAQUE).alias("opaque"))
         .withColumn("opaque", F.filter("opaque", lambda x: ~F.exists(
             "base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))))
     rows = cut_lineage(found).withColumn("row", F.monotonically_increasing_id())
-    strings = rows.select("row", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("span")).withColumn(
+    strings = rows.select("row", "owner", "copy_of", F.explode(F.concat("base", "opaque")).alias("span")).withColumn(
         "string", F.sha2("span.value", 256))
-    spread = (strings.groupBy("string").agg(F.countDistinct("owner").alias("owners"),
-                                            F.countDistinct("repository").alias("repositories"))
-              .filter((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)))
+    spread = (strings.groupBy("string", "copy_of").agg(F.min("owner").alias("owner"))
+              .groupBy("string").agg(F.countDistinct("owner").alias("owners")).filter(F.col("owners") <= most_owners))
     live = strings.join(spread.select("string"), "string").groupBy("row").agg(F.collect_list("span").alias("live"))
     live_spans = F.coalesce("live", F.array().cast(_SPAN))
     return (rows.join(live, "row", "left")
