@@ -104,4 +104,6 @@ def test_stream_with_expiry_matches_replay(spark, request, tmp_path, which):
     for row in found:
         assert row.is_late == (row.request_id in late)
         assert row.allowed == (None if row.is_late else decided[row.request_id][2])
-    assert spark.read.parquet(f"{output}/windows/2").count() < len({row[1] for row in rows})
+    kept = sorted((tmp_path / "checkpoint" / "client-windows").iterdir())
+    assert [folder.name for folder in kept] == ["0", "1"]
+    assert spark.read.parquet(str(kept[0])).count() < len({row[1] for row in rows})

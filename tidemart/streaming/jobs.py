@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemart.operators import activity, energy, payments, throttle
-from tidemart.session import cut_lineage, ship_package
+from tidemart.session import cut_lineage
 from tidemart.sources.files import list_folder
 from tidemart.sources.schemas import ALL_SCHEMAS
 
@@ -117,15 +117,17 @@ def throttle_with_expiry(requests: DataFrame, output: str, checkpoint: str) -> S
     The clock is the newest time in the log so far.  A request more than four minutes behind it is late: it gets no
     decision and does not count.  So a window that opened five minutes before the clock can't matter any more, and
     is dropped.  Each batch stores its decisions below ``output/decisions``, and the open windows with the clock
-    below ``output/windows``.  A batch that is repeated starts from those of the batch before and writes the same
-    again.  Batches must arrive in the order of the request ids.
+    below the checkpoint, in one of two folders that take turns.  A batch that is repeated starts from those of the
+    batch before and writes the same again.  Batches must arrive in the order of the request ids.
     """
-    ship_package(requests.sparkSession)
     schema = "client_key string, window_start bigint, window_count bigint, clock bigint"
 
+    def windows_after(batch_id: int) -> str:
+        return f"{checkpoint}/client-windows/{batch_id % 2}"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = (spark.read.schema(schema).parquet(f"{output}/windows/{batch_id - 1}") if batch_id
+        before = (spark.read.schema(schema).parquet(windows_after(batch_id - 1)) if batch_id
                   else spark.createDataFrame([], schema))
         start = before.agg(F.max("clock")).first()[0]
         timed = cut_lineage(throttle.with_clock(throttle.judged_requests(batch), start))
@@ -136,12 +138,11 @@ def throttle_with_expiry(requests: DataFrame, output: str, checkpoint: str) -> S
         clock = timed.agg(F.max("clock")).first()[0]
         clock = start if clock is None else clock
         oldest = (clock or 0) - (throttle.WINDOW_SECONDS + throttle.MOST_LATE_SECONDS) * 1_000_000
-        windows = judged.filter("request_id IS NULL AND window_start IS NOT NULL").select(
-            "client_key", "window_start", "window_count").filter(F.col("window_start") >= oldest)
+        windows = throttle.open_windows(judged).filter(F.col("window_start") >= oldest)
         # The clock has a row of its own, for there may be no open window.
         (windows.withColumn("clock", F.lit(None).cast("bigint"))
          .union(spark.createDataFrame([(None, None, None, clock)], schema))
-         .write.mode("overwrite").parquet(f"{output}/windows/{batch_id}"))
+         .write.mode("overwrite").parquet(windows_after(batch_id)))
 
     return (requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
