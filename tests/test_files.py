@@ -13,12 +13,22 @@ def test_profile_of_unknown_file(spark, tmp_path):
 
 def test_only_files_with_line_breaks_are_read_in_one_task(spark, tmp_path):
     path = tmp_path / "raw_rate_plans.csv"
-    path.write_text("rate_plan,off_peak_rate,peak_rate,description\n" + "Standard,0.1,0.1,flat\n" * 50_000)
+    header = "rate_plan,off_peak_rate,peak_rate,description\n"
+    path.write_text(header + 'Standard,0.1,0.1,"flat, ""simple"""\n' * 50_000)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
     try:
         plans = files.read_csv(spark, str(path), RAW_SCHEMAS["raw_rate_plans"])
         assert plans.rdd.getNumPartitions() > 3 and plans.count() == 50_000
-        assert files.read_csv(spark, str(path), RAW_SCHEMAS["raw_rate_plans"], multi_line=True).rdd.getNumPartitions() == 1
+        path.write_text(header + 'Standard,0.1,0.1,"flat,\nsimple"\n' * 50_000)
+        plans = files.read_csv(spark, str(path), RAW_SCHEMAS["raw_rate_plans"])
+        assert plans.rdd.getNumPartitions() == 1 and plans.count() == 50_000
+        assert {row.description for row in plans.select("description").distinct().collect()} == {"flat,\nsimple"}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_line_break_in_a_file_of_one_column(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text('note\n"first\n\nhalf"\nplain\n')
+    assert [row.note for row in files.read_csv(spark, str(path)).collect()] == ["first\n\nhalf", "plain"]

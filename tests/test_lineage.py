@@ -1,5 +1,7 @@
 """Lineage jobs on small projects written here, and build order against a plain-Python search."""
 
+import json
+
 import pytest
 
 import frames
@@ -110,6 +112,7 @@ CONFIGS = {
     "{{ config(tags=['x'], materialized='table') }}": "table",
     "{{ config(tags=['x']) }} {{ config(materialized='table') }}": "view",
     "{{ ref('a') }} {{ config(materialized='table') }}": "table",
+    "{{ config(enabled=true) }} select 1 {{ config(materialized='table') }}": "view",
     "{{ config(not_materialized='table') }}": "view",
     "select 'materialized' from {{ ref('materialized=') }}": "view",
 }
@@ -155,3 +158,36 @@ def test_nodes_and_summary(spark):
         (1, "source.raw.a", "a"), (2, "source.raw.a", "a")}
     assert sorted(map(tuple, lineage.lineage_summary(nodes).collect())) == [
         (1, "retail", 8, 1, 1, 1, 1), (2, "energy", 1, 0, 0, 0, 0), (2, "retail", 1, 1, 1, 0, 0)]
+
+
+def test_published_graphs_hold_nodes_edges_and_summary(spark, sf01, tmp_path):
+    folder = str(tmp_path / "graphs")
+    graphs = {(row.user_id, row.lesson_id): row for row in lineage_jobs.publish_lineage_graph(spark, sf01, folder).collect()}
+    nodes, edges = {}, {}
+    for row in lineage_jobs.lineage_nodes(spark, sf01).collect():
+        nodes.setdefault((row.user_id, row.lesson_id), []).append(
+            (row.node_id, row.name, row.layer or "source", row.materialization, row.description))
+    for row in lineage_jobs.lineage_edges(spark, sf01).collect():
+        edges.setdefault((row.user_id, row.lesson_id), []).append((row.from_node, row.to_node))
+    columns = {(row.user_id, row.lesson_id, f"model.{row.model_name}", row.position): (row.column_name, row.expression)
+               for row in lineage_jobs.model_columns(spark, sf01).collect()}
+    summary = {row[:2]: row[2:] for row in map(tuple, lineage_jobs.lineage_summary(spark, sf01).collect())}
+    assert set(graphs) == set(summary) and len(graphs) > 5
+    for project, row in graphs.items():
+        assert [tuple(node)[:5] for node in row.nodes] == sorted(nodes[project])
+        assert [tuple(edge) for edge in row.edges] == sorted(edges.get(project, []))
+        assert tuple(row.summary) == summary[project]
+        for node in row.nodes:
+            for i, column in enumerate(node.columns):
+                assert columns.pop((*project, node.id, i + 1)) == tuple(column)
+    assert not columns
+    lines = [json.loads(line) for path in (tmp_path / "graphs").glob("part-*") for line in path.read_text().splitlines()]
+    assert {(line["user_id"], line["lesson_id"]) for line in lines} == set(graphs) and len(lines) == len(graphs)
+    assert all(node["materialization"] is None for line in lines for node in line["nodes"] if node["type"] == "source")
+
+
+def test_graph_of_small_projects(spark):
+    graph = {row.lesson_id: row for row in lineage.lineage_graphs(models_frame(spark)).filter("user_id = 2").collect()}
+    assert graph["energy"].edges == [] and graph["energy"].nodes[0].columns == []
+    assert [node.id for node in graph["retail"].nodes] == ["model.stg_a", "source.raw.a"]
+    assert [tuple(column) for column in graph["retail"].nodes[0].columns] == [(None, "*")]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import (
@@ -29,10 +29,15 @@ def stg_customers(raw: DataFrame, run_ts: datetime | None = None) -> DataFrame:
     )
 
 
+def is_order() -> Column:
+    """Whether staging keeps a raw order."""
+    return F.col("order_id").isNotNull()
+
+
 def stg_orders(raw: DataFrame, run_ts: datetime | None = None, exact: bool = False) -> DataFrame:
     """Orders with an id plus never-NULL completed and cancelled flags (exact status text)."""
     amount = F.col("amount") if exact else F.col("amount").cast("double")
-    return raw.filter(F.col("order_id").isNotNull()).select(
+    return raw.filter(is_order()).select(
         "order_id", "customer_id", F.col("order_date").cast("date").alias("order_date"),
         amount.alias("amount"), "status",
         equals_exactly("status", "completed").alias("is_completed"),

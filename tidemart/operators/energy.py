@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import (
@@ -24,11 +24,16 @@ TIME_OF_DAY_COLUMNS = [("Morning", "morning"), ("Afternoon", "afternoon"), ("Eve
 EFFICIENCY_CUTS = [(0.02, "Highly Efficient"), (0.04, "Efficient"), (0.06, "Average")]
 
 
+def is_reading() -> Column:
+    """Whether staging keeps a raw meter reading."""
+    return F.col("reading_id").isNotNull() & (F.col("kwh_consumed") >= 0)
+
+
 def stg_meter_readings(raw: DataFrame, run_ts: datetime | None = None, exact: bool = False) -> DataFrame:
     """Identified, non-negative readings (zero kept); date and hour split; time of day labelled."""
     ts = F.col("reading_datetime").cast("timestamp_ntz")
     kwh = F.col("kwh_consumed") if exact else F.col("kwh_consumed").cast("double")
-    return raw.filter(F.col("reading_id").isNotNull() & (F.col("kwh_consumed") >= 0)).select(
+    return raw.filter(is_reading()).select(
         "reading_id", "meter_id", "household_id",
         ts.alias("reading_timestamp"),
         F.to_date(ts).alias("reading_date"),

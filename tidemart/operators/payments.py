@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import (
@@ -29,12 +29,17 @@ RISK_CATEGORIES = [
 ]
 
 
+def is_payment() -> Column:
+    """Whether staging keeps a raw transaction."""
+    return F.col("amount") > 0
+
+
 def stg_transactions(raw: DataFrame, run_ts: datetime | None = None, exact: bool = False) -> DataFrame:
     """Payments with a positive amount; timestamp and date split; net amount and status flags."""
     money = (lambda c: c) if exact else (lambda c: c.cast("double"))
     gross = F.col("amount")
     fee = F.col("processing_fee")
-    return raw.filter(F.col("amount") > 0).select(
+    return raw.filter(is_payment()).select(
         "transaction_id", "merchant_id", "customer_id",
         F.col("transaction_date").cast("timestamp_ntz").alias("transaction_timestamp"),
         F.to_date("transaction_date").alias("transaction_date"),

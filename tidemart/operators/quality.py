@@ -52,11 +52,12 @@ ACCEPTED_VALUES: list[tuple[str, str, list[str]]] = [
 ]
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values that occur more than once, with their row counts."""
+def check_unique(df: DataFrame, column: str, as_text: bool = True) -> DataFrame:
+    """Non-NULL values, as text if wanted, that occur more than once, with their row counts."""
+    value = F.col(column).cast("string") if as_text else F.col(column)
     return (df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
             .filter(F.col("occurrences") > 1)
-            .select(F.col(column).cast("string").alias("value"), F.col("occurrences").cast("bigint")))
+            .select(value.alias("value"), F.col("occurrences").cast("bigint")))
 
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
@@ -125,3 +126,21 @@ def quality_report(tables: Mapping[str, DataFrame],
     if open_checks:
         raise ValueError(f"tables without a unique column: {open_checks}")
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Every different row once (NULL equals NULL), with the number of its copies."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def row_verdicts(rows: DataFrame, unique_columns: Sequence[str], not_null_columns: Sequence[str]) -> DataFrame:
+    """Adds failed_checks: the names of the checks that a row fails, an empty list for a clean one.
+
+    All rows that share a value of a unique column fail, since nothing tells which is right.
+    """
+    judged, verdicts = rows, [F.when(F.col(c).isNull(), F.lit(f"not_null {c}")) for c in not_null_columns]
+    for i, column in enumerate(unique_columns):
+        repeated = check_unique(rows, column, as_text=False).select(F.col("value").alias(f"_value_{i}"))
+        judged = judged.join(repeated, F.col(column) == F.col(f"_value_{i}"), "left")
+        verdicts.append(F.when(F.col(f"_value_{i}").isNotNull(), F.lit(f"unique {column}")))
+    return judged.select(*rows.columns, F.array_compact(F.array(*verdicts)).alias("failed_checks"))

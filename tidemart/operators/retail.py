@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import (
@@ -22,6 +22,11 @@ PERIOD_COLUMNS = [("Morning", "morning"), ("Lunch", "lunch"), ("Afternoon", "aft
 SALE_METHODS = ["credit_card", "debit_card", "cash"]
 
 
+def is_sale() -> Column:
+    """Whether staging keeps a raw sale."""
+    return F.col("sale_id").isNotNull() & (F.col("total_amount") > 0)
+
+
 def stg_sales(raw: DataFrame, run_ts: datetime | None = None, exact: bool = False) -> DataFrame:
     """Identified sales with a positive total; date and hour split; time period labelled.
 
@@ -29,7 +34,7 @@ def stg_sales(raw: DataFrame, run_ts: datetime | None = None, exact: bool = Fals
     """
     money = (lambda c: F.col(c)) if exact else (lambda c: F.col(c).cast("double"))
     ts = F.col("sale_datetime").cast("timestamp_ntz")
-    return raw.filter(F.col("sale_id").isNotNull() & (F.col("total_amount") > 0)).select(
+    return raw.filter(is_sale()).select(
         "sale_id", "store_id", "product_id",
         ts.alias("sale_timestamp"),
         F.to_date(ts).alias("sale_date"),

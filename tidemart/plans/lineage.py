@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import activity, lineage
+from tidemart.session import scratch_dir
+from tidemart.sources.files import export_json_lines
 from tidemart.sources.tables import read_table
 
 
@@ -38,3 +40,11 @@ def downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.model_build_order(_models(spark, data_dir))
+
+
+def publish_lineage_graph(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes each learner project's lineage graph as a JSON object, one per line, and returns the written graphs."""
+    folder = folder or scratch_dir(spark, "lineage-graphs")
+    graphs = lineage.lineage_graphs(_models(spark, data_dir))
+    export_json_lines(graphs, folder)
+    return spark.read.schema(graphs.schema).json(folder)

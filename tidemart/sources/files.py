@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.sources.schemas import ALL_SCHEMAS, MULTILINE_TABLES
+from tidemart.sources.schemas import ALL_SCHEMAS
 
 # Text forms of dates and times in the CSV files.
 DATE_FORMAT = "yyyy-MM-dd"
@@ -39,13 +39,18 @@ def list_csv_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return {name[:-4]: f"{folder.rstrip('/')}/{name}" for name in names}
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+def has_broken_values(spark: SparkSession, path: str) -> bool:
+    """Whether quoted values of a CSV file hold line breaks: then some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).filter(quotes % 2 == 1).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A header CSV file with a declared schema, failing on a malformed row; inferred without one.
 
-    Large files are split over many tasks.  Only a file with line breaks inside its values needs
-    ``multi_line``, which reads it in one task.
+    Large files are split over many tasks.  Only a file with line breaks inside its values is read in one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=has_broken_values(spark, path))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
@@ -70,14 +75,14 @@ def ingest_csv_folder(spark: SparkSession, folder: str, db: str, storage_root: s
     if files:
         ensure_namespace(spark, db, f"{storage_root.rstrip('/')}/{db}.db")
     for name, path in files.items():
-        full = store_table(read_csv(spark, path, ALL_SCHEMAS.get(name), name in MULTILINE_TABLES), db, name, storage_root)
+        full = store_table(read_csv(spark, path, ALL_SCHEMAS.get(name)), db, name, storage_root)
         loaded.append((name, spark.table(full).count()))
     return spark.createDataFrame(loaded, "table_name string, row_count bigint")
 
 
-def inferred_profile(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def inferred_profile(spark: SparkSession, path: str) -> DataFrame:
     """Position, name, inferred type and NULL count of every column of an unknown CSV file."""
-    df = read_csv(spark, path, multi_line=multi_line)
+    df = read_csv(spark, path)
     fields = df.schema.fields
     plain = df.toDF(*(f"c{i}" for i in range(len(fields))))  # names of unknown files may hold any sign
     return plain.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in plain.columns)).select(F.inline(F.array(*(

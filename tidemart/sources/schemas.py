@@ -75,6 +75,3 @@ ACTIVITY_SCHEMAS: dict[str, T.StructType] = {
 }
 
 ALL_SCHEMAS: dict[str, T.StructType] = {**RAW_SCHEMAS, **ACTIVITY_SCHEMAS}
-
-#: Tables whose text may hold line breaks; their CSV files can't be split.
-MULTILINE_TABLES = {"raw_fraud_flags"}
