@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import (
     as_count_decimal, as_of_date, month_boundaries, percent, range_bucket, ratio, round_half_up,
     run_instant, threshold_tier,
 )
+from tidemart.operators.ranking import with_ranks
 
 TIME_PERIODS = [(6, 10, "Morning"), (11, 14, "Lunch"), (15, 17, "Afternoon")]
 PERIOD_COLUMNS = [("Morning", "morning"), ("Lunch", "lunch"), ("Afternoon", "afternoon"), ("Evening", "evening")]
@@ -125,11 +126,7 @@ def fact_daily_sales(sales: DataFrame, stores: DataFrame, products: DataFrame,
 
 
 def dim_product(products: DataFrame, sales: DataFrame, run_ts: datetime | None = None) -> DataFrame:
-    """Sales performance, tier and two global ranks per catalogue product, keeping unsold ones.
-
-    The ranks run over the whole catalogue in one window.  The catalogue has a fixed size
-    that does not grow with sales, so the single window partition stays small.
-    """
+    """Sales performance, tier and two global ranks per catalogue product, keeping unsold ones."""
     per_product = sales.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("quantity").alias("units"),
@@ -157,13 +154,8 @@ def dim_product(products: DataFrame, sales: DataFrame, run_ts: datetime | None =
         .alias("performance_tier"),
         units.alias("_units"), revenue.alias("_revenue"),
     )
-    # Global ranks need one ordered pass; it runs over one row per catalogue product,
-    # after the sales were aggregated, and the catalogue does not grow with sales volume.
-    by_units = Window.orderBy(F.desc_nulls_last("_units"))
-    by_revenue = Window.orderBy(F.desc_nulls_last("_revenue"))
-    return base.select(
-        *[c for c in base.columns if not c.startswith("_")],
-        F.rank().over(by_units).cast("bigint").alias("popularity_rank"),
-        F.rank().over(by_revenue).cast("bigint").alias("revenue_rank"),
+    ranked = with_ranks(base, {"_units": "popularity_rank", "_revenue": "revenue_rank"})
+    return ranked.select(
+        *[c for c in base.columns if not c.startswith("_")], "popularity_rank", "revenue_rank",
         run_instant(run_ts).alias("calculated_at"),
     )

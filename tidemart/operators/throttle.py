@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemart.functions.arrow import whole_groups
 from tidemart.session import ship_package
 
 # Paths that share the strict limit (case-sensitive substrings), the strict and the default limit.
@@ -90,22 +91,6 @@ def _with_latest(judged: DataFrame) -> DataFrame:
             .withColumn("period", F.floor(F.col("latest") / _PERIOD)).drop("part", "carried", "ts_us"))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The same rows in tables that no group is split over.  Rows of a group must follow each other."""
-    held, current = [], None
-    for batch in filter(len, batches):
-        last = {key: batch.column(key)[-1] for key in keys}
-        if last != current:
-            same = [pc.equal(batch.column(key), value) for key, value in last.items()]
-            begin = len(batch) - pc.sum(same[0] if len(same) == 1 else pc.and_(*same)).as_py()
-            if held or begin:
-                yield pa.Table.from_batches([*held, batch.slice(0, begin)])
-            held, current, batch = [], last, batch.slice(begin)
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 class Periods:
     """Sorted times of many clients and periods on one axis, where the times of a group stay together."""
 
