@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import exact, language, mixing, passages, quality_model, quality_rules, scoring, secrets, simhash, tokens
+from tidemart.llm import (
+    exact, language, mixing, passages, quality_model, quality_rules, resampling, scoring, secrets, simhash, tokens,
+)
 from tidemart.sources.tables import read_table
 
 
@@ -88,3 +90,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a twentieth of the documents that look most like the benchmark's texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
