@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,7 +19,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], least_rows:
         last = {key: batch.column(key)[-1] for key in keys}
         if last != current:
             same = [pc.equal(batch.column(key), value) for key, value in last.items()]
-            begin = len(batch) - pc.sum(same[0] if len(same) == 1 else pc.and_(*same)).as_py()
+            begin = len(batch) - pc.sum(reduce(pc.and_, same)).as_py()
             if sum(map(len, held)) + begin >= least_rows:
                 yield pa.Table.from_batches([*held, batch.slice(0, begin)])
                 held, batch = [], batch.slice(begin)
