@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.llm import (
-    exact, language, mixing, passages, quality_model, quality_rules, resampling, scoring, secrets, simhash, tokens,
+    exact, language, minhash, mixing, passages, quality_model, quality_rules, resampling, scoring, secrets, simhash, tokens,
 )
 from tidemart.sources.tables import read_table
 
@@ -95,3 +95,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A draw of a twentieth of the documents that look most like the benchmark's texts."""
     return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all documents, by the four-word shingles that they share."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
