@@ -2,9 +2,9 @@
 
 Under each of many universal hash functions, two sets have the same smallest value as often as they overlap.  Sets that
 agree on all values of a band share a key.  The members of a key are first compared with one of them, the one whose own
-keys are the most crowded, which joins a group of near copies without looking at all its pairs.  Only where members of
-a key are still apart are they compared with each other, in blocks of sketches.  A pair counts as linked once the full
-sets confirm it.
+keys are the most crowded, and then with others drawn at random, which joins a group of near copies without looking at
+all its pairs.  Only sets that are still apart after that are compared with each other, in blocks.  A pair counts as linked
+once the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.arrow import whole_groups
 from tidemart.llm.batches import as_bytes, small_batches
 from tidemart.llm.components import connected_components, join_groups
+from tidemart.llm.filters import may_hold
 from tidemart.session import cut_lineage, ship_package
 
 SHINGLE = 4
@@ -28,7 +29,7 @@ BANDS, BAND_ROWS = 32, 4
 SIMILAR_PERCENT = 80
 #: Sketches of linked sets agree at least so often: five deviations below what is expected.
 _LEAST_AGREEMENT = 0.62
-_BLOCK = 1000
+_BLOCK = 4000
 _HASHES = BANDS * BAND_ROWS
 _ODD = np.random.default_rng(1).integers(0, 1 << 63, (2, _HASHES), np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -79,6 +80,21 @@ def _describe(docs: DataFrame) -> DataFrame:
         describe, "doc_id bigint, text_key string, n_shingles bigint, high bigint, low bigint, bands array<bigint>, sketch binary")
 
 
+def _still_apart(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """key, set, component and the key's size, for keys with members of several components."""
+    grouped = members.select("key", "set").join(nodes, members["set"] == nodes["node"], "left").select(
+        "key", "set", F.coalesce("component", "set").alias("component"))
+    keys = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
+    return cut_lineage(join_groups(grouped, keys.filter("least < most").select("key", "size"), "key"))
+
+
+def _drawn_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member of a key with one drawn by a hash, another one for every key."""
+    hubs = members.groupBy("key").agg(F.min_by(F.struct("set", "component"), F.xxhash64("key", "set")).alias("hub"))
+    return (join_groups(members, hubs, "key").filter("component <> hub.component")
+            .select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct())
+
+
 def _hub_pairs(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of each member of a key with the one whose keys have the most members."""
     sizes = members.groupBy("key").agg(F.count("*").alias("size"))
@@ -87,39 +103,59 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return join_groups(members, hubs, "key").filter("set <> hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _pairs_apart(members: DataFrame, nodes: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a key, are not joined yet, and whose sketches agree often enough.
+def _is_similar(left: np.ndarray, right: np.ndarray) -> bool:
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= SIMILAR_PERCENT * (len(left) + len(right) - common)
+
 
-    A key with many members is cut into blocks, and a task compares two of them.
+def compare_blocks(ids: np.ndarray, component: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, sketches: np.ndarray,
+                   sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Confirmed links between left and right rows, one for every two components that they join."""
+    component, found = component.copy(), []
+    sizes, rights = np.array(list(map(len, sets))), np.flatnonzero(is_right)
+    for i in np.flatnonzero(is_left):
+        rest = rights[component[rights] != component[i]]
+        alike = 100 * np.minimum(sizes[rest], sizes[i]) >= SIMILAR_PERCENT * np.maximum(sizes[rest], sizes[i])
+        rest = rest[alike]
+        for j in rest[(sketches[rest] == sketches[i]).mean(axis=1) >= _LEAST_AGREEMENT]:
+            if component[i] != component[j] and _is_similar(sets[i], sets[j]):
+                found.append((int(ids[i]), int(ids[j])))
+                component[component == component[j]] = component[i]
+    return found
+
+
+def _links_apart(apart: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) among sets that meet through shared keys but are in different components still.
+
+    All sets that meet, directly or through others, form a cluster.  A large one is cut into blocks, and a task
+    compares two of them.  It hands on no pairs, only links that join components.
     """
-    grouped = members.join(nodes, members["set"] == nodes["node"], "left").select(
-        "key", "set", F.coalesce("component", "set").alias("component"))
-    split = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / _BLOCK)
-    apart = join_groups(grouped, split.filter("least < most").select("key", blocks.alias("blocks")), "key").join(sketches, "set")
-    own, other = F.pmod(F.xxhash64("set"), "blocks"), F.col("other")
-    paired = (apart.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("key", F.least("block", other).alias("left"), F.greatest("block", other).alias("right"), "block", "set",
-                      "component", "sketch"))
+    firsts = apart.groupBy("key").agg(F.min("set").alias("first"))
+    clusters = connected_components(join_groups(apart, firsts, "key").select(F.col("set").alias("a"), F.col("first").alias("b")))
+    members = cut_lineage(apart.select("set", "component").distinct().withColumnRenamed("component", "joined")
+                          .join(clusters, F.col("set") == F.col("node")).select("set", "joined", F.col("component").alias("cluster")))
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    full = _full_sets(members.select("set"), sets, docs)
+    placed = (join_groups(members, sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set"), "blocks"))
+              .join(sets.select("set", "sketch"), "set").join(full, "set")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("cluster", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "set",
+                      "joined", "sketch", "hashes"))
+    groups = ["cluster", "left", "right"]
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key", "left", "right"]):
-            columns = {name: table[name].to_numpy() for name in ("key", "left", "right", "block", "set", "component")}
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, _HASHES)
-            new = np.append(True, np.any([columns[name][1:] != columns[name][:-1] for name in ("key", "left", "right")], axis=0))
-            begins = np.flatnonzero(new)
-            for begin, end in zip(begins, np.append(begins[1:], len(new)), strict=True):
-                block, ids, component = (columns[name][begin:end] for name in ("block", "set", "component"))
-                rights = np.flatnonzero(block == columns["right"][begin])
-                for i in np.flatnonzero(block == columns["left"][begin]):
-                    rest = rights[component[rights] != component[i]]
-                    near = rest[(sketch[begin + rest] == sketch[begin + i]).mean(axis=1) >= _LEAST_AGREEMENT]
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[i], ids[near])), pa.array(np.maximum(ids[i], ids[near]))],
-                                                         ["a", "b"])
-
-    groups = ["key", "left", "right"]
-    return paired.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(compare, "a bigint, b bigint").distinct()
+        for table in whole_groups(batches, groups):
+            columns = {name: table[name].to_numpy() for name in (*groups, "block", "set", "joined")}
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, _HASHES)
+            hashes = [np.frombuffer(own, np.uint64) for own in table["hashes"].to_pylist()]
+            begins = np.flatnonzero(np.append(True, np.any([columns[name][1:] != columns[name][:-1] for name in groups], axis=0)))
+            for begin, end in zip(begins, np.append(begins[1:], len(table)), strict=True):
+                own = {name: column[begin:end] for name, column in columns.items()}
+                found = compare_blocks(own["set"], own["joined"], own["block"] == own["left"], own["block"] == own["right"],
+                                       sketches[begin:end], hashes[begin:end])
+                yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return cut_lineage(placed.repartition(*groups).sortWithinPartitions(*groups).mapInArrow(compare, "a bigint, b bigint"))
 
 
 def _agree(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -129,12 +165,8 @@ def _agree(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def _confirm(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether the full sets overlap enough."""
-    def similar(left: bytes, right: bytes) -> bool:
-        left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-        common = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * common >= SIMILAR_PERCENT * (len(left) + len(right) - common)
-
-    return pa.array(map(similar, a.to_pylist(), b.to_pylist()), pa.bool_())
+    return pa.array([_is_similar(np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64))
+                     for left, right in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.bool_())
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -143,19 +175,24 @@ def _with_both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
             .join(values.select(F.col("set").alias("b"), F.col(column).alias("right")), "b"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs that the sketches, and then the full sets of their texts, confirm."""
-    agree, confirm = F.arrow_udf(_agree, "boolean"), F.arrow_udf(_confirm, "boolean")
-
+def _full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """set and hashes: all shingles of the wanted sets, from one text of each."""
     @F.arrow_udf("binary")
     def hashes(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_hashes(text).tobytes() for text in as_bytes(texts)], pa.binary())
 
+    needed = cut_lineage(sets.select("set", "text_key", F.xxhash64("text_key").alias("number")).join(wanted, "set", "left_semi"))
+    key = F.md5("text")
+    texts = (docs.select(key.alias("text_key"), "text").filter(may_hold(needed, "number")(F.xxhash64(key)))
+             .join(needed.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"]))
+    return cut_lineage(texts.join(needed, "text_key").select("set", hashes("text").alias("hashes")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs that the sketches, and then the full sets of their texts, confirm."""
+    agree, confirm = F.arrow_udf(_agree, "boolean"), F.arrow_udf(_confirm, "boolean")
     likely = cut_lineage(_with_both(pairs, sets, "sketch").filter(agree("left", "right")).select("a", "b"))
-    needed = likely.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "text_key"), "set")
-    texts = (docs.select(F.md5("text").alias("text_key"), "text").join(needed.select("text_key"), "text_key", "left_semi")
-             .dropDuplicates(["text_key"]))
-    full = cut_lineage(texts.join(needed, "text_key").select("set", hashes("text").alias("hashes")))
+    full = _full_sets(likely.select(F.explode(F.array("a", "b")).alias("set")).distinct(), sets, docs)
     return cut_lineage(_with_both(likely, full, "hashes").filter(confirm("left", "right")).select("a", "b"))
 
 
@@ -177,8 +214,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     members = cut_lineage(join_groups(banded, shared, "key"))
     links = _linked(_hub_pairs(members), sets, docs)
-    apart = _pairs_apart(members, connected_components(links), sets.select("set", "sketch"))
-    nodes = connected_components(links.union(_linked(apart, sets, docs)))
+    apart = _still_apart(members, connected_components(links))
+    links = links.union(_linked(_drawn_pairs(apart), sets, docs))
+    apart = _still_apart(apart, connected_components(links))
+    nodes = connected_components(links.union(_links_apart(apart, sets, docs)))
     named = sets.join(nodes, sets["set"] == nodes["node"], "left").select(
         "high", "low", "first_id", F.coalesce("component", "set").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
