@@ -1,9 +1,10 @@
 """Passages that several documents share, found by digests of the words that follow selected positions.
 
 The text itself selects the places to look at: the smallest hash of eight words among every 42 in a row.  Equal
-passages select equal places, and one of 50 words or more has a place among the first 42 of its words.  Around
-the places whose eight words stand in different texts, every position gets a digest of the 50 words that follow.
-Equal digests bring equal passages together, whatever other texts hold.  Only texts with such a place are moved.
+passages select equal places, and one of 50 words or more has a place among the first 42 of its words.  Before
+the places whose eight words stand in different texts, every sixth position keeps its suffix, by a digest of the 45 words
+that follow.  Where different texts have equal ones, these are extended to the left and right to all 50 words, in each of
+the six ways to do so, and equal extended suffixes meet, whatever other texts hold.  Only texts with such a place are moved.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from tidemart.session import cut_lineage, ship_package
 LEAST_WORDS = 50
 GRAM = 8
 WINDOW = LEAST_WORDS - GRAM
+#: Of the words before a place, every so many-th one starts a suffix.
+STEP = 6
 
 
 def selected_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,16 +65,24 @@ def selected_places(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def possible_starts(places: list[int], n_words: int, length: int) -> np.ndarray:
-    """Where passages of the given length start that have one of the places among their first WINDOW words."""
-    starts = np.unique(np.array(places, np.int64)[:, None] - np.arange(WINDOW))
+    """Every STEP-th position before a place, where so many words follow.
+
+    A passage with a place among its first WINDOW words has such a start among its first STEP words.
+    """
+    starts = np.unique(np.array(places, np.int64)[:, None] - np.arange(0, WINDOW, STEP))
     return starts[(starts >= 0) & (starts + length <= n_words)]
 
 
-def passage_digests(words: list[bytes], starts: np.ndarray, length: int) -> np.ndarray:
-    """128-bit digests, as two numbers each, of the words that follow each start.  They practically never clash."""
-    text, ends = b" ".join(words), np.cumsum([0, *(len(word) + 1 for word in words)])
-    passages = (text[start:end - 1] for start, end in zip(ends[starts].tolist(), ends[starts + length].tolist(), strict=True))
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, passages)), np.int64).reshape(-1, 2)
+def core_and_edges(words: list[bytes], start: int, length: int) -> tuple[int, list[int | None]]:
+    """A digest of the words from a start on, and one of the STEP - 1 words around them for each way to place these.
+
+    With i of these words before the start and the rest after the end, it is one for the passage that starts i words
+    earlier; None if that passes an end of the text.
+    """
+    around, end = STEP - 1, start + length
+    return xxhash.xxh3_64_intdigest(b" ".join(words[start:end])) - (1 << 63), [
+        xxhash.xxh3_64_intdigest(b" ".join(words[start - i:start] + [b""] + words[end:end + around - i]), i) - (1 << 63)
+        if i <= start and end + around - i <= len(words) else None for i in range(STEP)]
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -126,23 +137,34 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     places = cut_lineage(join_groups(chosen, different, "gram").groupBy("text_key")
                          .agg(*low_and_high, F.sort_array(F.collect_set("place")).alias("places")))
 
+    core = least_words - STEP + 1
+    low_and_high_of_texts = F.min("low").alias("low"), F.max("high").alias("high")
+
     def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, digests = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
-            for own_places, text in zip(batch.column("places").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                words = text.split()
-                starts.append(possible_starts(own_places, len(words), least_words))
-                digests.append(passage_digests(words, starts[-1], least_words))
-            row = pa.array(np.repeat(np.arange(batch.num_rows), list(map(len, starts[1:]))))
+            rows, starts, digests, edges = [], [], [], []
+            for row, (own_places, text) in enumerate(zip(batch.column("places").to_pylist(), batch.column("text"), strict=True)):
+                words = text.as_py().split()
+                for start in possible_starts(own_places, len(words), core).tolist():
+                    digest, around = core_and_edges(words, start, core)
+                    rows.append(row)
+                    starts.append(start)
+                    digests.append(digest)
+                    edges.append(around)
+            row = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("low").take(row), batch.column("high").take(row), pa.array(np.concatenate(starts).astype(np.int32)),
-                 *map(pa.array, np.concatenate(digests).T)], ["low", "high", "start", "digest", "rest"])
+                [batch.column("low").take(row), batch.column("high").take(row), pa.array(starts, pa.int32()),
+                 pa.array(digests, pa.int64()), pa.array(edges, pa.list_(pa.int64()))], ["low", "high", "start", "digest", "edges"])
 
     entries = cut_lineage(
         texts.filter(may_hold(places, "text_key")(F.col("text_key"))).withColumnRenamed("doc_id", "low")
         .join(places, ["low", "text_key"]).select("low", "high", "places", "text")
-        .mapInArrow(follow, "low bigint, high bigint, start int, digest bigint, rest bigint"))
-    shared = (entries.groupBy("digest", "rest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .mapInArrow(follow, "low bigint, high bigint, start int, digest bigint, edges array<bigint>"))
+    common = entries.groupBy("digest").agg(*low_and_high_of_texts).filter("low < high").select("digest")
+    entries = cut_lineage(join_groups(entries, common, "digest")).select(
+        "low", "high", "start", "digest", F.posexplode("edges").alias("before", "rest")).filter("rest IS NOT NULL").select(
+            "low", "high", (F.col("start") - F.col("before")).alias("start"), "digest", "rest")
+    shared = (entries.groupBy("digest", "rest").agg(*low_and_high_of_texts)
               .filter("low < high").withColumnRenamed("rest", "_rest"))
     single = entries.filter("low = high").select(F.col("low").alias("doc_id"), "start", "digest", "rest")
     matches = (join_groups(single, shared, "digest").filter("rest = _rest")
