@@ -7,7 +7,7 @@ from a manual is copied by many owners, a live key stays with the one it belongs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.session import cut_lineage
@@ -17,29 +17,39 @@ ACCESS = (r"AKIA[A-Z0-9]{16,}", 0, 20)
 HEX = (r"[0-9a-f]{24,}", 0, 24)
 #: Long runs of letters and digits with at least one of each.
 OPAQUE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}", 0, 20)
+RULES = (ASSIGN, ACCESS, HEX, OPAQUE)
 KINDS = ("assign", "access", "hex", "owned")
-_SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
+_OWNED = KINDS.index("owned")
 
 
-def find_spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """All matches of a pattern whose group has enough characters: start, kind, end in code points, value.
-
-    Splitting by the pattern gives the text between the matches, so lengths add up to positions.
-    """
-    matches = F.arrays_zip(
+def find_matches(text: Column, kind: int, pattern: str, group: int) -> Column:
+    """All matches of a pattern: kind, number, code points since the match before (skip), own ones (size), and the group."""
+    found = F.arrays_zip(
         F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    matches = F.transform(found, lambda match, number: F.struct(
+        F.lit(kind).alias("kind"), number.alias("number"), F.length(match["gap"]).alias("skip"), F.length(match["whole"]).alias("size"),
+        match["value"].alias("value")))
+    return F.when(text.rlike(pattern), F.filter(matches, lambda match: match["size"].isNotNull())).otherwise(
+        F.array().cast("array<struct<kind:int,number:int,skip:int,size:int,value:string>>"))
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["gap"])
-        end = start + F.coalesce(F.length(match["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(
-            F.length(match["value"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(matches, nothing, add, lambda state: state["spans"])).otherwise(
-        F.array().cast(_SPAN))
+def place_spans(rows: DataFrame) -> DataFrame:
+    """row, kind, start, end and value of each match that is long enough; other strings that touch no base span.
+
+    The lengths of a document's earlier matches and gaps add up to a position.
+    """
+    of_kind = Window.partitionBy("row", "kind").orderBy("number")
+    least = F.get(F.array(*(F.lit(rule[2]) for rule in RULES)), F.col("kind"))
+    spans = (rows.select("row", F.inline("matches")).withColumn("end", F.sum(F.col("skip") + F.col("size")).over(of_kind).cast("int"))
+             .withColumn("start", F.col("end") - F.col("size")).filter(F.length("value") >= least))
+    is_base, before = F.col("kind") != _OWNED, (Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(*before)
+    backwards = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(*before)
+    touched = (F.max(F.when(is_base, F.col("end"))).over(forwards) > F.col("start")) | (
+        F.min(F.when(is_base, F.col("start"))).over(backwards) < F.col("end"))
+    return spans.withColumn("touched", F.coalesce(touched, F.lit(False))).filter(is_base | ~F.col("touched")).select(
+        "row", "kind", "start", "end", "value")
 
 
 def join_spans(spans: Column) -> Column:
@@ -58,19 +68,16 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = 4) -
     Null texts count as empty; a null owner counts as none.  Repeated rows get the same result.
     """
     text = F.coalesce("text", F.lit(""))
-    base = F.concat(*(find_spans(text, kind, *rule) for kind, rule in enumerate((ASSIGN, ACCESS, HEX))))
-    found = (
-        docs.select("doc_id", F.col(owner).alias("owner"), F.xxhash64("text").alias("copy_of"), base.alias("base"),
-                    find_spans(text, 3, *OPAQUE).alias("opaque"))
-        .withColumn("opaque", F.filter("opaque", lambda x: ~F.exists(
-            "base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))))
-    rows = cut_lineage(found).withColumn("row", F.monotonically_increasing_id())
-    strings = rows.select("row", "owner", "copy_of", F.explode(F.concat("base", "opaque")).alias("span")).withColumn(
-        "string", F.sha2("span.value", 256))
+    matches = F.concat(*(find_matches(text, kind, *rule[:2]) for kind, rule in enumerate(RULES)))
+    rows = cut_lineage(docs.select("doc_id", F.col(owner).alias("owner"), F.xxhash64("text").alias("copy_of"), matches.alias("matches"))
+                       ).withColumn("row", F.monotonically_increasing_id())
+    spans = cut_lineage(place_spans(rows))
+    strings = spans.join(rows.select("row", "owner", "copy_of"), "row").withColumn("string", F.sha2("value", 256))
     spread = (strings.groupBy("string", "copy_of").agg(F.min("owner").alias("owner"))
               .groupBy("string").agg(F.countDistinct("owner").alias("owners")).filter(F.col("owners") <= most_owners))
-    live = strings.join(spread.select("string"), "string").groupBy("row").agg(F.collect_list("span").alias("live"))
-    live_spans = F.coalesce("live", F.array().cast(_SPAN))
-    return (rows.join(live, "row", "left")
-            .select("doc_id", "base", live_spans.alias("live"),
-                    F.concat("base", F.filter(live_spans, lambda x: x["kind"] == 3)).alias("spans")))
+    judged = strings.join(spread.select("string", F.lit(True).alias("is_live")), "string", "left")
+    span, is_base, is_live = F.struct("start", "kind", "end", "value"), F.col("kind") != _OWNED, F.coalesce("is_live", F.lit(False))
+    lists = {"base": is_base, "live": is_live, "spans": is_base | is_live}
+    found = judged.groupBy("row").agg(*(F.collect_list(F.when(wanted, span)).alias(name) for name, wanted in lists.items()))
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    return rows.select("row", "doc_id").join(found, "row", "left").select("doc_id", *(F.coalesce(name, none).alias(name) for name in lists))
