@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidemart.functions.columns import (
     as_of_date, concat_strict, days_between, equals_exactly, run_instant, threshold_tier,
 )
+from tidemart.operators.ranking import totals_before
+from tidemart.session import cut_lineage
 
 CUSTOMER_KEYS = ["customer_id", "full_name", "email", "country", "signup_date"]
 
@@ -88,3 +90,21 @@ def customer_orders(customers: DataFrame, orders: DataFrame, as_of: date | None
         threshold_tier(total_orders, [(3, "Frequent"), (2, "Regular")], "New").alias("customer_segment"),
         run_instant(run_ts).alias("calculated_at"),
     )
+
+
+def customer_revenue_shares(orders: DataFrame) -> DataFrame:
+    """Customers from highest to lowest revenue, with the share of all revenue that they and those before bring.
+
+    ``orders`` are staged with exact amounts.  Equal customers share a rank and its totals.
+    """
+    revenue = cut_lineage(orders.filter("is_completed AND customer_id IS NOT NULL").groupBy("customer_id").agg(
+        F.sum("amount").alias("revenue")).filter("revenue > 0"))
+    values = revenue.groupBy(F.col("revenue").alias("value")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("together"))
+    running = totals_before(values, "value", "customers", "together").select(
+        "value", (F.col("before_customers") + 1).cast("bigint").alias("revenue_rank"),
+        (F.col("before_together") + F.col("together")).cast("double").alias("running_revenue"))
+    everything = revenue.agg(F.sum("revenue").cast("double")).scalar()
+    return revenue.join(running, F.col("revenue") == F.col("value")).select(
+        "revenue_rank", "customer_id", F.col("revenue").cast("double").alias("revenue"), "running_revenue",
+        (F.col("running_revenue") / everything * 100).alias("running_share_pct")).orderBy(F.desc("revenue"), "customer_id")

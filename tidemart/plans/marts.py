@@ -12,7 +12,8 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemart.operators import commerce, energy, payments, retail
+from tidemart.operators import commerce, energy, payments, reach, retail
+from tidemart.session import scratch_dir
 from tidemart.sources.tables import read_table
 
 REPORT_DATE = date(2025, 1, 1)
@@ -142,3 +143,14 @@ def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_best_plan(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TS) -> DataFrame:
     readings, households, plans = _staged_energy(spark, data_dir, run_ts)
     return energy.household_best_plan(households, readings, plans)
+
+
+def customer_revenue_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return commerce.customer_revenue_shares(commerce.stg_orders(_raw(spark, data_dir, "raw_orders"), exact=True))
+
+
+def merchant_reach(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stores the summary per merchant and day below a folder, and answers the monthly periods from it."""
+    folder = folder or scratch_dir(spark, "merchant-reach")
+    reach.daily_reach(payments.stg_transactions(_raw(spark, data_dir, "raw_transactions"))).write.parquet(folder)
+    return reach.merchant_reach(spark.read.parquet(folder))
