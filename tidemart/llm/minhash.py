@@ -2,8 +2,7 @@
 
 Under each of many universal hash functions, two sets have the same smallest value as often as they overlap.  Sets that
 agree on all values of a band share a key.  The members of a key are first compared with one of them, the one whose own
-keys are the most crowded, and then with others drawn at random, which joins a group of near copies without looking at
-all its pairs.  Only sets that are still apart after that are compared with each other, in blocks.  A pair counts as linked
+keys are the most crowded, which joins a group of near copies without looking at all its pairs.  Only sets that are still apart after that are compared with each other, in blocks.  A pair counts as linked
 once the full sets confirm it.
 """
 
@@ -81,18 +80,11 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 
 def _still_apart(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """key, set, component and the key's size, for keys with members of several components."""
+    """key, set and component, for keys with members of several components."""
     grouped = members.select("key", "set").join(nodes, members["set"] == nodes["node"], "left").select(
         "key", "set", F.coalesce("component", "set").alias("component"))
-    keys = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
-    return cut_lineage(join_groups(grouped, keys.filter("least < most").select("key", "size"), "key"))
-
-
-def _drawn_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each member of a key with one drawn by a hash, another one for every key."""
-    hubs = members.groupBy("key").agg(F.min_by(F.struct("set", "component"), F.xxhash64("key", "set")).alias("hub"))
-    return (join_groups(members, hubs, "key").filter("component <> hub.component")
-            .select(F.least("set", "hub.set").alias("a"), F.greatest("set", "hub.set").alias("b")).distinct())
+    keys = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return cut_lineage(join_groups(grouped, keys.filter("least < most").select("key"), "key"))
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -212,11 +204,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("high", "low", "first_id", "any.*")).withColumn("set", F.monotonically_increasing_id())
     banded = sets.select("set", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
-    members = cut_lineage(join_groups(banded, shared, "key"))
+    # Keys that the filter lets through beside shared ones have one member and no pairs.
+    members = cut_lineage(banded.filter(may_hold(shared, "key")(F.col("key"))))
     links = _linked(_hub_pairs(members), sets, docs)
     apart = _still_apart(members, connected_components(links))
-    links = links.union(_linked(_drawn_pairs(apart), sets, docs))
-    apart = _still_apart(apart, connected_components(links))
     nodes = connected_components(links.union(_links_apart(apart, sets, docs)))
     named = sets.join(nodes, sets["set"] == nodes["node"], "left").select(
         "high", "low", "first_id", F.coalesce("component", "set").alias("component"))

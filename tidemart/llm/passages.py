@@ -134,7 +134,8 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
 
     different = (chosen.groupBy("gram").agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
                  .filter("least < most").select("gram"))
-    places = cut_lineage(join_groups(chosen, different, "gram").groupBy("text_key")
+    # What the filters let through beside shared values costs time only: extended suffixes are compared in full.
+    places = cut_lineage(chosen.filter(may_hold(different, "gram")(F.col("gram"))).groupBy("text_key")
                          .agg(*low_and_high, F.sort_array(F.collect_set("place")).alias("places")))
 
     core = least_words - STEP + 1
@@ -161,9 +162,10 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
         .join(places, ["low", "text_key"]).select("low", "high", "places", "text")
         .mapInArrow(follow, "low bigint, high bigint, start int, digest bigint, edges array<bigint>"))
     common = entries.groupBy("digest").agg(*low_and_high_of_texts).filter("low < high").select("digest")
-    entries = cut_lineage(join_groups(entries, common, "digest")).select(
+    both = F.col("digest"), F.col("rest")
+    entries = entries.filter(may_hold(common, "digest")(F.col("digest"))).select(
         "low", "high", "start", "digest", F.posexplode("edges").alias("before", "rest")).filter("rest IS NOT NULL").select(
-            "low", "high", (F.col("start") - F.col("before")).alias("start"), "digest", "rest")
+            "low", "high", (F.col("start") - F.col("before")).alias("start"), F.xxhash64(*both).alias("digest"), F.hash(*both).alias("rest"))
     shared = (entries.groupBy("digest", "rest").agg(*low_and_high_of_texts)
               .filter("low < high").withColumnRenamed("rest", "_rest"))
     single = entries.filter("low = high").select(F.col("low").alias("doc_id"), "start", "digest", "rest")
