@@ -1,7 +1,7 @@
 """Exact deduplication by recipes of content-defined chunks.
 
 A text is cut where its own bytes say so, which gives equal texts equal chunks.  Every distinct chunk
-crosses the network once, to check that chunks of one digest are equal; from then on a document is the
+crosses the network once per task, to check that chunks of one digest are equal; from then on a document is the
 ordered list of its chunk identifiers (16 bytes for some 2 kB of text), and only these lists are compared.
 """
 
@@ -55,7 +55,7 @@ def clashing_digests(docs: DataFrame, digest_bytes: int = 16) -> set[bytes]:
     """Digests that stand for more than one chunk.  Expected to be none; the number is checked."""
     def distinct_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            # A chunk that many documents share leaves a batch once, so no digest is hot in the shuffle.
+            # A chunk that many documents share leaves a batch once, and by the grouping below a task once.
             found = {chunk for text in as_bytes(batch.column("text")) for chunk in _chunks(text, digest_bytes)}
             digests, chunks = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(chunks, pa.binary())],
@@ -63,7 +63,6 @@ def clashing_digests(docs: DataFrame, digest_bytes: int = 16) -> set[bytes]:
 
     clashes = (
         docs.select("text").mapInArrow(distinct_chunks, "digest binary, chunk binary")
-        .repartition("digest")
         .groupBy("digest", "chunk").agg(F.lit(1).alias("one"))
         .groupBy("digest").agg(F.count("*").alias("chunks")).filter("chunks > 1")
         .limit(MOST_CLASHES + 1).collect())
