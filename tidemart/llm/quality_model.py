@@ -48,13 +48,17 @@ def _log_odds(rate: Column) -> Column:
 def _group_rates(groups: DataFrame, towards: str) -> DataFrame:
     """Adds rate: that of the group's documents, drawn towards another rate by a weight learned from all groups.
 
-    The variance of rates beyond what chance gives such small groups says how many documents the prior is worth.
+    The variance of rates beyond what the variance inside the groups explains says how many documents the prior
+    is worth.
     """
-    mean, n = F.col(towards), F.col("n")
-    by_chance = mean * (1 - mean) / n
-    spread, inside = groups.agg(F.sum(n * ((F.col("good") / n - mean) ** 2 - by_chance)) / F.sum(n),
-                                F.sum(n * mean * (1 - mean)) / F.sum(n)).first()
-    weight = min(inside / spread, _MOST_WEIGHT) if spread and spread > 0 else _MOST_WEIGHT
+    mean, n, good = F.col(towards), F.col("n"), F.col("good")
+    documents, parts, inside, between = groups.agg(
+        F.sum("n"), F.count("*"), F.sum(F.col("squares") - good * good / n), F.sum(n * (good / n - mean) ** 2)).first()
+    weight = _MOST_WEIGHT
+    if documents and documents > parts:
+        inside /= documents - parts
+        spread = (between - parts * inside) / documents
+        weight = min(inside / spread, _MOST_WEIGHT) if spread > 0 else _MOST_WEIGHT
     return groups.withColumn("rate", (F.col("good") + mean * (weight + _ADD_WEIGHT)) / (n + weight + _ADD_WEIGHT))
 
 
@@ -84,10 +88,10 @@ def classify_quality(docs: DataFrame, labels: DataFrame, host: str = "source", p
     bounded = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), vector_to_array("probability")[1]))
     judged = cut_lineage(model.transform(rows).select("doc_id", "host", "path", has_words.alias("has_words"),
                                                       bounded.alias("text_score")))
-    sums = (F.sum("text_score").alias("good"), F.count("*").alias("n"))
+    sums = (F.sum("text_score").alias("good"), F.sum(F.col("text_score") ** 2).alias("squares"), F.count("*").alias("n"))
     paths = judged.groupBy("host", "path").agg(*sums)
     overall = judged.agg(F.avg("text_score")).first()[0]
-    hosts = _group_rates(paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n")).withColumn(
+    hosts = _group_rates(paths.groupBy("host").agg(*(F.sum(name).alias(name) for name in ("good", "squares", "n"))).withColumn(
         "overall", F.lit(overall)), "overall").select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"))
     rates = _group_rates(paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))), "host_rate").select(
         "_host", F.col("path").alias("_path"), F.col("rate").alias("path_rate"))
