@@ -101,7 +101,15 @@ def test_near_duplicates(spark, texts):
               for (doc_id, _), value in zip(texts, prints, strict=True)]
     assert sorted(map(tuple, found), key=str) == sorted(wanted, key=str)
     kept = simhash.drop_near_duplicates(documents(spark, texts)).collect()
-    assert len(kept) == len({doc_id for _, _, doc_id in wanted})
+    assert sorted(classes[plain_fingerprint(row.text)] for row in kept) == sorted(set(classes.values()))
+    assert {row.doc_id for row in kept} == {smallest.get(component) for component in classes.values()}
+
+
+def test_unrelated_texts_stay_without_an_id_or_with_the_same(spark):
+    rows = [(None, "one two three four"), (None, "red green blue"), (None, None), (7, "some other words here"),
+            (7, "nothing alike at all"), (7, "nothing alike at all"), (None, "nothing alike at all")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(((row.doc_id, row.text) for row in kept), key=str) == sorted(rows[:5], key=str)
 
 
 def test_links_of_clustered_fingerprints(spark):

@@ -64,6 +64,7 @@ def test_texts_without_language_and_without_labels(spark):
     found = {row.doc_id: row.lang_pred for row in language.identify_languages(docs, F.lit(True)).collect()}
     assert [found[i] for i in range(1000, 1004)] == ["und", "und", "und", "en"]
     assert {row.doc_id for row in language.keep_known_languages(docs).collect()} == {*range(60), 1003}
+    assert {row.lang for row in language.keep_known_languages(docs).filter("doc_id = 1003").collect()} == {"en"}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {row.lang_pred for row in language.identify_languages(unlabelled, F.lit(True)).collect()} == {None, "und"}
     assert language.keep_known_languages(unlabelled).count() == 61

@@ -116,6 +116,10 @@ def identify_languages(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents that have a language: all but null texts and those without a letter."""
+    """The documents that have a language, with the predicted one where lang is null; columns as they came.
+
+    Null texts and those without a letter have none.  A lang that is given stays as it is.
+    """
     found = docs.withColumn("_found", language(docs, F.lit(True)))
-    return found.filter(~F.col("_found.lang_pred").eqNullSafe(UNKNOWN)).select(docs.columns)
+    return (found.filter(~F.col("_found.lang_pred").eqNullSafe(UNKNOWN))
+            .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(docs.columns))

@@ -49,13 +49,14 @@ def fingerprint(text: bytes, words_per_shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * set_bits > total).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint of every document; texts without a word, and null ones, have fingerprint 0."""
+def fingerprints(docs: DataFrame, words_per_shingle: int = 3, *more: Column) -> DataFrame:
+    """doc_id, more columns if wanted, and fingerprint of every document; texts without a word, and null ones, have fingerprint 0."""
     @F.arrow_udf("bigint")
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text, words_per_shingle) for text in as_bytes(texts)], pa.int64())
 
-    return docs.select("doc_id", of_texts("text").alias("fingerprint"))
+    ship_package(docs.sparkSession)
+    return docs.select("doc_id", *more, of_texts("text").alias("fingerprint"))
 
 
 def _flips(*flipped: int) -> int:
@@ -108,23 +109,33 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
     have fingerprint 0 and are linked like any others.  Repeated rows get the same result.  A null doc_id
     never names a component that has another one.  Other columns play no part.
     """
-    ship_package(docs.sparkSession)
     prints = cut_lineage(fingerprints(docs, words_per_shingle))
+    return join_groups(prints, _classes(prints), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _classes(prints: DataFrame) -> DataFrame:
+    """For each fingerprint its component, named by a fingerprint, and the smallest doc_id in it."""
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     nodes = connected_components(links(distinct.select("fingerprint")))
     named = (distinct.join(nodes, distinct["fingerprint"] == nodes["node"], "left")
              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("fingerprint", "component_id")
-    return join_groups(prints, classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_groups(named, smallest, "component").select("fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
-    """The documents with one of each group of near-duplicates, that of the smallest doc_id; columns as they came.
+    """The documents with one row of each group of near-duplicates, that of the smallest doc_id; columns as they came.
 
-    Rows that repeat this doc_id count as copies of it, and one of them stays.
+    Rows are told apart by doc_id and text, so unrelated texts with the same doc_id, or with none, all stay.
+    A row without a doc_id stays only if its group has no other.
     """
-    kept = (near_duplicates(docs, words_per_shingle).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept_id")).distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id"))).dropDuplicates(["_kept_id"])
-            .select(docs.columns))
+    text_hash = F.xxhash64("text")
+    prints = cut_lineage(fingerprints(docs, words_per_shingle, text_hash.alias("text_hash")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    # First by fingerprint and then by component, so that a large component meets as a few rows.
+    chosen = (prints.groupBy("fingerprint").agg(first).join(_classes(prints), "fingerprint")
+              .groupBy("component").agg(F.min("first").alias("first"))
+              .select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash")))
+    return (docs.withColumn("_text_hash", text_hash)
+            .join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash")))
+            .dropDuplicates(["_kept_id", "_kept_hash"]).select(docs.columns))
