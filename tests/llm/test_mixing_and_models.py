@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemart.llm import mixing, quality_model, scoring
-from tidemart.llm.word_model import PREDICTORS, SLOTS, TEXT_END, WordModel, count_bits
+from tidemart.llm.bit_mixing import SLOTS, BitMixer
+from tidemart.llm.word_model import KIND_BITS, KIND_PREDICTORS, KINDS, LETTERS, TEXT_END, kind_decisions, letter_decisions
 
 
 def plain_targets(sizes, weights=(3, 1, 2), share=1.5, most=2):
@@ -85,16 +86,40 @@ def test_scores_match_plain_counts_and_prefer_known_language(spark, monkeypatch)
     assert all(row.score < 0 for row in scoring.score_documents(docs.limit(9), F.lit(False)).collect())
 
 
-def test_word_probabilities_sum_to_one():
-    words = [b"ab", b"abc", b"b", TEXT_END]
-    seen = np.zeros((PREDICTORS, 2 * SLOTS))
-    counts = np.array([50, 20, 20, 10])
-    count_bits(words, counts, 100, seen)
-    model = WordModel.from_counts(seen)
-    model.refine(words, counts, 100)
-    scores = model.log10_probabilities(words)
-    assert 0.5 < (10 ** scores).sum() <= 1 and scores.argmax() == 0
-    assert (10 ** model.log10_probabilities([bytes([i]) for i in range(256)])).sum() < 1
+def test_order_of_words_counts(spark):
+    rng = random.Random(13)
+    words = sorted(set(made_up_words(rng, 300)))[:60]
+    after = {word: rng.sample(words, 3) for word in words}
+
+    def walk():
+        text = [rng.choice(words)]
+        while len(text) < 60:
+            text.append(rng.choice(after[text[-1]]))
+        return text
+
+    rows = [(i, " ".join(walk())) for i in range(400)]
+    new = [walk() for _ in range(20)]
+    rows += [(1000 + i, " ".join(text)) for i, text in enumerate(new)]
+    rows += [(2000 + i, " ".join(rng.sample(text, len(text)))) for i, text in enumerate(new)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {row.doc_id: row for row in scoring.score_documents(docs, F.col("doc_id") < 1000).collect()}
+    for i in range(20):
+        assert found[1000 + i].base_score == pytest.approx(found[2000 + i].base_score)
+        assert found[1000 + i].score > found[2000 + i].score and found[1000 + i].score > found[1000 + i].base_score
+
+
+def test_probabilities_sum_to_one():
+    seen = np.random.default_rng(14).integers(0, 50, (KIND_PREDICTORS, SLOTS, 2))
+    model = BitMixer.from_counts(seen)
+    texts = np.stack([np.full(KINDS, 7), np.full(KINDS, 600), np.arange(KINDS)], axis=1)
+    scores = np.concatenate([model.log10_probabilities(*x) for x in kind_decisions(texts.ravel(), np.full(KINDS, 3))])
+    last = scores.astype(float).reshape(KINDS, 3, KIND_BITS)[:, 2].sum(axis=1)
+    assert (10 ** last).sum() == pytest.approx(1, abs=1e-3)
+    letters = BitMixer.from_counts(seen[:len(LETTERS)])
+    total = np.zeros(256)
+    for slots, bits, owner in letter_decisions([bytes([i]) for i in range(256)]):
+        np.add.at(total, owner, letters.log10_probabilities(slots, bits))
+    assert 0 < (10 ** total).sum() < 1
 
 
 def test_quality_of_held_out_documents_and_of_hosts(spark):

@@ -1,4 +1,9 @@
-"""Language-model scores of documents from corpus-wide word counts and a context-mixing word model."""
+"""Language-model scores of documents: logistic mixing of bit predictors over the running text.
+
+A word is told in two steps.  The bits of its kind are predicted from the kinds of the words before it.  Within
+the kind, a word known from training has its share of the kind's occurrences there; all known words count,
+however rare, in a table that grows with the corpus.  An unknown word is told letter by letter.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.word_model import PREDICTORS, SLOTS, TEXT_END, WordModel, count_bits
+from tidemart.llm.batches import small_batches
+from tidemart.llm.bit_mixing import fit_bits
+from tidemart.llm.word_model import (
+    KIND_PREDICTORS, KINDS, LETTERS, MOST_HEADS, TEXT_END, kind_by_ending, kind_decisions, letter_decisions,
+)
 from tidemart.session import cut_lineage, ship_package
 
 #: At most so many of the most frequent words go to every task; all others are looked up by a join.
 FREQUENT_WORDS = 200_000
-#: About how many words the weights of the model are learned from, drawn in proportion to their counts.
-WEIGHT_SAMPLE = 100_000
+#: One of so many training documents, and known words, is for the weights of the predictors and not for their counts.
+WEIGHING = 16
 
 
 def split_words(text: bytes | None) -> list[bytes]:
@@ -57,75 +66,110 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
     return words.filter(step >= least) if least is not None else words.limit(0)
 
 
-def fit_word_model(words: DataFrame, total: int) -> WordModel:
-    """Counts the bits of all training words on the executors; the tables have a fixed size."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((PREDICTORS, 2 * SLOTS))
-        for batch in batches:
-            count_bits(batch.column("word").to_pylist(), batch.column("c").to_numpy(), total, seen)
-        slots = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(seen.ravel()[slots])], ["slot", "n"])
-
-    known = words.filter("c > 0").select("word", "c")
-    summed = known.mapInArrow(count, "slot int, n double").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(PREDICTORS * 2 * SLOTS)
-    seen[summed["slot"].to_numpy()] = summed["n"].to_numpy()
-    model = WordModel.from_counts(seen.reshape(PREDICTORS, -1))
-    # Frequent words are drawn for sure and count as often as they occur; of the others each stands for many.
-    each = max(1.0, total / WEIGHT_SAMPLE)
-    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) * each < F.col("c") * float(1 << 30)
-    sample = (known.filter(drawn).select("word", F.greatest("c", F.lit(each)).alias("stands_for"))
-              .orderBy(F.xxhash64("word", F.lit(1)), "word").limit(2 * WEIGHT_SAMPLE).toArrow())
-    model.refine(sample["word"].to_pylist(), sample["stands_for"].to_numpy(), total)
-    return model
+def _for_weights(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value, F.lit(WEIGHING)), F.lit(WEIGHING)) == 0
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """One row per document, scored by what the rows where training is true hold.
 
     n_tokens: words and one end; n_known: those seen in training; train_tokens: all tokens there; base_score:
-    log10 probability by smoothed word frequency; score: that of the word model; bits_per_byte: the latter as
-    bits for each byte of the text.  Null texts count as empty: they have the end only.  Repeated rows count
-    as often as they occur and get the same result.  Without training rows every word is unknown.
+    log10 probability by smoothed word frequency; score: that of the running text, whose words depend on the three
+    before; bits_per_byte: the latter as bits for each byte of the text.  Null texts count as empty: they have the
+    end only.  Repeated rows count as often as they occur and get the same result.  Without training rows every
+    word is unknown.
     """
     spark = docs.sparkSession
     ship_package(spark)
     counted = cut_lineage(count_words(docs, training))
     total, distinct = counted.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    model = spark.sparkContext.broadcast(fit_word_model(counted, total))
+    known = F.col("c") > 0
+    heads = {bytes(row["word"]): kind for kind, row in enumerate(
+        counted.filter(known).orderBy(F.desc("c"), "word").limit(MOST_HEADS).collect(), 1)}
 
-    @F.arrow_udf("double")
-    def word_score(words: pa.Array) -> pa.Array:
-        return pa.array(model.value.log10_probabilities(words.to_pylist()))
+    def kind_of(word: bytes) -> int:
+        return heads.get(word) or kind_by_ending(word)
+
+    def letters(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((slots, bits) for slots, bits, _ in letter_decisions(batch.column("word").to_pylist()))
 
-    words = cut_lineage(counted.select(
-        "word", "n", (F.col("c") > 0).cast("long").alias("known"),
-        F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1))).alias("base"), word_score("word").alias("score")))
+    spelled = counted.filter(known).select("word")
+    speller = spark.sparkContext.broadcast(fit_bits(
+        spelled.filter(~_for_weights(F.col("word"))), spelled.filter(_for_weights(F.col("word"))), letters, len(LETTERS)))
+
+    @F.arrow_udf("int")
+    def kinds(words: pa.Array) -> pa.Array:
+        return pa.array(map(kind_of, words.to_pylist()), pa.int32())
+
+    @F.arrow_udf("double")
+    def spelling(words: pa.Array) -> pa.Array:
+        """For words that are not null."""
+        found = np.zeros(len(words))
+        places = np.flatnonzero(words.is_valid().to_numpy(zero_copy_only=False))
+        for slots, bits, owner in letter_decisions(words.drop_null().to_pylist()):
+            np.add.at(found, places[owner], speller.value.log10_probabilities(slots, bits))
+        return pa.array(found)
+
+    # What words that were seen once make up of a kind is what words never seen will make up of it.
+    of_kind = (counted.withColumn("kind", kinds("word")).groupBy("kind")
+               .agg(F.sum("c").alias("size"), ((F.count_if(F.col("c") == 1) + 0.5) / (F.sum("c") + 1)).alias("new")))
+    word, size, new = F.col("c") / F.col("size"), F.col("size"), F.col("new")
+    words = cut_lineage(
+        counted.withColumn("kind", kinds("word")).join(F.broadcast(of_kind), "kind").select(
+            "word", "n", "kind", known.cast("long").alias("known"),
+            F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1))).alias("base"),
+            F.when(known, F.log10(word * (1 - F.least(new, F.lit(0.5))))).otherwise(
+                F.log10(F.when(size > 0, F.least(new, F.lit(0.5))).otherwise(1.0)) + spelling(F.when(~known, F.col("word")))
+            ).alias("score")))
     frequent = most_frequent(words, FREQUENT_WORDS).toArrow()
     table = spark.sparkContext.broadcast((
-        {word: i for i, word in enumerate(frequent["word"].to_pylist())},
+        {word: i for i, word in enumerate(frequent["word"].to_pylist())}, frequent["kind"].to_numpy(),
         np.stack([frequent[name].to_numpy() for name in ("known", "base", "score")], axis=1)))
 
+    def places_and_kinds(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Of each word its row in the table, or -1, and its kind."""
+        places, kinds_there, _ = table.value
+        at = np.fromiter((places.get(word, -1) for word in found), np.int64, len(found))
+        own = kinds_there[at] if len(kinds_there) else np.zeros(len(at), np.int64)
+        for i in np.flatnonzero(at < 0):
+            own[i] = kind_of(found[i])
+        return at, own
+
+    def running_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in small_batches([batch]):
+            own = [places_and_kinds(split_words(text.as_py()))[1] for text in part.column("text")]
+            yield from kind_decisions(np.concatenate(own), np.array([len(x) for x in own]))
+
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    weighs = _for_weights(F.coalesce("text", F.lit(b"")))
+    order = spark.sparkContext.broadcast(fit_bits(
+        texts.filter(F.col("learn") & ~weighs).select("text"), texts.filter(F.col("learn") & weighs).select("text"),
+        running_text, KIND_PREDICTORS))
+
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, values = table.value
-        for batch in batches:
-            rows, sizes, rare = [], [], []
+        values = table.value[2]
+        for batch in small_batches(batches):
+            rows, sizes, rare, own = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = split_words(text)
-                at = np.array([places.get(word, -1) for word in found])
+                at, kinds_here = places_and_kinds(found)
                 rows.append(values[at[at >= 0]].sum(axis=0) if len(values) else np.zeros(3))
                 sizes.append((len(found), len(text or b"")))
                 rare.append([found[i] for i in np.flatnonzero(at < 0)])
+                own.append(kinds_here)
             sums, lengths = np.array(rows).reshape(-1, 3), np.array(sizes, np.int64).reshape(-1, 2)
+            by_bit = [order.value.log10_probabilities(*x) for x in kind_decisions(np.concatenate(own), lengths[:, 0])]
+            starts = np.cumsum(lengths[:, 0]) - lengths[:, 0]
+            by_word = np.concatenate(by_bit).astype(float).reshape(-1, KINDS.bit_length() - 1).sum(axis=1)
+            sums[:, 2] += np.add.reduceat(by_word, starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("learn"), *map(pa.array, lengths.T),
                  pa.array(sums[:, 0].astype(np.int64)), *map(pa.array, sums[:, 1:].T), pa.array(rare, pa.list_(pa.binary()))],
                 ["doc_id", "learn", "n_tokens", "n_bytes", "n_known", "base_score", "score", "rare"])
 
-    scored = cut_lineage(
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"), training.alias("learn")).mapInArrow(
-            look_up, "doc_id bigint, learn boolean, n_tokens bigint, n_bytes bigint, n_known bigint, base_score double, "
-                     "score double, rare array<binary>")).withColumn("row", F.monotonically_increasing_id())
+    scored = cut_lineage(texts.mapInArrow(
+        look_up, "doc_id bigint, learn boolean, n_tokens bigint, n_bytes bigint, n_known bigint, base_score double, "
+                 "score double, rare array<binary>").withColumn("row", F.monotonically_increasing_id()))
     rest = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
             .groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in ("known", "base", "score"))))
 

@@ -1,132 +1,79 @@
-"""Probabilities of words from a mix of bit predictors.
+"""What the bits of a text are: kinds of words, coded in the order of the text, and letters of unknown words.
 
-A word is coded byte by byte and bit by bit.  Each predictor looks at another number of bytes before, hashes
-them together with the bits of the byte known so far, and answers with the log-odds it has seen there.  The
-last one looks at the whole word so far, but learns only frequent words, for which its table has room.  How often
-it has seen that beginning chooses the set of weights that adds the answers up.  A last table corrects the sum by
-how often bits really were set at such a sum.
+The most frequent words are kinds of their own.  All others are sorted by how they end, which tells much of
+their language and grammar, and can be seen without looking the word up.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 
-#: Bytes before that the predictors see; within the word only, so a word's probability is the same everywhere.
-ORDERS = (1, 2, 3, 4)
-PREDICTORS = len(ORDERS) + 1
-SLOTS = 1 << 19
-GATES = 16
-#: The share of all words that a word must have for the predictor of whole words to learn it.
-FREQUENT = 2e-6
-STEPS = 33
+from tidemart.llm.bit_mixing import hashed_slots
+
+KIND_BITS = 10
+KINDS = 1 << KIND_BITS
+#: Kinds from 1 on are frequent words, in order; 0 stands before the text; the other half are endings.
+MOST_HEADS = KINDS // 2 - 1
+KIND_PREDICTORS = 5
+#: Letters before that the predictors of letters see.
+LETTERS = (1, 2, 3, 4)
 #: Ends every word; a text ends with a word of its own.
 WORD_END, TEXT_END = b" ", b"\n"
-_BLOCK = 1 << 16
-_PRIOR = 0.4
-
-
-def bit_decisions(words: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """In blocks: which words, and for every bit its word in the block, slots by predictor, and value."""
+_BLOCK = 1 << 15
+
+
+def kind_by_ending(word: bytes) -> int:
+    return KINDS // 2 + zlib.crc32(word[-3:]) % (KINDS // 2)
+
+
+def kind_decisions(kinds: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slots and bits for the kinds of all words of several texts, in blocks; lengths are those of the texts.
+
+    The predictors see nothing, the word before, the one before that, both, and the last three.
+    """
+    place = np.arange(len(kinds)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    kinds = kinds.astype(np.uint32)
+    before = []
+    for back in (1, 2, 3):
+        shifted = np.zeros_like(kinds)
+        shifted[back:] = kinds[:-back]
+        before.append(np.where(place >= back, shifted, 0).astype(np.uint32))
+    one, two, three = before
+    both = one * np.uint32(KINDS) + two
+    contexts = (np.zeros_like(one), one + np.uint32(1 << 21), two + np.uint32(1 << 22), (both + np.uint32(1)) * np.uint32(0x2C1B3C6D),
+                ((both + np.uint32(7)) * np.uint32(0x297A2D39) + three) * np.uint32(0x2C1B3C6D))
+    order = (0, 1, 2, 4, 3)  # the last one chooses the weights
+    down = np.arange(KIND_BITS, 0, -1, dtype=np.uint32)
+    for start in range(0, len(kinds), _BLOCK):
+        own = kinds[start:start + _BLOCK, None]
+        node = (own | np.uint32(KINDS)) >> down
+        slots = np.stack([hashed_slots(contexts[i][start:start + _BLOCK], node).ravel() for i in order])
+        yield slots, (own >> (down - np.uint32(1)) & np.uint32(1)).ravel()
+
+
+def letter_decisions(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slots and bits for the letters of words and their ends, in blocks, and the word that each bit is of."""
     start = 0
     while start < len(words):
         stop, size = start, 0
         while stop < len(words) and (stop == start or size + len(words[stop]) < _BLOCK):
             size += len(words[stop]) + 1
             stop += 1
-        coded = [word if word == TEXT_END else word + WORD_END for word in words[start:stop]]
+        coded = [word + WORD_END for word in words[start:stop]]
         lengths = np.array([len(word) for word in coded])
         text = np.frombuffer(b"".join(coded), np.uint8).astype(np.uint32)
-        owner = np.repeat(np.arange(len(coded)), lengths)
         place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        known = ((text[:, None] | 256) >> np.arange(8, 0, -1, dtype=np.uint32)) * np.uint32(0x9E3779B1)
-        slots = np.empty((PREDICTORS, len(text), 8), np.uint32)
-
-        def look_up(predictor: int, context: np.ndarray) -> None:
-            mixed = ((context ^ context >> 15)[:, None] + known) * np.uint32(0x85EBCA6B)
-            slots[predictor] = (mixed ^ mixed >> 13) * np.uint32(0xC2B2AE35) >> np.uint32(33 - SLOTS.bit_length())
-
-        context = np.zeros(len(text), np.uint32)
-        for back in range(1, max(ORDERS) + 1):
+        node = (text[:, None] | np.uint32(256)) >> np.arange(8, 0, -1, dtype=np.uint32)
+        context, slots = np.zeros(len(text), np.uint32), []
+        for back in range(1, max(LETTERS) + 1):
             before = np.zeros(len(text), np.uint32)
-            before[back:] = text[:-back] if back < len(text) else 0
+            before[back:] = text[:-back]
             context = (context + np.where(place >= back, before + 1, 0).astype(np.uint32)) * np.uint32(0x2C1B3C6D)
-            if back in ORDERS:
-                look_up(ORDERS.index(back), context)
-        powers = np.cumprod(np.full(lengths.max(), 0x5851F42D4C957F2D, np.uint64))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum((text + np.uint64(1)) * powers[place])])
-        so_far = sums[:-1] - np.repeat(sums[np.cumsum(lengths) - lengths], lengths)
-        look_up(PREDICTORS - 1, (so_far * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32))
-        bits = text[:, None] >> np.arange(7, -1, -1, dtype=np.uint32) & 1
-        yield slice(start, stop), np.repeat(owner, 8), slots.reshape(PREDICTORS, -1), bits.ravel()
+            if back in LETTERS:
+                slots.append(hashed_slots(context, node).ravel())
+        bits = text[:, None] >> np.arange(7, -1, -1, dtype=np.uint32) & np.uint32(1)
+        yield np.stack(slots), bits.ravel(), np.repeat(np.arange(start, stop), 8 * lengths)
         start = stop
-
-
-def count_bits(words: list[bytes], counts: np.ndarray, total: int, into: np.ndarray) -> None:
-    """Adds how often each slot saw a clear and a set bit: into has a row per predictor, slot and value."""
-    for block, owner, slots, bits in bit_decisions(words):
-        weight = counts[block][owner]
-        for k, own in enumerate(slots):
-            learned = weight * (weight >= FREQUENT * total) if k == PREDICTORS - 1 else weight
-            into[k] += np.bincount(2 * own + bits, learned, minlength=2 * SLOTS)
-
-
-@dataclass
-class WordModel:
-    """seen: by predictor, times a slot saw a clear bit and a set one.  weights: by gate and predictor."""
-
-    seen: np.ndarray
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    @classmethod
-    def from_counts(cls, seen: np.ndarray) -> WordModel:
-        return cls(seen.astype(np.float32), np.full((GATES, PREDICTORS), 1.5 / PREDICTORS),
-                   np.tile(np.linspace(-8, 8, STEPS), (GATES, 1)))
-
-    def _opinions(self, slots: np.ndarray, bits: np.ndarray, left_out: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds by predictor, and the gate; left_out occurrences of the bit itself are taken back beforehand."""
-        clear, is_set = (np.stack([table[2 * own + value] for table, own in zip(self.seen, slots, strict=True)])
-                         for value in (0, 1))
-        clear = np.maximum(clear - left_out * (1 - bits), 0)
-        is_set = np.maximum(is_set - left_out * bits, 0)
-        gate = np.minimum(np.log2(1 + clear[-1] + is_set[-1]).astype(int), GATES - 1)
-        return np.log((is_set + _PRIOR) / (clear + _PRIOR)), gate
-
-    def refine(self, words: list[bytes], occurrences: np.ndarray, total: int, rate: float = 0.05) -> None:
-        """Learns weights online, part by part, and then the corrections, from words that were counted before."""
-        sums, mean = np.zeros((2, GATES, STEPS)), occurrences.mean() if len(words) else 1.0
-        squares = np.full((GATES, PREDICTORS), 1e-3)
-        for learning in (True, True, False):
-            for block, owner, slots, bits in bit_decisions(words):
-                importance = (occurrences[block] / mean)[owner]
-                once = np.ones((PREDICTORS, len(bits)))
-                once[-1] = (occurrences[block] >= FREQUENT * total)[owner]
-                opinions, gate = self._opinions(slots, bits, once)
-                for part in np.array_split(np.arange(len(bits)), 1 + len(bits) // 4096 * learning):
-                    mixed = np.einsum("ki,ik->i", opinions[:, part], self.weights[gate[part]])
-                    if not learning:
-                        step = np.rint((np.clip(mixed, -8, 8) + 8) * 2).astype(int)
-                        for value in (0, 1):
-                            np.add.at(sums[value], (gate, step), importance * (bits == value))
-                        continue
-                    error = (bits[part] - 1 / (1 + np.exp(-mixed))) * importance[part]
-                    slope = np.stack([np.bincount(gate[part], error * opinion, GATES) for opinion in opinions[:, part]], axis=1)
-                    squares += slope ** 2
-                    self.weights += rate * slope / np.sqrt(squares)
-        prior = 20 / (1 + np.exp(-np.linspace(-8, 8, STEPS)))
-        self.corrections = np.log((sums[1] + prior) / (sums[0] + 20 - prior))
-
-    def log10_probabilities(self, words: list[bytes]) -> np.ndarray:
-        result = np.zeros(len(words))
-        for block, owner, slots, bits in bit_decisions(words):
-            opinions, gate = self._opinions(slots, bits, 0.0)
-            mixed = np.einsum("ki,ik->i", opinions, self.weights[gate])
-            scaled = (np.clip(mixed, -7.99, 7.99) + 8) * 2
-            low = scaled.astype(int)
-            corrected = self.corrections[gate, low] * (1 - scaled + low) + self.corrections[gate, low + 1] * (scaled - low)
-            log_odds = (mixed + corrected) / 2
-            result[block] = -np.bincount(owner, np.logaddexp(0, np.where(bits, -log_odds, log_odds))) / np.log(10)
-        return result
