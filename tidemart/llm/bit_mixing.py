@@ -87,14 +87,14 @@ def fit_bits(rows: DataFrame, weighing: DataFrame, decisions: Decisions, predict
     schema = "piece bigint, tasks bigint, counts binary"
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((predictors, 2 * SLOTS), np.int64)
+        seen = np.zeros((predictors, 2 * SLOTS), np.uint32)  # of one task, so they stay small
         for batch in batches:
             for slots, bits in decisions(batch):
                 for table, own in zip(seen, slots, strict=True):
-                    np.add.at(table, 2 * own.astype(np.int64) + bits, 1)
+                    np.add.at(table, 2 * own.astype(np.int64) + bits, np.uint32(1))
         for piece, counts in enumerate(seen.reshape(-1, _PIECE)):
             if counts.any():
-                yield pa.RecordBatch.from_pydict({"piece": [piece], "counts": [zlib.compress(counts.tobytes(), 1)]})
+                yield pa.RecordBatch.from_pydict({"piece": [piece], "counts": [zlib.compress(counts.astype(np.int64).tobytes(), 1)]})
 
     pieces = rows.mapInArrow(count, "piece bigint, counts binary").select(
         "piece", F.floor(F.spark_partition_id() / _TASKS).alias("tasks"), "counts")
@@ -119,6 +119,7 @@ def fit_bits(rows: DataFrame, weighing: DataFrame, decisions: Decisions, predict
 
     averages = (weighing.mapInArrow(learn, "place bigint, n double, weight double").groupBy("place")
                 .agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).collect())
+    shared.destroy()
     for row in averages:
         mixer.weights.ravel()[row["place"]] = row["weight"]
     return mixer

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.batches import small_batches
 from tidemart.llm.bit_mixing import fit_bits
 from tidemart.llm.word_model import (
-    KIND_PREDICTORS, KINDS, LETTERS, MOST_HEADS, TEXT_END, kind_by_ending, kind_decisions, letter_decisions,
+    KIND_BITS, KIND_PREDICTORS, LETTERS, MOST_HEADS, TEXT_END, kind_by_ending, kind_decisions, letter_decisions,
 )
 from tidemart.session import cut_lineage, ship_package
 
@@ -90,6 +90,22 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     def kind_of(word: bytes) -> int:
         return heads.get(word) or kind_by_ending(word)
 
+    def running_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in small_batches([batch]):
+            known_kinds, own, lengths = {}, [], []
+            for text in part.column("text"):
+                found = split_words(text.as_py())
+                known_kinds.update((word, kind_of(word)) for word in set(found).difference(known_kinds))
+                own.append(np.fromiter(map(known_kinds.get, found), np.int64, len(found)))
+                lengths.append(len(found))
+            yield from kind_decisions(np.concatenate(own), np.array(lengths))
+
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    weighs = _for_weights(F.coalesce("text", F.lit(b"")))
+    order = spark.sparkContext.broadcast(fit_bits(
+        texts.filter(F.col("learn") & ~weighs).select("text"), texts.filter(F.col("learn") & weighs).select("text"),
+        running_text, KIND_PREDICTORS))
+
     def letters(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         return ((slots, bits) for slots, bits, _ in letter_decisions(batch.column("word").to_pylist()))
 
@@ -121,6 +137,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
             F.when(known, F.log10(word * (1 - F.least(new, F.lit(0.5))))).otherwise(
                 F.log10(F.when(size > 0, F.least(new, F.lit(0.5))).otherwise(1.0)) + spelling(F.when(~known, F.col("word")))
             ).alias("score")))
+    speller.destroy()  # the words are stored
     frequent = most_frequent(words, FREQUENT_WORDS).toArrow()
     table = spark.sparkContext.broadcast((
         {word: i for i, word in enumerate(frequent["word"].to_pylist())}, frequent["kind"].to_numpy(),
@@ -135,17 +152,6 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
             own[i] = kind_of(found[i])
         return at, own
 
-    def running_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in small_batches([batch]):
-            own = [places_and_kinds(split_words(text.as_py()))[1] for text in part.column("text")]
-            yield from kind_decisions(np.concatenate(own), np.array([len(x) for x in own]))
-
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
-    weighs = _for_weights(F.coalesce("text", F.lit(b"")))
-    order = spark.sparkContext.broadcast(fit_bits(
-        texts.filter(F.col("learn") & ~weighs).select("text"), texts.filter(F.col("learn") & weighs).select("text"),
-        running_text, KIND_PREDICTORS))
-
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = table.value[2]
         for batch in small_batches(batches):
@@ -158,10 +164,10 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 rare.append([found[i] for i in np.flatnonzero(at < 0)])
                 own.append(kinds_here)
             sums, lengths = np.array(rows).reshape(-1, 3), np.array(sizes, np.int64).reshape(-1, 2)
-            by_bit = [order.value.log10_probabilities(*x) for x in kind_decisions(np.concatenate(own), lengths[:, 0])]
+            by_word = [order.value.log10_probabilities(*x).reshape(-1, KIND_BITS).sum(axis=1, dtype=float)
+                       for x in kind_decisions(np.concatenate(own), lengths[:, 0])]
             starts = np.cumsum(lengths[:, 0]) - lengths[:, 0]
-            by_word = np.concatenate(by_bit).astype(float).reshape(-1, KINDS.bit_length() - 1).sum(axis=1)
-            sums[:, 2] += np.add.reduceat(by_word, starts)
+            sums[:, 2] += np.add.reduceat(np.concatenate(by_word), starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("learn"), *map(pa.array, lengths.T),
                  pa.array(sums[:, 0].astype(np.int64)), *map(pa.array, sums[:, 1:].T), pa.array(rare, pa.list_(pa.binary()))],
