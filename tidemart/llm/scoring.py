@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemart.llm.batches import small_batches
 from tidemart.llm.bit_mixing import fit_bits
 from tidemart.llm.word_model import (
-    KIND_BITS, KIND_PREDICTORS, LETTERS, MOST_HEADS, TEXT_END, kind_by_ending, kind_decisions, letter_decisions,
+    KIND_BITS, KIND_PREDICTORS, LETTERS, MOST_HEADS, TEXT_END, ending_kind, kind_by_ending, kind_decisions, letter_decisions,
 )
 from tidemart.session import cut_lineage, ship_package
 
@@ -113,10 +113,6 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     speller = spark.sparkContext.broadcast(fit_bits(
         spelled.filter(~_for_weights(F.col("word"))), spelled.filter(_for_weights(F.col("word"))), letters, len(LETTERS)))
 
-    @F.arrow_udf("int")
-    def kinds(words: pa.Array) -> pa.Array:
-        return pa.array(map(kind_of, words.to_pylist()), pa.int32())
-
     @F.arrow_udf("double")
     def spelling(words: pa.Array) -> pa.Array:
         """For words that are not null."""
@@ -126,12 +122,16 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
             np.add.at(found, places[owner], speller.value.log10_probabilities(slots, bits))
         return pa.array(found)
 
+    frequent_kinds = spark.createDataFrame(pa.table({
+        "word": pa.array(heads.keys(), pa.binary()), "head": pa.array(heads.values(), pa.int64())}))
+    sorted_words = (counted.join(F.broadcast(frequent_kinds), "word", "left")
+                    .withColumn("kind", F.coalesce("head", ending_kind(F.col("word")))).drop("head"))
     # What words that were seen once make up of a kind is what words never seen will make up of it.
-    of_kind = (counted.withColumn("kind", kinds("word")).groupBy("kind")
+    of_kind = (sorted_words.groupBy("kind")
                .agg(F.sum("c").alias("size"), ((F.count_if(F.col("c") == 1) + 0.5) / (F.sum("c") + 1)).alias("new")))
     word, size, new = F.col("c") / F.col("size"), F.col("size"), F.col("new")
     words = cut_lineage(
-        counted.withColumn("kind", kinds("word")).join(F.broadcast(of_kind), "kind").select(
+        sorted_words.join(F.broadcast(of_kind), "kind").select(
             "word", "n", "kind", known.cast("long").alias("known"),
             F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1))).alias("base"),
             F.when(known, F.log10(word * (1 - F.least(new, F.lit(0.5))))).otherwise(

@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tidemart.llm.bit_mixing import hashed_slots
 
@@ -29,6 +31,11 @@ def kind_by_ending(word: bytes) -> int:
     return KINDS // 2 + zlib.crc32(word[-3:]) % (KINDS // 2)
 
 
+def ending_kind(word: Column) -> Column:
+    """The same for a column of binary words."""
+    return F.crc32(F.substring(word, -3, 3)) % (KINDS // 2) + KINDS // 2
+
+
 def kind_decisions(kinds: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Slots and bits for the kinds of all words of several texts, in blocks; lengths are those of the texts.
 
