@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.columns import display_label, hashed_id
@@ -20,6 +20,8 @@ STEP_NAMES = ["sandbox_initialized", "lesson_completed"]
 # Score added per counted action, and the ceiling a score cannot pass without a passed validation.
 ACTION_POINTS = {"initialize": 20, "run_models": 20, "run_query": 10}
 MAX_PROGRESS = 100
+# What learners do in a lesson, in order; only a passed validation counts.
+FUNNEL = ["view_page", "initialize", "run_seeds", "run_models", "run_query", "validate"]
 
 
 def _counted_events(requests: DataFrame) -> DataFrame:
@@ -240,3 +242,38 @@ def step_labels(requests: DataFrame, extra_steps: Sequence[str] = STEP_NAMES) ->
     steps = requests.sparkSession.createDataFrame([(s,) for s in extra_steps], "name string")
     names = actions.unionByName(steps).distinct()
     return names.select("name", display_label("name").alias("label"))
+
+
+def lesson_funnel(requests: DataFrame) -> DataFrame:
+    """Per lesson and step: how many learners got there in order, and their median hours since the step before.
+
+    A step is reached by the first such request after the one that reached the step before.  Each step's requests are
+    joined to what learners had reached and reduced to the first one, so a busy learner's requests need not be sorted
+    in one task.  A median keeps the distinct waits of its lesson and step, with their counts, in one task.
+    """
+    keys = ["user_id", "lesson_id"]
+    events = requests.filter(F.col("user_id").isNotNull() & F.col("lesson_id").isNotNull())
+    place = F.struct("ts", "request_id")
+
+    def is_step(action: str) -> Column:
+        found = (F.col("action") == action) & F.col("ts").isNotNull()
+        return found & F.col("passed") if action == "validate" else found
+
+    reached, times = events.groupBy(*keys).agg(F.min(F.when(is_step(FUNNEL[0]), place)).alias("at_1")), ["at_1"]
+    for step, action in enumerate(FUNNEL[1:], 2):
+        those = events.filter(is_step(action)).select(*(F.col(key).alias(f"own_{key}") for key in keys), place.alias("at"))
+        same = [F.col(key) == F.col(f"own_{key}") for key in keys]
+        reached = (reached.join(those, [*same, F.col("at") > F.col(times[-1])], "left")
+                   .groupBy(*keys, *times).agg(F.min("at").alias(f"at_{step}")))
+        times.append(f"at_{step}")
+
+    def micros(name: str) -> Column:
+        return F.unix_micros(F.col(f"{name}.ts").cast("timestamp"))
+
+    steps = [F.struct(F.lit(step).cast("bigint").alias("step"), F.lit(action).alias("action"),
+                      F.col(f"at_{step}").isNotNull().alias("there"),
+                      (micros(f"at_{step}") - micros(f"at_{step - 1}") if step > 1 else F.lit(None).cast("bigint")).alias("wait"))
+             for step, action in enumerate(FUNNEL, 1)]
+    return (reached.select("lesson_id", F.inline(F.array(*steps)))
+            .groupBy("lesson_id", "step", "action")
+            .agg(F.count_if("there").alias("learners"), (F.median("wait") / 3.6e9).alias("median_hours")))

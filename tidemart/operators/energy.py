@@ -100,6 +100,34 @@ def household_daily_cost(readings: DataFrame, households: DataFrame, plans: Data
     )
 
 
+def peak_hour_contributions(readings: DataFrame) -> DataFrame:
+    """Each month's clock hour of highest total use, and the share of every household with a reading in it.
+
+    The earliest hour wins a tie.  Readings without a household share one row, those without a time belong to no
+    month.  Hours are summed up first, so that only the peak hours, one row a month, go to every task.
+    ``readings`` are staged with exact numbers.
+    """
+    kwh = F.sum("kwh_consumed")
+    dated = (readings.filter(F.col("reading_date").isNotNull())
+             .select(F.trunc("reading_date", "month").alias("month"), "reading_date", "reading_hour", "household_id", "kwh_consumed"))
+    peaks = (dated.groupBy("month", "reading_date", "reading_hour").agg(kwh.alias("hour_kwh"))
+             .groupBy("month").agg(F.min(F.struct(-F.col("hour_kwh"), "reading_date", "reading_hour")).alias("peak"),
+                                   F.sum("hour_kwh").alias("all_kwh"), F.max("hour_kwh").alias("hour_kwh")))
+    day, hour = F.col("peak.reading_date"), F.col("peak.reading_hour")
+    in_peak = (F.col("reading_date") == day) & (F.col("reading_hour") == hour)
+    start = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour.cast("int"), F.lit(0), F.lit(0))
+
+    def share(part: str, whole: str) -> Column:
+        return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double")) * 100
+
+    return (dated.join(F.broadcast(peaks), "month")
+            .groupBy("month", start.alias("peak_hour"), "household_id", "hour_kwh", "all_kwh")
+            .agg(F.sum(F.when(in_peak, F.col("kwh_consumed"))).alias("peak_kwh"), kwh.alias("month_kwh"))
+            .filter(F.col("peak_kwh").isNotNull())
+            .select("month", "peak_hour", "household_id", F.col("peak_kwh").cast("double").alias("peak_kwh"),
+                    share("peak_kwh", "hour_kwh").alias("peak_share_pct"), share("month_kwh", "all_kwh").alias("month_share_pct")))
+
+
 def fact_hourly_consumption(readings: DataFrame, households: DataFrame, plans: DataFrame,
                             run_ts: datetime | None = None) -> DataFrame:
     """Tariff cost, intensity ratios and anomaly flag for every reading of a known household and plan.

@@ -23,6 +23,10 @@ def progress_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.progress_summary(requests, activity.progress_rollup(requests))
 
 
+def lesson_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.lesson_funnel(_requests(spark, data_dir))
+
+
 def merge_executed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.merge_executed_models(_requests(spark, data_dir))
 

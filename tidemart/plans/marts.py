@@ -136,6 +136,11 @@ def household_daily_cost(spark: SparkSession, data_dir: str, run_ts: datetime =
     return energy.household_daily_cost(readings, households, plans)
 
 
+def peak_hour_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return energy.peak_hour_contributions(
+        energy.stg_meter_readings(_raw(spark, data_dir, "raw_meter_readings"), exact=True))
+
+
 def fraud_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.fraud_review_queue(fact_fraud_analysis(spark, data_dir))
 
