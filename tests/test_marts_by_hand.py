@@ -4,8 +4,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemart.operators import energy
 from tidemart.plans import marts
 from tidemart.sources.schemas import RAW_SCHEMAS
 
@@ -127,3 +129,20 @@ def test_rows(spark, folder, name):
     found = [tuple(round(v, 9) if isinstance(v, float) else v for v in row)
              for row in getattr(marts, name)(spark, folder).select(*columns.split()).collect()]
     assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
+def test_daily_cost_sums_readings_by_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(energy, "READINGS_PER_TASK", 2, raising=False)
+    # Made-up readings; household a is listed twice, with two plans, and household c is unknown.
+    readings = spark.sql("""SELECT * FROM VALUES ('a', DATE'2024-01-01', 5.0001BD, true), ('a', DATE'2024-01-01', 1.5BD, NULL),
+        ('a', DATE'2024-01-02', 2BD, false), ('b', DATE'2024-01-01', 3BD, true), ('c', DATE'2024-01-01', 3BD, true), (NULL, DATE'2024-01-01', 9BD, true)
+        AS t(household_id, reading_date, kwh_consumed, is_peak_hour)""").withColumn("kwh_consumed", F.col("kwh_consumed").cast("decimal(12,4)"))
+    households = spark.sql("""SELECT *, '' AS address, 1L AS sq_footage, 1L AS occupants, '' AS household_type
+        FROM VALUES ('a', 'x'), ('a', 'y'), ('b', 'y'), ('d', 'x') AS t(household_id, rate_plan)""")
+    plans = spark.sql("""SELECT rate_plan, CAST(off AS decimal(12,4)) AS off_peak_rate, CAST(peak AS decimal(12,4)) AS peak_rate
+        FROM VALUES ('x', 0.1, 0.3), ('y', 0.2, NULL) AS t(rate_plan, off, peak)""")
+    found = energy.household_daily_cost(readings, households, plans)
+    assert {tuple(row) for row in found.collect()} == {
+        ("a", date(2024, 1, 1), 4, 13.0002, 10.0002, 1.95003, 2), ("a", date(2024, 1, 2), 2, 4.0, 0.0, 0.6, 0),
+        ("b", date(2024, 1, 1), 1, 3.0, 3.0, None, 0)}
+    assert "RepartitionByExpression [household_id#" in found._jdf.queryExecution().optimizedPlan().toString()

@@ -81,22 +81,44 @@ def priced_readings(readings: DataFrame, households: DataFrame, plans: DataFrame
     return readings.join(hh_priced, "household_id", "inner")
 
 
+#: Readings that one task sums up by household and day; it keeps some hundred bytes for each day among them.
+READINGS_PER_TASK = 500_000
+
+
 def household_daily_cost(readings: DataFrame, households: DataFrame, plans: DataFrame) -> DataFrame:
     """kWh, peak kWh, tariff cost and anomalies per household and day, summed exactly.
 
     Sums run on the exact decimals of the staged readings, so the figures do not depend
-    on the order of partial sums.  The hot master account is pre-aggregated map-side
-    like every other household.
+    on the order of partial sums.  A household and day has few readings, so they are brought together
+    before they are summed: partial sums would hold most days of a task's input in memory.  Only the sums are
+    joined to the rates.  A repeated household counts its readings once per row.  The readings are counted
+    at once, to choose the number of tasks.
     """
-    priced = priced_readings(readings, households, plans)
-    kwh = F.col("kwh_consumed")
-    cost = tariff_cost(kwh, "is_peak_hour", "peak_rate", "off_peak_rate")
-    return priced.groupBy("household_id", "reading_date").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum(kwh).cast("double").alias("total_kwh"),
-        F.coalesce(F.sum(F.when(flag(F.col("is_peak_hour")), kwh)), F.lit(0)).cast("double").alias("peak_kwh"),
-        F.sum(cost).cast("double").alias("total_cost"),
-        F.count_if(flag(kwh > 4)).alias("anomaly_readings"),
+    tasks = readings.count() // READINGS_PER_TASK + 1
+    kwh, is_peak = F.col("kwh_consumed"), flag(F.col("is_peak_hour"))
+    days = (readings.filter(F.col("household_id").isNotNull())
+            .select("household_id", "reading_date", "kwh_consumed", "is_peak_hour")
+            .repartition(tasks, "household_id", "reading_date").groupBy("household_id", "reading_date").agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum(F.when(is_peak, kwh)).alias("peak"),
+                F.sum(F.when(~is_peak, kwh)).alias("off_peak"),
+                F.count_if(flag(kwh > 4)).alias("anomalies")))
+    # With 14 digits for the summed rates, the products and their sum keep all decimals.
+    rates = (households.select("household_id", "rate_plan").join(plans, "rate_plan").groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *(F.sum(rate).cast("decimal(14,4)").alias(rate) for rate in ("peak_rate", "off_peak_rate"))))
+
+    def both(peak: Column, off_peak: Column) -> Column:
+        return F.coalesce(peak + off_peak, peak, off_peak).cast("double")
+
+    peak, off_peak, copies = F.col("peak"), F.col("off_peak"), F.col("copies")
+    return days.join(rates, "household_id").select(
+        "household_id", "reading_date",
+        (F.col("n") * copies).alias("readings"),
+        both(peak * copies, off_peak * copies).alias("total_kwh"),
+        F.coalesce(peak * copies, F.lit(0)).cast("double").alias("peak_kwh"),
+        both(peak * F.col("peak_rate"), off_peak * F.col("off_peak_rate")).alias("total_cost"),
+        (F.col("anomalies") * copies).alias("anomaly_readings"),
     )
 
 
