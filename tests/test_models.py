@@ -32,6 +32,20 @@ def test_forecast_beats_naive_on_held_out_days(spark, sf01):
     assert forecast.filter("forecast_kwh < 0").count() == 0 and forecast.filter("forecast_kwh IS NULL").count() == 0
 
 
+def test_fitting_spreads_many_days_over_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(models, "DAYS_PER_PARTITION", 20, raising=False)
+    fit, partitions = models._fit_forecaster, []
+
+    def watched(features):
+        partitions.append(features.rdd.getNumPartitions())
+        return fit(features)
+
+    monkeypatch.setattr(models, "_fit_forecaster", watched)
+    rows = [(i, f"h{i % 20}", f"2024-01-{i // 20 + 1:02}T05:00", 1 + i % 3) for i in range(200)]
+    assert models.consumption_forecast(staged(spark, rows)).count() == 20
+    assert partitions == [11]
+
+
 def staged(spark, rows):
     """Made-up staged readings: (id, household, time, kWh)."""
     raw = spark.createDataFrame([(i, "m", home, datetime.fromisoformat(time), Decimal(str(kwh)), 50, False)

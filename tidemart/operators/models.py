@@ -128,6 +128,15 @@ def forecast_features(daily: DataFrame) -> DataFrame:
         (F.col("day") - F.lag("day").over(by_day)).cast("double").alias("days_since"))
 
 
+#: Household days in one partition; fitting keeps each partition in memory, at some 350 bytes a day.
+DAYS_PER_PARTITION = 200_000
+
+
+def _spread(daily: DataFrame, days: int) -> DataFrame:
+    """Deals households over as many partitions as that number of days needs."""
+    return daily.repartition(days // DAYS_PER_PARTITION + 1, "household_id")
+
+
 FORECAST_INPUTS = ["yesterday", "week", "month", "always", "last", "records", "temperature", "weekday", "days_since"]
 
 
@@ -152,7 +161,7 @@ def consumption_forecast(readings: DataFrame) -> DataFrame:
     """
     daily = daily_usage(readings)
     upcoming = daily.groupBy("household_id").agg(F.date_add(F.max("reading_date"), 1).alias("reading_date"))
-    features = forecast_features(daily.unionByName(upcoming, allowMissingColumns=True))
+    features = forecast_features(_spread(daily.unionByName(upcoming, allowMissingColumns=True), daily.count()))
     # A recorded day always has kWh, since staged readings do.
     return _forecast(_fit_forecaster(features), features.filter("kwh IS NULL")).select(
         "household_id", F.col("reading_date").alias("forecast_date"), F.col("forecast").alias("forecast_kwh"),
@@ -161,7 +170,8 @@ def consumption_forecast(readings: DataFrame) -> DataFrame:
 
 def forecast_holdout_errors(readings: DataFrame, train_before: date) -> DataFrame:
     """Mean absolute error of the model and of the seven-day mean on days from a date on, fitted on those before."""
-    features = forecast_features(daily_usage(readings))
+    daily = daily_usage(readings)
+    features = forecast_features(_spread(daily, daily.count()))
     is_later = F.col("reading_date") >= F.lit(train_before)
     held = _forecast(_fit_forecaster(features.filter(~is_later)), features.filter(is_later))
     return held.agg(F.avg(F.abs(F.col("forecast") - F.col("kwh"))).alias("model_mae"),
