@@ -32,6 +32,20 @@ def test_forecast_beats_naive_on_held_out_days(spark, sf01):
     assert forecast.filter("forecast_kwh < 0").count() == 0 and forecast.filter("forecast_kwh IS NULL").count() == 0
 
 
+def test_payments_meet_their_merchants_once_and_labels_last(spark):
+    # Made-up payments and flags.
+    rows = [(f"t{i}", f"m{i % 3}" if i % 7 else None, datetime(2024, 5 + i % 4, 1), Decimal(i + 1), "USD", "card",
+             "failed" if i % 5 == 0 else "completed", Decimal(1), "de" if i % 2 else None) for i in range(60)]
+    raw = spark.createDataFrame(rows, "transaction_id string, merchant_id string, transaction_date timestamp_ntz, amount decimal(18,2), "
+                                "currency string, payment_method string, status string, processing_fee decimal(18,2), country_code string")
+    txns = payments.stg_transactions(raw.withColumn("customer_id", F.lit("c")))
+    flags = spark.createDataFrame([("f", f"t{i}") for i in range(0, 60, 10)] + [("g", "t0")], "flag_id string, transaction_id string")
+    scored = models.fraud_flag_scoring(txns, flags)
+    assert scored.count() == 60 and scored.filter("label = 1").count() == 6
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == 2
+
+
 def test_fitting_spreads_many_days_over_many_partitions(spark, monkeypatch):
     monkeypatch.setattr(models, "DAYS_PER_PARTITION", 20, raising=False)
     fit, partitions = models._fit_forecaster, []

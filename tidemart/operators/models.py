@@ -18,6 +18,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemart.session import cut_lineage
+
 FRAUD_TRAIN_BEFORE = date(2024, 7, 1)
 SEED = 7
 
@@ -29,69 +31,86 @@ def flagged_transactions(raw_flags: DataFrame) -> DataFrame:
     return raw_flags.filter(F.col("flag_id").isNotNull()).select("transaction_id").distinct()
 
 
-def merchant_history(training: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per merchant and per merchant and country: payment counts and failure rate, from training rows."""
-    per_merchant = training.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("m_payments"),
-        F.avg(F.col("is_failed").cast("double")).alias("m_fail_rate"),
-        F.avg(F.log1p("gross_amount")).alias("m_log_amount"),
-    )
-    per_country = training.groupBy("merchant_id", F.upper("country_code").alias("country")).agg(
-        F.count(F.lit(1)).alias("mc_payments"))
-    return per_merchant, per_country
-
-
-def fraud_features(payments: DataFrame, per_merchant: DataFrame, per_country: DataFrame) -> DataFrame:
-    """The payment's own columns plus its merchant's training history; no flag columns."""
-    status = F.lower(F.trim(F.col("status")))
-    joined = (payments.withColumn("country", F.upper("country_code"))
-              .join(per_merchant, "merchant_id", "left")
-              .join(per_country, ["merchant_id", "country"], "left"))
+def payment_features(payments: DataFrame) -> DataFrame:
+    """What the payment's own columns say; no flag columns."""
     log_amount = F.log1p(F.coalesce(F.col("gross_amount"), F.lit(0.0)))
-    return joined.select(
-        "*",
+    country = F.upper("country_code")
+    return payments.select(
+        "transaction_id", "merchant_id", "transaction_date", "is_failed", country.alias("country"),
         log_amount.alias("f_log_amount"),
-        (log_amount - F.coalesce(F.col("m_log_amount"), log_amount)).alias("f_amount_vs_merchant"),
-        F.coalesce(status, F.lit("unknown")).alias("f_status"),
+        F.coalesce(F.lower(F.trim(F.col("status"))), F.lit("unknown")).alias("f_status"),
         F.coalesce(F.lower(F.col("payment_method")), F.lit("unknown")).alias("f_method"),
         F.coalesce(F.upper(F.col("currency")), F.lit("unknown")).alias("f_currency"),
-        F.coalesce(F.col("country"), F.lit("unknown")).alias("f_country"),
+        F.coalesce(country, F.lit("unknown")).alias("f_country"),
+        F.coalesce(F.col("processing_fee") / F.col("gross_amount"), F.lit(0.0)).alias("f_fee_rate"),
+    )
+
+
+def merchant_history(training: DataFrame) -> DataFrame:
+    """One row per merchant: payments, failure rate, mean log amount and payments by country, from training rows."""
+    failed = F.col("is_failed").cast("double")
+    per_country = training.groupBy("merchant_id", "country").agg(
+        F.count(F.lit(1)).alias("n"), F.count(failed).alias("judged"), F.sum(failed).alias("failed"),
+        F.sum("f_log_amount").alias("log_amount"))
+    return per_country.groupBy("merchant_id").agg(
+        F.sum("n").alias("m_payments"),
+        F.try_divide(F.sum("failed"), F.sum("judged")).alias("m_fail_rate"),
+        (F.sum("log_amount") / F.sum("n")).alias("m_log_amount"),
+        F.map_from_entries(F.collect_list(F.when(F.col("country").isNotNull(), F.struct("country", "n")))).alias("m_countries"))
+
+
+def with_history(payments: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds how a payment compares with its merchant's training history, in one join."""
+    log_amount = F.col("f_log_amount")
+    return payments.join(history, "merchant_id", "left").select(
+        *(payments[c] for c in payments.columns if c != "merchant_id"),
         F.pow(log_amount, 2).alias("f_log_amount_sq"),
-        F.coalesce(F.col("mc_payments") / F.col("m_payments"), F.lit(0.0)).alias("f_country_share"),
+        (log_amount - F.coalesce(F.col("m_log_amount"), log_amount)).alias("f_amount_vs_merchant"),
+        F.coalesce(F.try_element_at("m_countries", F.col("country")) / F.col("m_payments"), F.lit(0.0)).alias("f_country_share"),
         F.coalesce(F.col("m_fail_rate"), F.lit(0.0)).alias("f_merchant_fail_rate"),
         F.log1p(F.coalesce(F.col("m_payments"), F.lit(0))).alias("f_merchant_size"),
-        F.coalesce(F.col("processing_fee") / F.col("gross_amount"), F.lit(0.0)).alias("f_fee_rate"),
     )
 
 
-def fraud_pipeline() -> Pipeline:
-    categories = ["f_status", "f_method", "f_currency", "f_country"]
-    indexer = StringIndexer(inputCols=categories, outputCols=[f"{c}_ix" for c in categories], handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categories], outputCols=[f"{c}_oh" for c in categories],
+CATEGORIES = ["f_status", "f_method", "f_currency", "f_country"]
+
+
+def category_encoder() -> Pipeline:
+    indexer = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_ix" for c in CATEGORIES], handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES],
                             handleInvalid="keep")
+    return Pipeline(stages=[indexer, encoder])
+
+
+def fraud_classifier() -> Pipeline:
     numeric = ["f_log_amount", "f_log_amount_sq", "f_amount_vs_merchant", "f_country_share", "f_merchant_fail_rate",
                "f_merchant_size", "f_fee_rate"]
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categories], outputCol="features",
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in CATEGORIES], outputCol="features",
                                 handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
+    return Pipeline(stages=[assembler, model])
 
 
 def fraud_flag_scoring(payments: DataFrame, raw_flags: DataFrame,
                        train_before: date = FRAUD_TRAIN_BEFORE) -> DataFrame:
-    """Flag probability for every staged payment with an id; trained on payments before the cut-off."""
+    """Flag probability for every staged payment with an id; trained on payments before the cut-off.
+
+    The categories are learned before any join, and labels are joined to the finished scores, so that
+    payments cross the network as few and as narrow as possible.
+    """
     flagged = flagged_transactions(raw_flags).withColumn("label", F.lit(1.0))
-    rows = (payments.filter(F.col("transaction_id").isNotNull())
-            .join(flagged, "transaction_id", "left")
-            .withColumn("label", F.coalesce("label", F.lit(0.0)))
-            .withColumn("is_training", F.col("transaction_date") < F.lit(train_before)))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(flagged, "transaction_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+
+    rows = payment_features(payments.filter(F.col("transaction_id").isNotNull())).withColumn(
+        "is_training", F.col("transaction_date") < F.lit(train_before))
     training = rows.filter("is_training")
-    per_merchant, per_country = merchant_history(training)
-    featured = fraud_features(rows, per_merchant, per_country)
-    model = fraud_pipeline().fit(featured.filter("is_training"))
-    scored = model.transform(featured)
-    return scored.select("transaction_id", vector_to_array("probability")[1].alias("fraud_score"), "is_training",
-                         "label")
+    history = cut_lineage(merchant_history(training))  # a row per merchant, used for fitting and for scoring
+    categories = category_encoder().fit(training)
+    model = fraud_classifier().fit(categories.transform(with_history(labelled(training), history)))
+    scored = model.transform(categories.transform(with_history(rows, history)))
+    return labelled(scored.select("transaction_id", vector_to_array("probability")[1].alias("fraud_score"), "is_training"))
 
 
 # ---- consumption forecast ---------------------------------------------------------------
