@@ -59,6 +59,16 @@ def test_common_lines_are_taken_out_but_not_those_of_copies(spark):
     assert found[0].words_left == 60 and found[300].words_left == 60 and found[200].words_left == found[200].n_words
 
 
+def test_near_copies_do_not_make_their_own_lines_common(spark):
+    rng = random.Random(4)
+    article = "\n".join(" ".join(str(rng.random())[2:8].translate(str.maketrans("0123456789", "klmnopqrst")) for _ in range(40))
+                        for _ in range(3))
+    docs = spark.createDataFrame([(i, f"{article}\nread by visitor {chr(97 + i)}", "a") for i in range(20)],
+                                 "doc_id long, text string, source string")
+    found = quality_rules.quality_rules(docs, most_documents=5).collect()
+    assert len(found) == 20 and all(row.kept and row.words_left == 124 for row in found)
+
+
 def test_pages_that_share_their_longest_line_are_different_documents(spark):
     notice = "all rights reserved " * 20
     letters = "abcdefghijkl"
