@@ -6,6 +6,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,17 @@ def test_order_of_words_counts(spark):
         assert found[1000 + i].score > found[2000 + i].score and found[1000 + i].score > found[1000 + i].base_score
 
 
+def test_each_word_of_a_batch_is_looked_up_once():
+    # Made up, with a broken character on purpose.
+    texts = [None, b"", b" \x0b ", b" One\ttwo one\r\n", "Été ONE\x1cx two".encode(), b"two\xff"]
+    words, which, lengths = scoring.split_words(pa.array([b"left out", *texts], pa.binary()).slice(1))
+    words = words.to_pylist()
+    assert len(words) == len(set(words)) == 6
+    expected = [[*(text or b"").lower().split(), TEXT_END] for text in texts]
+    assert [words[i] for i in which] == [word for text in expected for word in text]
+    assert lengths.tolist() == [len(text) for text in expected]
+
+
 def test_probabilities_sum_to_one():
     seen = np.random.default_rng(14).integers(0, 50, (KIND_PREDICTORS, SLOTS, 2))
     model = BitMixer.from_counts(seen)

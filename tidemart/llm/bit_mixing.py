@@ -55,8 +55,8 @@ class BitMixer:
 
     def log10_probabilities(self, slots: np.ndarray, bits: np.ndarray) -> np.ndarray:
         """Of each bit."""
-        opinions, gate = self._inputs(slots)
-        mixed = sum(opinion * weight[gate] for opinion, weight in zip(opinions, self.weights.T, strict=True))
+        gate = self.gates[slots[-1]]
+        mixed = sum(table[own] * weight[gate] for table, own, weight in zip(self.opinions, slots, self.weights.T, strict=True))
         return np.log1p(np.exp(np.clip(np.where(bits, -mixed, mixed), -30, 30))) / np.float32(-np.log(10))
 
     def learn(self, slots: np.ndarray, bits: np.ndarray, squares: np.ndarray) -> None:
@@ -71,11 +71,12 @@ class BitMixer:
             self.weights += (_RATE * slope / np.sqrt(squares)).astype(np.float32)
 
 
-def _sum_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_pieces(batches: Iterable[pa.RecordBatch], sent: type = np.int64) -> Iterator[pa.RecordBatch]:
+    """sent: the type of the numbers that arrive; sums leave as int64."""
     sums: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
         for piece, tasks, counts in zip(*(batch.column(name) for name in ("piece", "tasks", "counts")), strict=True):
-            added = np.frombuffer(zlib.decompress(counts.as_py()), np.int64)
+            added = np.frombuffer(zlib.decompress(counts.as_py()), sent).astype(np.int64)
             key = piece.as_py(), tasks.as_py()
             sums[key] = sums[key] + added if key in sums else added
     for (piece, tasks), counts in sums.items():
@@ -94,11 +95,11 @@ def fit_bits(rows: DataFrame, weighing: DataFrame, decisions: Decisions, predict
                     np.add.at(table, 2 * own.astype(np.int64) + bits, np.uint32(1))
         for piece, counts in enumerate(seen.reshape(-1, _PIECE)):
             if counts.any():
-                yield pa.RecordBatch.from_pydict({"piece": [piece], "counts": [zlib.compress(counts.astype(np.int64).tobytes(), 1)]})
+                yield pa.RecordBatch.from_pydict({"piece": [piece], "counts": [zlib.compress(counts.tobytes(), 1)]})
 
     pieces = rows.mapInArrow(count, "piece bigint, counts binary").select(
         "piece", F.floor(F.spark_partition_id() / _TASKS).alias("tasks"), "counts")
-    summed = pieces.repartition("piece", "tasks").mapInArrow(_sum_pieces, schema)
+    summed = pieces.repartition("piece", "tasks").mapInArrow(lambda batches: _sum_pieces(batches, np.uint32), schema)
     summed = summed.withColumn("tasks", F.lit(0).cast("bigint")).repartition("piece").mapInArrow(_sum_pieces, schema)
     seen = np.zeros((predictors * 2 * SLOTS // _PIECE, _PIECE), np.int64)
     for row in summed.collect():

@@ -7,11 +7,11 @@ however rare, in a table that grows with the corpus.  An unknown word is told le
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,23 +28,33 @@ FREQUENT_WORDS = 200_000
 WEIGHING = 16
 
 
-def split_words(text: bytes | None) -> list[bytes]:
-    """Lower-cased words (A-Z only), and the end of the text as a last one."""
-    return [*(text or b"").lower().split(), TEXT_END]
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of binary texts, lower-cased (A-Z only), with the end of a text as the last one.
+
+    Then which of them stand in the texts, in order, each text with its end; and how many each text has.
+    """
+    text = pc.ascii_trim_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    split = pc.ascii_split_whitespace(pc.if_else(pc.greater(pc.binary_length(text), 0), text, None))
+    found = split.flatten().dictionary_encode()
+    lengths = pc.list_value_length(split).fill_null(0).to_numpy().astype(np.int64) + 1
+    which = np.full(lengths.sum(), len(found.dictionary), np.int32)
+    inside = np.ones(len(which), bool)
+    inside[np.cumsum(lengths) - 1] = False
+    which[inside] = found.indices.to_numpy()
+    return pa.concat_arrays([found.dictionary.view(pa.binary()), pa.array([TEXT_END], pa.binary())]), which, lengths
 
 
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
     """word, occurrences n in all documents and c in those for training."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (Counter(), Counter())
-            for text, learn in zip(batch.column("text").to_pylist(), batch.column("learn").to_pylist(), strict=True):
-                found[bool(learn)].update(split_words(text))
-            for learn, words in enumerate(found):
-                n = pa.array(words.values(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.keys(), pa.binary()), n, n if learn else pa.array(np.zeros(len(n), np.int64))],
-                    ["word", "n", "c"])
+            learns = batch.column("learn").fill_null(False)
+            for learn in (False, True):
+                texts = batch.column("text").filter(pc.equal(learns, learn))
+                if len(texts):
+                    words, which, _ = split_words(texts)
+                    n = pa.array(np.bincount(which, minlength=len(words)))
+                    yield pa.RecordBatch.from_arrays([words, n, n if learn else pa.array(np.zeros(len(n), np.int64))], ["word", "n", "c"])
 
     return (docs.select(F.col("text").cast("binary").alias("text"), training.alias("learn"))
             .mapInArrow(count, "word binary, n bigint, c bigint")
@@ -92,13 +102,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
 
     def running_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in small_batches([batch]):
-            known_kinds, own, lengths = {}, [], []
-            for text in part.column("text"):
-                found = split_words(text.as_py())
-                known_kinds.update((word, kind_of(word)) for word in set(found).difference(known_kinds))
-                own.append(np.fromiter(map(known_kinds.get, found), np.int64, len(found)))
-                lengths.append(len(found))
-            yield from kind_decisions(np.concatenate(own), np.array(lengths))
+            words, which, lengths = split_words(part.column("text"))
+            yield from kind_decisions(np.array([kind_of(word) for word in words.to_numpy(zero_copy_only=False)])[which], lengths)
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
     weighs = _for_weights(F.coalesce("text", F.lit(b"")))
@@ -143,7 +148,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         {word: i for i, word in enumerate(frequent["word"].to_pylist())}, frequent["kind"].to_numpy(),
         np.stack([frequent[name].to_numpy() for name in ("known", "base", "score")], axis=1)))
 
-    def places_and_kinds(found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def places_and_kinds(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each word its row in the table, or -1, and its kind."""
         places, kinds_there, _ = table.value
         at = np.fromiter((places.get(word, -1) for word in found), np.int64, len(found))
@@ -155,22 +160,21 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = table.value[2]
         for batch in small_batches(batches):
-            rows, sizes, rare, own = [], [], [], []
-            for text in batch.column("text").to_pylist():
-                found = split_words(text)
-                at, kinds_here = places_and_kinds(found)
-                rows.append(values[at[at >= 0]].sum(axis=0) if len(values) else np.zeros(3))
-                sizes.append((len(found), len(text or b"")))
-                rare.append([found[i] for i in np.flatnonzero(at < 0)])
-                own.append(kinds_here)
-            sums, lengths = np.array(rows).reshape(-1, 3), np.array(sizes, np.int64).reshape(-1, 2)
+            words, which, lengths = split_words(batch.column("text"))
+            at, own = (found[which] for found in places_and_kinds(words.to_numpy(zero_copy_only=False)))
+            starts = np.cumsum(lengths) - lengths
+            in_table = np.zeros((len(at), 3))
+            in_table[at >= 0] = values[at[at >= 0]]
+            sums = np.add.reduceat(in_table, starts)
             by_word = [order.value.log10_probabilities(*x).reshape(-1, KIND_BITS).sum(axis=1, dtype=float)
-                       for x in kind_decisions(np.concatenate(own), lengths[:, 0])]
-            starts = np.cumsum(lengths[:, 0]) - lengths[:, 0]
+                       for x in kind_decisions(own, lengths)]
             sums[:, 2] += np.add.reduceat(np.concatenate(by_word), starts)
+            ends = np.cumsum(np.add.reduceat(at < 0, starts, dtype=np.int32), dtype=np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), words.take(pa.array(which[at < 0])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("learn"), *map(pa.array, lengths.T),
-                 pa.array(sums[:, 0].astype(np.int64)), *map(pa.array, sums[:, 1:].T), pa.array(rare, pa.list_(pa.binary()))],
+                [batch.column("doc_id"), batch.column("learn"), pa.array(lengths),
+                 pc.binary_length(batch.column("text")).fill_null(0).cast(pa.int64()),
+                 pa.array(sums[:, 0].astype(np.int64)), *map(pa.array, sums[:, 1:].T), rare],
                 ["doc_id", "learn", "n_tokens", "n_bytes", "n_known", "base_score", "score", "rare"])
 
     scored = cut_lineage(texts.mapInArrow(
