@@ -50,9 +50,8 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             learns = batch.column("learn").fill_null(False)
             for learn in (False, True):
-                texts = batch.column("text").filter(pc.equal(learns, learn))
-                if len(texts):
-                    words, which, _ = split_words(texts)
+                for part in small_batches([batch.filter(pc.equal(learns, learn))]):
+                    words, which, _ = split_words(part.column("text"))
                     n = pa.array(np.bincount(which, minlength=len(words)))
                     yield pa.RecordBatch.from_arrays([words, n, n if learn else pa.array(np.zeros(len(n), np.int64))], ["word", "n", "c"])
 
