@@ -133,6 +133,25 @@ def test_components_of_paths_and_stars(spark):
     assert found == {**dict.fromkeys(range(51), 0), **dict.fromkeys(range(1000, 1200), 1000), -5: -5, 2000: -5}
 
 
+def test_small_graph_takes_few_tasks(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(50)], "a long, b long")
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, context = {key: spark.conf.get(key) for key in settings}, spark.sparkContext
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup("small graph", "")
+        assert components.connected_components(edges).filter("component = 0").count() == 51
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("small graph") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert sum(tasks) < 20 * len(tasks)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for operator in (exact.exact_duplicates, exact.drop_exact_duplicates, simhash.near_duplicates, simhash.drop_near_duplicates):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.arrow import whole_groups
 from tidemart.llm.batches import as_bytes, small_batches
-from tidemart.llm.components import connected_components, join_groups
+from tidemart.llm.components import connected_components, in_fewer_parts, join_groups
 from tidemart.llm.filters import may_hold
 from tidemart.session import cut_lineage, ship_package
 
@@ -79,20 +79,25 @@ def _describe(docs: DataFrame) -> DataFrame:
         describe, "doc_id bigint, text_key string, n_shingles bigint, high bigint, low bigint, bands array<bigint>, sketch binary")
 
 
-def _still_apart(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _still_apart(members: DataFrame, count: int, nodes: DataFrame) -> DataFrame:
     """key, set and component, for keys with members of several components."""
-    grouped = members.select("key", "set").join(nodes, members["set"] == nodes["node"], "left").select(
+    grouped = in_fewer_parts(members.select("key", "set").join(nodes, members["set"] == nodes["node"], "left"), count).select(
         "key", "set", F.coalesce("component", "set").alias("component"))
     keys = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    return cut_lineage(join_groups(grouped, keys.filter("least < most").select("key"), "key"))
+    crossed = in_fewer_parts(keys.filter("least < most").select("key"), count)
+    return cut_lineage(in_fewer_parts(join_groups(grouped, crossed, "key"), count))
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
+def _hub_pairs(members: DataFrame, count: int) -> DataFrame:
     """Pairs (a, b) of each member of a key with the one whose keys have the most members."""
+    def with_groups(groups: DataFrame, column: str) -> DataFrame:
+        return in_fewer_parts(join_groups(members, in_fewer_parts(groups, count), column), count)
+
     sizes = members.groupBy("key").agg(F.count("*").alias("size"))
-    crowd = join_groups(members, sizes, "key").groupBy("set").agg(F.sum("size").alias("crowd"))
-    hubs = join_groups(members, crowd, "set").groupBy("key").agg(F.max_by("set", F.struct("crowd", "set")).alias("hub"))
-    return join_groups(members, hubs, "key").filter("set <> hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
+    crowd = with_groups(sizes, "key").groupBy("set").agg(F.sum("size").alias("crowd"))
+    hubs = with_groups(crowd, "set").groupBy("key").agg(F.max_by("set", F.struct("crowd", "set")).alias("hub"))
+    pairs = with_groups(hubs, "key").filter("set <> hub").select(F.col("set").alias("a"), F.col("hub").alias("b"))
+    return in_fewer_parts(pairs.distinct(), count)
 
 
 def _is_similar(left: np.ndarray, right: np.ndarray) -> bool:
@@ -199,15 +204,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     described = cut_lineage(_describe(docs))
     filled = described.filter("n_shingles > 0")
-    sets = cut_lineage(filled.groupBy("high", "low").agg(
+    sets = cut_lineage(in_fewer_parts(filled.groupBy("high", "low").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("text_key", "bands", "sketch")).alias("any"))
-        .select("high", "low", "first_id", "any.*")).withColumn("set", F.monotonically_increasing_id())
+        .select("high", "low", "first_id", "any.*"), filled.count())).withColumn("set", F.monotonically_increasing_id())
     banded = sets.select("set", F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").select("key")
     # Keys that the filter lets through beside shared ones have one member and no pairs.
     members = cut_lineage(banded.filter(may_hold(shared, "key")(F.col("key"))))
-    links = _linked(_hub_pairs(members), sets, docs)
-    apart = _still_apart(members, connected_components(links))
+    n_members = members.count()
+    links = _linked(_hub_pairs(members, n_members), sets, docs)
+    apart = _still_apart(members, n_members, connected_components(links))
     nodes = connected_components(links.union(_links_apart(apart, sets, docs)))
     named = sets.join(nodes, sets["set"] == nodes["node"], "left").select(
         "high", "low", "first_id", F.coalesce("component", "set").alias("component"))
